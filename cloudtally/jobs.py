@@ -12,10 +12,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cloudtally.plans import allocations, identity, inventory, projects, topology, usage
+from cloudtally.plans import allocations, identity, inventory, projects, refresh, topology, usage
+from cloudtally.session import new_run_dir
 from cloudtally.sources.identities import decode_identities as decode_identity_rows
 from cloudtally.sources.listings import hypervisor_entries, latest_listing
 from cloudtally.sources.tables import Sources
+from cloudtally.streaming import instances as instance_stream
+from cloudtally.streaming import presence as presence_stream
+from cloudtally.streaming import usage as usage_stream
 
 # Default reporting period of the packaged jobs: the run clock, the
 # incremental watermark, the overlap re-read on every incremental run, and
@@ -30,8 +34,13 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
 
 
-def _current(src: Sources) -> DataFrame:
-    return usage.current_instances(src.vm_instances)
+def _current(src: Sources, *columns: str) -> DataFrame:
+    """Current instance rows, reading only ``columns`` (all columns when none are named)."""
+    return usage.current_instances(src.vm_instances, list(columns) if columns else None)
+
+
+_LIFETIME = usage.LIFETIME_COLUMNS
+_LIVE = ["deleted", "deleted_at", "vcpus", "memory_mb"]
 
 
 # Usage -------------------------------------------------------------------
@@ -43,20 +52,22 @@ def current_instances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_usage(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
     """Cloud-wide allocated capacity per day up to the day before ``as_of``."""
-    return usage.daily_usage(_current(_src(spark, source_dir)), as_of)
+    return usage.daily_usage(_current(_src(spark, source_dir), *_LIFETIME), as_of)
 
 
 def restate_usage(spark: SparkSession, source_dir: str, since: dt.datetime = WATERMARK,
                   as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
     """Daily usage restated from the watermark's date on, from an incremental extract."""
-    batch = usage.instance_batch(_current(_src(spark, source_dir)), since, as_of)
+    batch = usage.instance_batch(_current(_src(spark, source_dir), *_LIFETIME, "updated_at"),
+                                 since, as_of)
     return usage.restate_usage(batch, since, as_of)
 
 
 def zone_daily_usage(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
     """Daily allocated capacity per availability zone of the host topology."""
     src = _src(spark, source_dir)
-    return usage.zone_daily_usage(_current(src), topology.host_zones(src.compute_listings), as_of)
+    return usage.zone_daily_usage(_current(src, *_LIFETIME, "host"),
+                                  topology.host_zones(src.compute_listings), as_of)
 
 
 def project_usage_month(spark: SparkSession, source_dir: str,
@@ -64,12 +75,13 @@ def project_usage_month(spark: SparkSession, source_dir: str,
                         as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
     """Instance-days of capacity per project over one month."""
     src = _src(spark, source_dir)
-    return usage.project_usage_period(_current(src), src.projects, month[0], month[1], as_of)
+    return usage.project_usage_period(_current(src, *_LIFETIME, "project_id"), src.projects,
+                                      month[0], month[1], as_of)
 
 
 def instance_owners(spark: SparkSession, source_dir: str) -> DataFrame:
     """Projects owning instances in the full extract, with their instance counts."""
-    return usage.instance_owners(_current(_src(spark, source_dir)))
+    return usage.instance_owners(_current(_src(spark, source_dir), "project_id"))
 
 
 # Topology ----------------------------------------------------------------
@@ -165,13 +177,13 @@ def instance_table_incremental(spark: SparkSession, source_dir: str, since: dt.d
 
 def flavour_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return inventory.flavour_popularity(_current(src), src.flavours)
+    return inventory.flavour_popularity(_current(src, *_LIVE, "instance_type_id"), src.flavours)
 
 
 def host_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     latest = latest_listing(src.compute_listings, require_aggregates=False)
-    return inventory.host_allocation(_current(src), hypervisor_entries(latest))
+    return inventory.host_allocation(_current(src, *_LIVE, "host"), hypervisor_entries(latest))
 
 
 # Identity and projects ---------------------------------------------------
@@ -218,13 +230,14 @@ def project_table(spark: SparkSession, source_dir: str) -> DataFrame:
         src.projects,
         projects.quota_limits_by_project(src.quota_limits),
         _organisations(src),
-        usage.instance_owners(_current(src)),
+        usage.instance_owners(_current(src, "project_id")),
     )
 
 
 def quota_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return projects.quota_usage(_current(src), projects.quota_limits_by_project(src.quota_limits),
+    return projects.quota_usage(_current(src, *_LIVE, "project_id"),
+                                projects.quota_limits_by_project(src.quota_limits),
                                 src.projects)
 
 
@@ -257,3 +270,105 @@ def allocation_table_incremental(spark: SparkSession, source_dir: str,
     return allocations.allocation_table(
         allocations.awarded_requests(src.allocation_requests),
         allocations.allocation_pointers(src.projects), since)
+
+
+# Refresh ---------------------------------------------------------------------
+
+def _all_tables(src: Sources, as_of: dt.datetime) -> dict[str, DataFrame]:
+    listings = src.compute_listings
+    built = {
+        "aggregate": topology.aggregate_table(listings),
+        "aggregate_host": topology.aggregate_host_presence(listings),
+        "hypervisor": topology.hypervisor_presence(listings),
+        **refresh.build_tables(src, as_of, _current(src)),
+    }
+    return {name: built[name] for name in refresh.REPORTING_TABLES}
+
+
+def refresh_metadata(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Bookkeeping of a full run: per reporting table, the run clock and its row count."""
+    return refresh.refresh_metadata(_all_tables(_src(spark, source_dir), as_of), as_of)
+
+
+def resolve_watermarks(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK,
+                       options: refresh.RefreshOptions = refresh.RefreshOptions()) -> DataFrame:
+    """Lower bounds of the next incremental read, after a full run of the incremental tables.
+
+    The bookkeeping of a full run at ``as_of`` of the tables read
+    incrementally is resolved with ``options`` for the next run.
+    """
+    src = _src(spark, source_dir)
+    instances = _current(src, *_LIFETIME)
+    loaded = {
+        "flavour": inventory.flavour_table(src.flavours),
+        "instance": instances,
+        "volume": inventory.volume_table(src.volumes),
+        "image": inventory.image_table(src.images),
+        "allocation": allocations.allocation_table(
+            allocations.awarded_requests(src.allocation_requests),
+            allocations.allocation_pointers(src.projects)),
+        "historical_usage": usage.daily_usage(instances, as_of),
+    }
+    metadata = refresh.refresh_metadata(loaded, as_of)
+    return refresh.resolve_watermarks(metadata, list(loaded), as_of, options)
+
+
+def full_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                 as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Rebuild every reporting table into ``out_dir`` (a new folder under the shared folder
+    when not given) and return the written refresh bookkeeping."""
+    out_dir = out_dir or new_run_dir(spark, "full_refresh")
+    return refresh.full_refresh(spark, _src(spark, source_dir), out_dir, as_of)
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                        out_dir: str | None = None, as_of: dt.datetime = RUN_CLOCK,
+                        options: refresh.RefreshOptions = refresh.RefreshOptions()) -> DataFrame:
+    """One poll cycle from the stored state in ``state_dir`` into ``out_dir``.
+
+    Without ``state_dir`` the cycle starts from a full run one overlap
+    before ``as_of``, written to a new folder under the shared folder.
+    Returns the upserted refresh bookkeeping.
+    """
+    src = _src(spark, source_dir)
+    if state_dir is None:
+        state_dir = new_run_dir(spark, "refresh")
+        refresh.full_refresh(spark, src, state_dir, as_of - options.overlap)
+    out_dir = out_dir or new_run_dir(spark, "refresh")
+    return refresh.incremental_refresh(spark, src, state_dir, out_dir, as_of, options)
+
+
+# Streaming -------------------------------------------------------------------
+
+def stream_instance_upsert(spark: SparkSession, source_dir: str,
+                           run_dir: str | None = None) -> DataFrame:
+    """Consume the landed instance extracts as a stream into a keyed instance table.
+
+    The table and the stream checkpoint live under ``run_dir`` (a new folder
+    under the shared folder when not given); rerunning with the same folder
+    resumes from the checkpoint.  Returns the table after the stream stops.
+    """
+    run_dir = run_dir or new_run_dir(spark, "stream_instance_upsert")
+    extracts = instance_stream.source_stream(spark, source_dir, "vm_instances")
+    query = instance_stream.start_instance_upsert(extracts, f"{run_dir}/table", f"{run_dir}/checkpoint")
+    query.awaitTermination()
+    return instance_stream.read_instance_table(spark, f"{run_dir}/table")
+
+
+def stream_presence(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Consume listing records as a stream into the topology tables; returns the hypervisor table."""
+    run_dir = run_dir or new_run_dir(spark, "stream_presence")
+    listings = instance_stream.source_stream(spark, source_dir, "compute_listings")
+    query = presence_stream.start_presence(listings, f"{run_dir}/state", f"{run_dir}/checkpoint")
+    query.awaitTermination()
+    return presence_stream.read_presence(spark, f"{run_dir}/state", "hypervisor")
+
+
+def stream_usage(spark: SparkSession, source_dir: str, run_dir: str | None = None,
+                 as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Consume instance extracts as a stream into daily usage, read out at ``as_of``."""
+    run_dir = run_dir or new_run_dir(spark, "stream_usage")
+    extracts = instance_stream.source_stream(spark, source_dir, "vm_instances")
+    query = usage_stream.start_usage(extracts, f"{run_dir}/usage", f"{run_dir}/checkpoint")
+    query.awaitTermination()
+    return usage_stream.read_usage(spark, f"{run_dir}/usage", as_of)

@@ -42,22 +42,36 @@ def lifetime_bounds(instances: DataFrame, as_of: dt.datetime,
 
 
 def signed_events(spans: DataFrame, measures: dict[str, Column],
-                  groups: Sequence[str] = ()) -> DataFrame:
+                  groups: Sequence[str] = (), created: str | None = None) -> DataFrame:
     """Per group and day, the net change of each measure.
 
     ``spans`` carries ``start_day`` and ``end_day``; only spans with
-    ``start_day < end_day`` contribute.
+    ``start_day < end_day`` change a measure.  With ``created`` every span,
+    counted or not, also adds 1 to that column on its start day, so the
+    first day of any lifetime can be read from the same small result.
     """
     names = list(measures)
-    counted = spans.filter(F.col("start_day") < F.col("end_day")).select(
-        *groups, "start_day", "end_day", *[m.alias(n) for n, m in measures.items()]
+    counted = F.col("start_day") < F.col("end_day")
+    values = spans.select(*groups, "start_day", "end_day", counted.alias("_counted"),
+                          *[m.alias(n) for n, m in measures.items()])
+    if created is None:
+        values = values.filter("_counted")
+    zero = F.lit(0).cast("bigint")
+    opening = [F.when(F.col("_counted"), F.col(n)).otherwise(zero).alias(n) for n in names]
+    closing = [(-F.col(n)).alias(n) for n in names]
+    marks = [F.lit(1).cast("bigint").alias(created)] if created else []
+    no_marks = [zero.alias(created)] if created else []
+    events = F.filter(
+        F.array(
+            F.struct(F.col("start_day").alias("day"), *opening, *marks, F.lit(True).alias("_keep")),
+            F.struct(F.col("end_day").alias("day"), *closing, *no_marks,
+                     F.col("_counted").alias("_keep")),
+        ),
+        lambda e: e["_keep"],
     )
-    events = F.array(
-        F.struct(F.col("start_day").alias("day"), *[F.col(n).alias(n) for n in names]),
-        F.struct(F.col("end_day").alias("day"), *[(-F.col(n)).alias(n) for n in names]),
-    )
-    exploded = counted.select(*groups, F.explode(events).alias("_e")).select(*groups, "_e.*")
-    return exploded.groupBy(*groups, "day").agg(*[F.sum(n).alias(n) for n in names])
+    exploded = values.select(*groups, F.explode(events).alias("_e")).select(*groups, "_e.*")
+    sums = [F.sum(n).alias(n) for n in names + ([created] if created else [])]
+    return exploded.drop("_keep").groupBy(*groups, "day").agg(*sums)
 
 
 def day_spine(first_day: Column, last_day: Column, source: DataFrame) -> DataFrame:

@@ -27,12 +27,21 @@ from cloudtally.operators.keyed import latest_per_key
 USAGE_COLUMNS = ["vcpus", "memory", "local_storage"]
 
 
-def current_instances(extracts: DataFrame) -> DataFrame:
+# Source columns each consumer of current instance rows needs; selecting
+# them before de-duplication lets the scan read only these columns.
+LIFETIME_COLUMNS = ["created_at", "deleted_at", "vcpus", "memory_mb", "root_gb", "ephemeral_gb"]
+
+
+def current_instances(extracts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each instance's current row: the one with the newest ``extracted_at``.
 
     Re-read and doubly landed rows collapse, since rows equal in ``uuid`` and
-    ``extracted_at`` are copies.
+    ``extracted_at`` are copies.  With ``columns`` only those columns (plus
+    ``uuid`` and ``extracted_at``) are read and kept.
     """
+    if columns is not None:
+        wanted = ["uuid", "extracted_at"] + [c for c in columns if c not in ("uuid", "extracted_at")]
+        extracts = extracts.select(*wanted)
     return latest_per_key(extracts, "uuid", "extracted_at")
 
 
@@ -44,11 +53,20 @@ def _usage_measures():
     }
 
 
-def _daily_series(spans: DataFrame, first_day, as_of: dt.datetime) -> DataFrame:
-    deltas = signed_events(spans, _usage_measures())
+def _daily_series(spans: DataFrame, as_of: dt.datetime, first_day=None) -> DataFrame:
+    """Running daily totals over a spine of days.
+
+    The per-day events are one small table (a row per day) used twice, for
+    the spine's first day and for the totals, so the instance scan and its
+    shuffle run once and the second use reuses the exchange.  Without
+    ``first_day`` the spine starts at the earliest lifetime start.
+    """
+    deltas = signed_events(spans, _usage_measures(), created="_created")
     last_day = date_lit(as_of.date() - dt.timedelta(days=1))
-    spine = day_spine(first_day, last_day, spans)
-    filled = spine.join(deltas, "day", "left").na.fill(0, USAGE_COLUMNS)
+    if first_day is None:
+        first_day = F.min(F.when(F.col("_created") > 0, F.col("day")))
+    spine = day_spine(first_day, last_day, deltas)
+    filled = spine.join(deltas.drop("_created"), "day", "left").na.fill(0, USAGE_COLUMNS)
     return running_totals(filled, USAGE_COLUMNS)
 
 
@@ -60,7 +78,7 @@ def daily_usage(instances: DataFrame, as_of: dt.datetime) -> DataFrame:
     day before ``as_of``, with zeros on days without instances.
     """
     spans = lifetime_bounds(instances, as_of)
-    return _daily_series(spans, F.min("start_day"), as_of)
+    return _daily_series(spans, as_of)
 
 
 def instance_batch(instances: DataFrame, since: dt.datetime, as_of: dt.datetime) -> DataFrame:
@@ -77,8 +95,8 @@ def restate_usage(batch: DataFrame, since: dt.datetime, as_of: dt.datetime) -> D
     empty batch restates nothing.
     """
     spans = lifetime_bounds(batch, as_of, since)
-    first = F.when(F.count(F.lit(1)) > 0, date_lit(since.date()))
-    return _daily_series(spans, first, as_of)
+    first = F.when(F.sum("_created") > 0, date_lit(since.date()))
+    return _daily_series(spans, as_of, first)
 
 
 def zone_daily_usage(instances: DataFrame, host_zones: DataFrame, as_of: dt.datetime) -> DataFrame:
