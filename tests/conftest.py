@@ -24,6 +24,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
