@@ -42,50 +42,36 @@ def lifetime_bounds(instances: DataFrame, as_of: dt.datetime,
 
 
 def signed_events(spans: DataFrame, measures: dict[str, Column],
-                  groups: Sequence[str] = (), created: str | None = None) -> DataFrame:
+                  groups: Sequence[str] = (), mark_starts: bool = False,
+                  anchor: Column | None = None) -> DataFrame:
     """Per group and day, the net change of each measure.
 
     ``spans`` carries ``start_day`` and ``end_day``; only spans with
-    ``start_day < end_day`` change a measure.  With ``created`` every span,
-    counted or not, also adds 1 to that column on its start day, so the
-    first day of any lifetime can be read from the same small result.
+    ``start_day < end_day`` change a measure.  With ``mark_starts`` every
+    span, counted or not, leaves a (possibly zero) row on its start day, and
+    with ``anchor`` every span also leaves a zero row on that day, so the
+    result's first day is the first day a report must show.
     """
     names = list(measures)
     counted = F.col("start_day") < F.col("end_day")
     values = spans.select(*groups, "start_day", "end_day", counted.alias("_counted"),
                           *[m.alias(n) for n, m in measures.items()])
-    if created is None:
+    if not (mark_starts or anchor is not None):
         values = values.filter("_counted")
     zero = F.lit(0).cast("bigint")
     opening = [F.when(F.col("_counted"), F.col(n)).otherwise(zero).alias(n) for n in names]
     closing = [(-F.col(n)).alias(n) for n in names]
-    marks = [F.lit(1).cast("bigint").alias(created)] if created else []
-    no_marks = [zero.alias(created)] if created else []
-    events = F.filter(
-        F.array(
-            F.struct(F.col("start_day").alias("day"), *opening, *marks, F.lit(True).alias("_keep")),
-            F.struct(F.col("end_day").alias("day"), *closing, *no_marks,
-                     F.col("_counted").alias("_keep")),
-        ),
-        lambda e: e["_keep"],
-    )
+    elements = [
+        F.struct(F.col("start_day").alias("day"), *opening,
+                 (F.lit(True) if mark_starts else F.col("_counted")).alias("_keep")),
+        F.struct(F.col("end_day").alias("day"), *closing, F.col("_counted").alias("_keep")),
+    ]
+    if anchor is not None:
+        elements.append(F.struct(anchor.alias("day"), *[zero.alias(n) for n in names],
+                                 F.lit(True).alias("_keep")))
+    events = F.filter(F.array(*elements), lambda e: e["_keep"])
     exploded = values.select(*groups, F.explode(events).alias("_e")).select(*groups, "_e.*")
-    sums = [F.sum(n).alias(n) for n in names + ([created] if created else [])]
-    return exploded.drop("_keep").groupBy(*groups, "day").agg(*sums)
-
-
-def day_spine(first_day: Column, last_day: Column, source: DataFrame) -> DataFrame:
-    """One row per day from ``first_day`` to ``last_day``, evaluated over ``source``.
-
-    ``first_day`` and ``last_day`` are aggregate or literal expressions; the
-    spine is empty when the first day is after the last, or NULL.
-    """
-    bounds = source.agg(first_day.alias("first_day"), last_day.alias("last_day"))
-    days = F.when(
-        F.col("first_day") <= F.col("last_day"),
-        F.sequence("first_day", "last_day", F.expr("INTERVAL 1 DAY")),
-    ).otherwise(F.array().cast("array<date>"))
-    return bounds.select(F.explode(days).alias("day"))
+    return exploded.drop("_keep").groupBy(*groups, "day").agg(*[F.sum(n).alias(n) for n in names])
 
 
 def running_totals(daily: DataFrame, names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:

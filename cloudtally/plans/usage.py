@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cloudtally.functions.columns import changed_since, date_lit, measure
 from cloudtally.operators.intervals import (
-    day_spine,
     lifetime_bounds,
     running_totals,
     signed_events,
@@ -53,21 +52,18 @@ def _usage_measures():
     }
 
 
-def _daily_series(spans: DataFrame, as_of: dt.datetime, first_day=None) -> DataFrame:
-    """Running daily totals over a spine of days.
+def _daily_series(spans: DataFrame, as_of: dt.datetime, anchor=None) -> DataFrame:
+    """Daily totals from the first marked day to the day before ``as_of``.
 
-    The per-day events are one small table (a row per day) used twice, for
-    the spine's first day and for the totals, so the instance scan and its
-    shuffle run once and the second use reuses the exchange.  Without
-    ``first_day`` the spine starts at the earliest lifetime start.
+    One aggregation turns lifetimes into at most one event row per day; a
+    running sum and a spread over the days between events give every day.
+    Both windows see only the per-day rows, so the instances are scanned
+    and shuffled once.
     """
-    deltas = signed_events(spans, _usage_measures(), created="_created")
-    last_day = date_lit(as_of.date() - dt.timedelta(days=1))
-    if first_day is None:
-        first_day = F.min(F.when(F.col("_created") > 0, F.col("day")))
-    spine = day_spine(first_day, last_day, deltas)
-    filled = spine.join(deltas.drop("_created"), "day", "left").na.fill(0, USAGE_COLUMNS)
-    return running_totals(filled, USAGE_COLUMNS)
+    deltas = signed_events(spans, _usage_measures(), mark_starts=anchor is None, anchor=anchor)
+    totals = running_totals(deltas, USAGE_COLUMNS)
+    return spread_runs(totals, USAGE_COLUMNS, [], until=date_lit(as_of.date()),
+                       keep=F.lit(True)).select("day", *USAGE_COLUMNS)
 
 
 def daily_usage(instances: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -95,8 +91,7 @@ def restate_usage(batch: DataFrame, since: dt.datetime, as_of: dt.datetime) -> D
     empty batch restates nothing.
     """
     spans = lifetime_bounds(batch, as_of, since)
-    first = F.when(F.sum("_created") > 0, date_lit(since.date()))
-    return _daily_series(spans, as_of, first)
+    return _daily_series(spans, as_of, anchor=date_lit(since.date()))
 
 
 def zone_daily_usage(instances: DataFrame, host_zones: DataFrame, as_of: dt.datetime) -> DataFrame:
