@@ -79,6 +79,15 @@ def project_usage_month(spark: SparkSession, source_dir: str,
                                       month[0], month[1], as_of)
 
 
+def zone_usage_month(spark: SparkSession, source_dir: str,
+                     month: tuple[dt.date, dt.date] = USAGE_MONTH,
+                     as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Instance-days of capacity per availability zone over one month."""
+    src = _src(spark, source_dir)
+    return usage.zone_usage_period(_current(src, *_LIFETIME, "host"),
+                                   topology.host_zones(src.compute_listings), month[0], month[1], as_of)
+
+
 def instance_owners(spark: SparkSession, source_dir: str) -> DataFrame:
     """Projects owning instances in the full extract, with their instance counts."""
     return usage.instance_owners(_current(_src(spark, source_dir), "project_id"))
@@ -175,6 +184,12 @@ def instance_table_incremental(spark: SparkSession, source_dir: str, since: dt.d
                                     since, as_of)
 
 
+def image_storage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live images and their bytes per project."""
+    src = _src(spark, source_dir)
+    return inventory.image_storage(src.images, src.projects)
+
+
 def flavour_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     return inventory.flavour_popularity(_current(src, *_LIVE, "instance_type_id"), src.flavours)

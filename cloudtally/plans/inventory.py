@@ -152,3 +152,24 @@ def host_allocation(instances: DataFrame, latest_hypervisors: DataFrame) -> Data
         F.when(F.col("cpus") != 0, F.col("vcpus") / F.col("cpus")).alias("cpu_ratio"),
         F.when(F.col("memory_mb") != 0, F.col("memory") / F.col("memory_mb")).alias("memory_ratio"),
     )
+
+
+def image_storage(images: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per project, its live images and their total size in bytes.
+
+    Live images have ``deleted = 0`` and no deletion time; a NULL size (an
+    image still queued) adds nothing.  Every project appears, with zeros
+    when it owns no live image.
+    """
+    live = images.filter((F.col("deleted") == 0) & F.col("deleted_at").isNull())
+    owned = live.groupBy(F.col("owner").alias("project_id")).agg(
+        F.count(F.lit(1)).alias("images"),
+        F.sum(F.coalesce(F.col("size"), F.lit(0).cast("bigint"))).alias("image_bytes"),
+    )
+    zero = F.lit(0).cast("bigint")
+    ids = projects.select(F.col("id").alias("project_id"))
+    return ids.join(owned, "project_id", "left").select(
+        "project_id",
+        F.coalesce("images", zero).alias("images"),
+        F.coalesce("image_bytes", zero).alias("image_bytes"),
+    )

@@ -115,29 +115,36 @@ def zone_daily_usage(instances: DataFrame, host_zones: DataFrame, as_of: dt.date
     ).select("day", "availability_zone", *names)
 
 
-def project_usage_period(instances: DataFrame, projects: DataFrame, first_day: dt.date,
-                         last_day: dt.date, as_of: dt.datetime) -> DataFrame:
-    """Instance-days of capacity per project over ``[first_day, last_day]``.
+def period_usage(instances: DataFrame, groups: list[str], first_day: dt.date,
+                 last_day: dt.date, as_of: dt.datetime) -> DataFrame:
+    """Instance-days of capacity per group over ``[first_day, last_day]``.
 
     Each instance's overlap with the period is computed in closed form, so
-    nothing is expanded per day.  Projects are grouped with map-side
-    combining, so one project owning a large share of the instances is
-    summed in every task before the shuffle.
+    nothing is expanded per day.  Groups are summed with map-side
+    combining, so one group owning a large share of the instances is
+    reduced in every task before the shuffle.  Only groups with at least
+    one instance-day appear.
     """
     spans = lifetime_bounds(instances, as_of)
     lo = F.greatest("start_day", date_lit(first_day))
     hi = F.least("end_day", date_lit(last_day + dt.timedelta(days=1)))
     days = F.datediff(hi, lo).cast("bigint")
     m = _usage_measures()
-    per_instance = spans.select("project_id", days.alias("days"), *[c.alias(n) for n, c in m.items()]) \
+    per_instance = spans.select(*groups, days.alias("days"), *[c.alias(n) for n, c in m.items()]) \
         .filter(F.col("days") > 0)
-    totals = per_instance.groupBy("project_id").agg(
+    return per_instance.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("instances"),
         F.sum("days").alias("instance_days"),
         F.sum(F.col("days") * F.col("vcpus")).alias("vcpu_days"),
         F.sum(F.col("days") * F.col("memory")).alias("memory_mb_days"),
         F.sum(F.col("days") * F.col("local_storage")).alias("storage_gb_days"),
     )
+
+
+def project_usage_period(instances: DataFrame, projects: DataFrame, first_day: dt.date,
+                         last_day: dt.date, as_of: dt.datetime) -> DataFrame:
+    """Instance-days of capacity per project over ``[first_day, last_day]``, with its name."""
+    totals = period_usage(instances, ["project_id"], first_day, last_day, as_of)
     names = projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
     return totals.join(names, "project_id", "left").select(
         "project_id", "project_name", "instances", "instance_days", "vcpu_days",
@@ -145,6 +152,18 @@ def project_usage_period(instances: DataFrame, projects: DataFrame, first_day: d
     )
 
 
+def zone_usage_period(instances: DataFrame, host_zones: DataFrame, first_day: dt.date,
+                      last_day: dt.date, as_of: dt.datetime) -> DataFrame:
+    """Instance-days of capacity per availability zone of the host topology over a period.
+
+    Zones are looked up as in ``zone_daily_usage``; a NULL zone is its own group.
+    """
+    zones = host_zones.select("host", F.col("availability_zone").alias("_zone"))
+    placed = instances.drop("availability_zone").join(zones, "host", "left") \
+        .withColumnRenamed("_zone", "availability_zone")
+    return period_usage(placed, ["availability_zone"], first_day, last_day, as_of)
+
+
 def instance_owners(instances: DataFrame) -> DataFrame:
     """Projects that own instances, deleted ones included, with their instance count."""
     return (

@@ -111,3 +111,11 @@ def test_plans_read_only_needed_columns(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     plan = jobs.daily_usage(spark, path)._jdf.queryExecution().executedPlan().toString()
     assert "display_name" not in plan and "cell_name" not in plan
+
+
+def test_zone_month_report_equals_project_month_report(spark, data_root):
+    path = os.path.join(data_root, "odd")
+    cols = ["instances", "instance_days", "vcpu_days", "memory_mb_days", "storage_gb_days"]
+    by_zone = jobs.zone_usage_month(spark, path).agg(*[F.sum(c) for c in cols]).first()
+    by_project = jobs.project_usage_month(spark, path).agg(*[F.sum(c) for c in cols]).first()
+    assert tuple(by_zone) == tuple(by_project)
