@@ -15,10 +15,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cloudtally.functions.columns import date_lit
+# Expressions are written as SQL text: each statement costs one driver call,
+# where composing Column objects costs one per expression node.
+
+
+def _date(value: dt.date) -> str:
+    return f"DATE'{value.isoformat()}'"
 
 
 def lifetime_bounds(instances: DataFrame, as_of: dt.datetime,
@@ -30,67 +34,72 @@ def lifetime_bounds(instances: DataFrame, as_of: dt.datetime,
     instance is open or deleted after the run.  A lifetime inside one day
     has ``start_day == end_day`` and counts on no day.
     """
-    start = F.to_date("created_at")
+    start = "to_date(created_at)"
     if since is not None:
-        start = F.greatest(start, date_lit(since.date()))
-    end = F.least(F.to_date("deleted_at"), date_lit(as_of.date()))
-    return (
-        instances.filter(F.col("created_at").isNotNull())
-        .withColumn("start_day", start)
-        .withColumn("end_day", end)
-    )
+        start = f"greatest({start}, {_date(since.date())})"
+    end = f"least(to_date(deleted_at), {_date(as_of.date())})"
+    return instances.filter("created_at IS NOT NULL").selectExpr(
+        "*", f"{start} AS start_day", f"{end} AS end_day")
 
 
-def signed_events(spans: DataFrame, measures: dict[str, Column],
+def signed_events(spans: DataFrame, measures: dict[str, str],
                   groups: Sequence[str] = (), mark_starts: bool = False,
-                  anchor: Column | None = None) -> DataFrame:
+                  anchor: dt.date | None = None) -> DataFrame:
     """Per group and day, the net change of each measure.
 
-    ``spans`` carries ``start_day`` and ``end_day``; only spans with
+    ``spans`` carries ``start_day`` and ``end_day``; ``measures`` maps output
+    names to SQL expressions over the span rows.  Only spans with
     ``start_day < end_day`` change a measure.  With ``mark_starts`` every
     span, counted or not, leaves a (possibly zero) row on its start day, and
     with ``anchor`` every span also leaves a zero row on that day, so the
     result's first day is the first day a report must show.
     """
     names = list(measures)
-    counted = F.col("start_day") < F.col("end_day")
-    values = spans.select(*groups, "start_day", "end_day", counted.alias("_counted"),
-                          *[m.alias(n) for n, m in measures.items()])
+    groups = list(groups)
+    values = spans.selectExpr(*groups, "start_day", "end_day", "start_day < end_day AS _counted",
+                              *[f"{expr} AS {n}" for n, expr in measures.items()])
     if not (mark_starts or anchor is not None):
         values = values.filter("_counted")
-    zero = F.lit(0).cast("bigint")
-    opening = [F.when(F.col("_counted"), F.col(n)).otherwise(zero).alias(n) for n in names]
-    closing = [(-F.col(n)).alias(n) for n in names]
+    zero = "CAST(0 AS BIGINT)"
+
+    def event(day: str, fields: list[str], keep: str) -> str:
+        body = ", ".join(f"'{n}', {f}" for n, f in zip(names, fields))
+        return f"named_struct('day', {day}, {body}, '_keep', {keep})"
+
     elements = [
-        F.struct(F.col("start_day").alias("day"), *opening,
-                 (F.lit(True) if mark_starts else F.col("_counted")).alias("_keep")),
-        F.struct(F.col("end_day").alias("day"), *closing, F.col("_counted").alias("_keep")),
+        event("start_day", [f"IF(_counted, {n}, {zero})" for n in names],
+              "true" if mark_starts else "_counted"),
+        event("end_day", [f"-{n}" for n in names], "_counted"),
     ]
     if anchor is not None:
-        elements.append(F.struct(anchor.alias("day"), *[zero.alias(n) for n in names],
-                                 F.lit(True).alias("_keep")))
-    events = F.filter(F.array(*elements), lambda e: e["_keep"])
-    exploded = values.select(*groups, F.explode(events).alias("_e")).select(*groups, "_e.*")
-    return exploded.drop("_keep").groupBy(*groups, "day").agg(*[F.sum(n).alias(n) for n in names])
+        elements.append(event(_date(anchor), [zero] * len(names), "true"))
+    exploded = values.selectExpr(
+        *groups, f"explode(filter(array({', '.join(elements)}), e -> e._keep)) AS _e")
+    flat = exploded.selectExpr(*groups, "_e.day AS day", *[f"_e.{n} AS {n}" for n in names])
+    summed = flat.groupBy(*groups, "day").agg({n: "sum" for n in names})
+    return summed.selectExpr(*groups, "day", *[f"`sum({n})` AS {n}" for n in names])
+
+
+def _partition(groups: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(groups)} " if groups else ""
 
 
 def running_totals(daily: DataFrame, names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """Running sums of ``names`` over ``day`` within each group."""
-    window = Window.partitionBy(*groups).orderBy("day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return daily.select(*groups, "day", *[F.sum(n).over(window).alias(n) for n in names])
+    frame = f"({_partition(groups)}ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    return daily.selectExpr(*groups, "day", *[f"sum({n}) OVER {frame} AS {n}" for n in names])
 
 
 def spread_runs(totals: DataFrame, names: Sequence[str], groups: Sequence[str],
-                until: Column, keep: Column) -> DataFrame:
+                until: dt.date, keep: str = "true") -> DataFrame:
     """Expand change-day totals to every day until the next change in the group.
 
     ``totals`` has one row per group and change day with the totals that
-    hold from that day on.  Rows failing ``keep`` are dropped before the
-    expansion; days reach at most the day before ``until``.
+    hold from that day on.  Rows failing the SQL condition ``keep`` are
+    dropped before the expansion; days reach at most the day before ``until``.
     """
-    window = Window.partitionBy(*groups).orderBy("day")
-    nxt = F.least(F.coalesce(F.lead("day").over(window), until), until)
-    marked = totals.select("*", nxt.alias("_next")).filter(keep & (F.col("day") < F.col("_next")))
-    days = F.sequence("day", F.date_sub("_next", 1), F.expr("INTERVAL 1 DAY"))
-    return marked.select(*groups, F.explode(days).alias("day"), *names)
+    last = _date(until)
+    nxt = f"least(coalesce(lead(day) OVER ({_partition(groups)}ORDER BY day), {last}), {last})"
+    marked = totals.selectExpr("*", f"{nxt} AS _next").filter(f"({keep}) AND day < _next")
+    return marked.selectExpr(
+        *groups, "explode(sequence(day, date_sub(_next, 1), INTERVAL 1 DAY)) AS day", *names)

@@ -20,25 +20,29 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def _q(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def latest_per_key(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],
                    descending: bool = True) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (smallest if not ``descending``).
 
     Ties on ``order`` are broken by the remaining columns, so the choice is
     deterministic even for rows that differ only outside the key and order.
-    NULL keys form one group each, as in SQL ``GROUP BY``.
+    NULL keys form one group each, as in SQL ``GROUP BY``.  The expressions
+    are written as SQL text so the plan is built in a few driver calls.
     """
     keys = _names(keys)
     order = _names(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*order, *rest)
-    pick = F.max(packed) if descending else F.min(packed)
-    return (
-        df.groupBy(*keys)
-        .agg(pick.alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in order + rest])
-        .select(*df.columns)
-    )
+    columns = df.columns
+    rest = [c for c in columns if c not in keys and c not in order]
+    pick = "max" if descending else "min"
+    packed = ", ".join(_q(c) for c in order + rest)
+    grouped = df.groupBy(*keys).agg(F.expr(f"{pick}(struct({packed})) AS _row"))
+    return grouped.selectExpr(
+        *[_q(c) if c in keys else f"_row.{_q(c)} AS {_q(c)}" for c in columns])
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -64,8 +68,8 @@ def upsert(target: DataFrame, batch: DataFrame, keys: str | Sequence[str],
     keys = _names(keys)
     if order is not None:
         batch = latest_per_key(batch, keys, order)
-    batch = batch.select(*target.columns)
+    batch = batch.selectExpr(*[_q(c) for c in target.columns])
     prefix = "_batch_"
-    batch_keys = batch.select(*[F.col(k).alias(f"{prefix}{k}") for k in keys])
+    batch_keys = batch.selectExpr(*[f"{_q(k)} AS {_q(prefix + k)}" for k in keys])
     kept = target.join(batch_keys, null_safe_match(target, batch_keys, keys, prefix), "left_anti")
     return kept.unionByName(batch)

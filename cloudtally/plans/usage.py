@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudtally.functions.columns import changed_since, date_lit, measure
+from cloudtally.functions.columns import changed_since
 from cloudtally.operators.intervals import (
     lifetime_bounds,
     running_totals,
@@ -40,15 +40,16 @@ def current_instances(extracts: DataFrame, columns: list[str] | None = None) ->
     """
     if columns is not None:
         wanted = ["uuid", "extracted_at"] + [c for c in columns if c not in ("uuid", "extracted_at")]
-        extracts = extracts.select(*wanted)
+        extracts = extracts.selectExpr(*wanted)
     return latest_per_key(extracts, "uuid", "extracted_at")
 
 
-def _usage_measures():
+def _usage_measures() -> dict[str, str]:
+    """Measures as SQL expressions over instance rows; a NULL adds nothing."""
     return {
-        "vcpus": measure(F.col("vcpus")),
-        "memory": measure(F.col("memory_mb")),
-        "local_storage": measure(F.col("root_gb")) + measure(F.col("ephemeral_gb")),
+        "vcpus": "coalesce(CAST(vcpus AS BIGINT), 0L)",
+        "memory": "coalesce(CAST(memory_mb AS BIGINT), 0L)",
+        "local_storage": "coalesce(CAST(root_gb AS BIGINT), 0L) + coalesce(CAST(ephemeral_gb AS BIGINT), 0L)",
     }
 
 
@@ -62,8 +63,7 @@ def _daily_series(spans: DataFrame, as_of: dt.datetime, anchor=None) -> DataFram
     """
     deltas = signed_events(spans, _usage_measures(), mark_starts=anchor is None, anchor=anchor)
     totals = running_totals(deltas, USAGE_COLUMNS)
-    return spread_runs(totals, USAGE_COLUMNS, [], until=date_lit(as_of.date()),
-                       keep=F.lit(True)).select("day", *USAGE_COLUMNS)
+    return spread_runs(totals, USAGE_COLUMNS, [], until=as_of.date())
 
 
 def daily_usage(instances: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -91,7 +91,7 @@ def restate_usage(batch: DataFrame, since: dt.datetime, as_of: dt.datetime) -> D
     empty batch restates nothing.
     """
     spans = lifetime_bounds(batch, as_of, since)
-    return _daily_series(spans, as_of, anchor=date_lit(since.date()))
+    return _daily_series(spans, as_of, anchor=since.date())
 
 
 def zone_daily_usage(instances: DataFrame, host_zones: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -101,18 +101,20 @@ def zone_daily_usage(instances: DataFrame, host_zones: DataFrame, as_of: dt.date
     unknown or NULL host gives a NULL zone, which is a group of its own.
     Only (day, zone) pairs with at least one instance appear.
     """
-    zones = host_zones.select("host", F.col("availability_zone").alias("zone"))
-    placed = instances.drop("availability_zone").join(zones, "host", "left") \
-        .withColumnRenamed("zone", "availability_zone")
-    spans = lifetime_bounds(placed, as_of)
-    measures = {"instances": F.lit(1).cast("bigint"), **_usage_measures()}
+    spans = lifetime_bounds(_placed(instances, host_zones), as_of)
+    measures = {"instances": "1L", **_usage_measures()}
     names = list(measures)
     deltas = signed_events(spans, measures, ["availability_zone"])
     totals = running_totals(deltas, names, ["availability_zone"])
-    return spread_runs(
-        totals, names, ["availability_zone"],
-        until=date_lit(as_of.date()), keep=F.col("instances") > 0,
-    ).select("day", "availability_zone", *names)
+    return spread_runs(totals, names, ["availability_zone"], until=as_of.date(),
+                       keep="instances > 0").selectExpr("day", "availability_zone", *names)
+
+
+def _placed(instances: DataFrame, host_zones: DataFrame) -> DataFrame:
+    """Instances with the zone of their exact host in ``host_zones`` (NULL when none)."""
+    zones = host_zones.selectExpr("host", "availability_zone AS _zone")
+    return instances.drop("availability_zone").join(zones, "host", "left") \
+        .withColumnRenamed("_zone", "availability_zone")
 
 
 def period_usage(instances: DataFrame, groups: list[str], first_day: dt.date,
@@ -126,18 +128,17 @@ def period_usage(instances: DataFrame, groups: list[str], first_day: dt.date,
     one instance-day appear.
     """
     spans = lifetime_bounds(instances, as_of)
-    lo = F.greatest("start_day", date_lit(first_day))
-    hi = F.least("end_day", date_lit(last_day + dt.timedelta(days=1)))
-    days = F.datediff(hi, lo).cast("bigint")
-    m = _usage_measures()
-    per_instance = spans.select(*groups, days.alias("days"), *[c.alias(n) for n, c in m.items()]) \
-        .filter(F.col("days") > 0)
+    lo = f"greatest(start_day, DATE'{first_day.isoformat()}')"
+    hi = f"least(end_day, DATE'{(last_day + dt.timedelta(days=1)).isoformat()}')"
+    per_instance = spans.selectExpr(
+        *groups, f"CAST(datediff({hi}, {lo}) AS BIGINT) AS days",
+        *[f"{e} AS {n}" for n, e in _usage_measures().items()]).filter("days > 0")
     return per_instance.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("instances"),
-        F.sum("days").alias("instance_days"),
-        F.sum(F.col("days") * F.col("vcpus")).alias("vcpu_days"),
-        F.sum(F.col("days") * F.col("memory")).alias("memory_mb_days"),
-        F.sum(F.col("days") * F.col("local_storage")).alias("storage_gb_days"),
+        F.expr("count(1) AS instances"),
+        F.expr("sum(days) AS instance_days"),
+        F.expr("sum(days * vcpus) AS vcpu_days"),
+        F.expr("sum(days * memory) AS memory_mb_days"),
+        F.expr("sum(days * local_storage) AS storage_gb_days"),
     )
 
 
@@ -145,8 +146,8 @@ def project_usage_period(instances: DataFrame, projects: DataFrame, first_day: d
                          last_day: dt.date, as_of: dt.datetime) -> DataFrame:
     """Instance-days of capacity per project over ``[first_day, last_day]``, with its name."""
     totals = period_usage(instances, ["project_id"], first_day, last_day, as_of)
-    names = projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
-    return totals.join(names, "project_id", "left").select(
+    names = projects.selectExpr("id AS project_id", "name AS project_name")
+    return totals.join(names, "project_id", "left").selectExpr(
         "project_id", "project_name", "instances", "instance_days", "vcpu_days",
         "memory_mb_days", "storage_gb_days",
     )
@@ -158,16 +159,11 @@ def zone_usage_period(instances: DataFrame, host_zones: DataFrame, first_day: dt
 
     Zones are looked up as in ``zone_daily_usage``; a NULL zone is its own group.
     """
-    zones = host_zones.select("host", F.col("availability_zone").alias("_zone"))
-    placed = instances.drop("availability_zone").join(zones, "host", "left") \
-        .withColumnRenamed("_zone", "availability_zone")
-    return period_usage(placed, ["availability_zone"], first_day, last_day, as_of)
+    return period_usage(_placed(instances, host_zones), ["availability_zone"],
+                        first_day, last_day, as_of)
 
 
 def instance_owners(instances: DataFrame) -> DataFrame:
     """Projects that own instances, deleted ones included, with their instance count."""
-    return (
-        instances.filter(F.col("project_id").isNotNull())
-        .groupBy("project_id")
-        .agg(F.count(F.lit(1)).alias("instances"))
-    )
+    return instances.filter("project_id IS NOT NULL").groupBy("project_id") \
+        .agg(F.expr("count(1) AS instances"))
