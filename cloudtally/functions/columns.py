@@ -42,28 +42,6 @@ def short_host(name: Column) -> Column:
     return F.substring_index(name, ".", 1)
 
 
-def is_routed(listing_id: Column) -> Column:
-    return F.coalesce(listing_id.rlike(ROUTED_ID), F.lit(False))
-
-
-def routed_cell(listing_id: Column) -> Column:
-    """The cell of a routed id, NULL for a plain id."""
-    return F.when(is_routed(listing_id), F.regexp_extract(listing_id, ROUTED_ID, 1))
-
-
-def listing_number(listing_id: Column) -> Column:
-    """The integer id: the number of a routed id, else the id itself."""
-    return F.when(
-        is_routed(listing_id),
-        F.regexp_extract(listing_id, ROUTED_ID, 2).try_cast("int"),
-    ).otherwise(listing_id.try_cast("int"))
-
-
-def listing_zone(listing_id: Column, zone: Column) -> Column:
-    """A routed aggregate lives in its cell; a plain one keeps its own zone field."""
-    return F.when(is_routed(listing_id), routed_cell(listing_id)).otherwise(zone)
-
-
 def is_personal(name: Column) -> Column:
     """Personal trial projects are named 'pt-...', in any case."""
     return F.lower(name).startswith("pt-")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloudtally.operators.keyed import null_safe_match
@@ -43,20 +43,15 @@ def advance_presence(
     """
     keys = list(keys)
     payload = list(payload)
-    polls = polls.select("snapshot_at").distinct()
-    order = Window.orderBy("snapshot_at")
-    poll_seq = polls.select("snapshot_at", F.lead("snapshot_at").over(order).alias("next_at"))
+    polls = polls.selectExpr("snapshot_at").distinct()
+    poll_seq = polls.selectExpr(
+        "snapshot_at AS last_at", "lead(snapshot_at) OVER (ORDER BY snapshot_at) AS next_at")
 
-    latest = F.max(F.struct("snapshot_at", *tiebreak, *payload))
-    seen = sightings.groupBy(*keys).agg(latest.alias("_last"))
-    seen = seen.select(*keys, F.col("_last.snapshot_at").alias("last_at"),
-                       *[F.col(f"_last.{c}").alias(c) for c in payload])
-    seen = seen.join(poll_seq, seen["last_at"] == poll_seq["snapshot_at"], "left")
-    fresh = seen.select(
-        *keys, *payload,
-        F.coalesce("next_at", "last_at").alias("last_seen"),
-        F.col("next_at").isNull().alias("active"),
-    )
+    packed = ", ".join(["snapshot_at", *tiebreak, *payload])
+    seen = sightings.groupBy(*keys).agg(F.expr(f"max(struct({packed})) AS _last"))
+    seen = seen.selectExpr(*keys, "_last.snapshot_at AS last_at", *[f"_last.{c} AS {c}" for c in payload])
+    fresh = seen.join(poll_seq, "last_at", "left").selectExpr(
+        *keys, *payload, "coalesce(next_at, last_at) AS last_seen", "next_at IS NULL AS active")
     if state is None:
         return fresh
 

@@ -12,45 +12,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudtally.functions.columns import listing_number, listing_zone, routed_cell, short_host
+from cloudtally.functions.columns import ROUTED_ID
+
+# Listing expressions are SQL text, so each step is one driver call.
+_ROUTED = f"coalesce({{c}} RLIKE '{ROUTED_ID}', false)"
+
+
+def _routed(col: str) -> str:
+    return _ROUTED.format(c=col)
+
+
+def listing_number_sql(col: str) -> str:
+    """The integer id: the number of a routed id, else the id itself."""
+    return (f"CASE WHEN {_routed(col)} THEN try_cast(regexp_extract({col}, '{ROUTED_ID}', 2) AS INT) "
+            f"ELSE try_cast({col} AS INT) END")
+
+
+def routed_cell_sql(col: str) -> str:
+    """The cell of a routed id, NULL for a plain id."""
+    return f"CASE WHEN {_routed(col)} THEN regexp_extract({col}, '{ROUTED_ID}', 1) END"
+
+
+def listing_zone_sql(col: str, zone: str) -> str:
+    """A routed aggregate lives in its cell; a plain one keeps its own zone field."""
+    return f"CASE WHEN {_routed(col)} THEN regexp_extract({col}, '{ROUTED_ID}', 1) ELSE {zone} END"
 
 
 def usable_polls(listings: DataFrame) -> DataFrame:
     """Records of successful polls (aggregate list present)."""
-    return listings.filter(F.col("aggregates").isNotNull())
+    return listings.filter("aggregates IS NOT NULL")
 
 
 def latest_listing(listings: DataFrame, require_aggregates: bool = True) -> DataFrame:
     """The record with the greatest ``snapshot_at``, copies collapsed.
 
-    With ``require_aggregates`` the job fails when that record's aggregate
-    list is NULL, rather than silently treating every host as unzoned.
+    The newest time is a scalar subquery, which the scan uses to skip every
+    other record.  With ``require_aggregates`` the job fails when that
+    record's aggregate list is NULL, rather than silently treating every
+    host as unzoned.
     """
-    newest = listings.select(F.max("snapshot_at")).scalar()
+    newest = listings.selectExpr("max(snapshot_at)").scalar()
     latest = listings.filter(F.col("snapshot_at") == newest).dropDuplicates(["snapshot_at"])
     if require_aggregates:
-        guarded = F.when(
-            F.col("aggregates").isNull(),
-            F.raise_error(F.lit("the latest aggregate listing failed (aggregates is NULL)")),
-        ).otherwise(F.col("aggregates"))
-        latest = latest.select("snapshot_at", guarded.alias("aggregates"), "hypervisors")
+        latest = latest.selectExpr(
+            "snapshot_at",
+            "CASE WHEN aggregates IS NULL THEN "
+            "raise_error('the latest aggregate listing failed (aggregates is NULL)') "
+            "ELSE aggregates END AS aggregates",
+            "hypervisors",
+        )
     return latest
 
 
 def aggregate_entries(listings: DataFrame) -> DataFrame:
     """One row per record and listed aggregate, with its list position."""
-    exploded = listings.select("snapshot_at", F.posexplode("aggregates").alias("position", "a"))
-    raw_id = F.col("a.id")
-    return exploded.select(
+    exploded = listings.selectExpr("snapshot_at", "posexplode(aggregates) AS (position, a)")
+    return exploded.selectExpr(
         "snapshot_at",
-        F.col("position").cast("int").alias("position"),
-        listing_number(raw_id).alias("id"),
-        listing_zone(raw_id, F.col("a.availability_zone")).alias("availability_zone"),
-        F.col("a.name").alias("name"),
-        F.col("a.created_at").alias("created"),
-        F.col("a.deleted_at").alias("deleted"),
-        F.col("a.deleted").alias("deleted_flag"),
-        F.col("a.hosts").alias("hosts"),
+        "CAST(position AS INT) AS position",
+        f"{listing_number_sql('a.id')} AS id",
+        f"{listing_zone_sql('a.id', 'a.availability_zone')} AS availability_zone",
+        "a.name AS name",
+        "a.created_at AS created",
+        "a.deleted_at AS deleted",
+        "a.deleted AS deleted_flag",
+        "a.hosts AS hosts",
     )
 
 
@@ -61,36 +87,33 @@ def aggregate_hosts(entries: DataFrame, zoned_only: bool = True) -> DataFrame:
     Repeats of a host within one aggregate are not removed here.
     """
     if zoned_only:
-        entries = entries.filter(F.col("availability_zone") != "")
-    return entries.select(
+        entries = entries.filter("availability_zone != ''")
+    return entries.selectExpr(
         "snapshot_at", "position", "id", "availability_zone", "name", "deleted_flag",
-        F.explode(F.transform("hosts", short_host)).alias("host"),
+        "explode(transform(hosts, h -> substring_index(h, '.', 1))) AS host",
     )
 
 
 def host_zone_map(entries: DataFrame) -> DataFrame:
     """Per record, each host's zone: that of the last zoned aggregate listing it."""
-    hosts = aggregate_hosts(entries)
-    return hosts.groupBy("snapshot_at", "host").agg(
-        F.max_by("availability_zone", "position").alias("availability_zone")
-    )
+    return aggregate_hosts(entries).groupBy("snapshot_at", "host").agg(
+        F.expr("max_by(availability_zone, position) AS availability_zone"))
 
 
 def hypervisor_entries(listings: DataFrame) -> DataFrame:
     """One row per record and listed hypervisor, with its list position and cell."""
-    exploded = listings.select("snapshot_at", F.posexplode("hypervisors").alias("position", "h"))
-    raw_id = F.col("h.id")
-    return exploded.select(
+    exploded = listings.selectExpr("snapshot_at", "posexplode(hypervisors) AS (position, h)")
+    return exploded.selectExpr(
         "snapshot_at",
-        F.col("position").cast("int").alias("position"),
-        listing_number(raw_id).alias("id"),
-        routed_cell(raw_id).alias("cell"),
-        short_host(F.col("h.hypervisor_hostname")).alias("host"),
-        F.col("h.hypervisor_hostname").alias("hostname"),
-        F.col("h.host_ip").alias("ip_address"),
-        F.col("h.vcpus").alias("cpus"),
-        F.col("h.memory_mb").alias("memory"),
-        F.col("h.local_gb").alias("local_storage"),
+        "CAST(position AS INT) AS position",
+        f"{listing_number_sql('h.id')} AS id",
+        f"{routed_cell_sql('h.id')} AS cell",
+        "substring_index(h.hypervisor_hostname, '.', 1) AS host",
+        "h.hypervisor_hostname AS hostname",
+        "h.host_ip AS ip_address",
+        "h.vcpus AS cpus",
+        "h.memory_mb AS memory",
+        "h.local_gb AS local_storage",
     )
 
 
@@ -99,4 +122,4 @@ def zoned_hypervisors(listings: DataFrame) -> DataFrame:
     hyps = hypervisor_entries(listings)
     zones = host_zone_map(aggregate_entries(listings)).withColumnRenamed("availability_zone", "_zone")
     joined = hyps.join(zones, ["snapshot_at", "host"], "left")
-    return joined.withColumn("availability_zone", F.coalesce("_zone", "cell")).drop("_zone")
+    return joined.selectExpr("*", "coalesce(_zone, cell) AS availability_zone").drop("_zone")
