@@ -70,6 +70,12 @@ def zone_daily_usage(spark: SparkSession, source_dir: str, as_of: dt.datetime =
                                   topology.host_zones(src.compute_listings), as_of)
 
 
+def flavour_daily_usage(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Daily live instances and allocated capacity per flavour."""
+    return usage.flavour_daily_usage(_current(_src(spark, source_dir), *_LIFETIME, "instance_type_id"),
+                                     as_of)
+
+
 def project_usage_month(spark: SparkSession, source_dir: str,
                         month: tuple[dt.date, dt.date] = USAGE_MONTH,
                         as_of: dt.datetime = RUN_CLOCK) -> DataFrame:

@@ -101,13 +101,34 @@ def zone_daily_usage(instances: DataFrame, host_zones: DataFrame, as_of: dt.date
     unknown or NULL host gives a NULL zone, which is a group of its own.
     Only (day, zone) pairs with at least one instance appear.
     """
-    spans = lifetime_bounds(_placed(instances, host_zones), as_of)
+    return _grouped_daily_series(_placed(instances, host_zones), "availability_zone", as_of)
+
+
+def flavour_daily_usage(instances: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Daily live instances and allocated capacity per flavour.
+
+    The flavour is the instance's ``instance_type_id``; a NULL flavour is a
+    group of its own.  Only (day, flavour) pairs with at least one instance
+    appear, and on every day the flavours sum to the cloud-wide usage.
+    """
+    keyed = instances.withColumnRenamed("instance_type_id", "flavour_id")
+    return _grouped_daily_series(keyed, "flavour_id", as_of)
+
+
+def _grouped_daily_series(instances: DataFrame, group: str, as_of: dt.datetime) -> DataFrame:
+    """Per ``group`` and day, the live instances and their capacity.
+
+    Events are summed per (group, day) with map-side combining, so a group
+    holding most instances is reduced in every task before the shuffle; the
+    windows then see at most one row per group and change day.
+    """
+    spans = lifetime_bounds(instances, as_of)
     measures = {"instances": "1L", **_usage_measures()}
     names = list(measures)
-    deltas = signed_events(spans, measures, ["availability_zone"])
-    totals = running_totals(deltas, names, ["availability_zone"])
-    return spread_runs(totals, names, ["availability_zone"], until=as_of.date(),
-                       keep="instances > 0").selectExpr("day", "availability_zone", *names)
+    deltas = signed_events(spans, measures, [group])
+    totals = running_totals(deltas, names, [group])
+    return spread_runs(totals, names, [group], until=as_of.date(),
+                       keep="instances > 0").selectExpr("day", group, *names)
 
 
 def _placed(instances: DataFrame, host_zones: DataFrame) -> DataFrame:

@@ -98,6 +98,20 @@ def test_zone_split_sums_to_daily(spark, data_root):
     assert all(v == (0, 0, 0) for d, v in full.items() if d not in {r[0] for r in zones})
 
 
+def test_flavour_split_sums_to_daily(spark, data_root):
+    path = os.path.join(data_root, "odd")
+    full = {r["day"]: tuple(r)[1:] for r in jobs.daily_usage(spark, path).collect()}
+    flavours = jobs.flavour_daily_usage(spark, path)
+    per_day = flavours.groupBy("day").agg(
+        F.sum("vcpus"), F.sum("memory"), F.sum("local_storage")).collect()
+    assert per_day
+    for r in per_day:
+        assert full[r[0]] == tuple(r)[1:]
+    assert all(v == (0, 0, 0) for d, v in full.items() if d not in {r[0] for r in per_day})
+    assert flavours.filter("instances <= 0").count() == 0
+    assert flavours.groupBy("day", "flavour_id").count().filter("count > 1").count() == 0
+
+
 def test_month_report_equals_june_usage(spark, data_root):
     path = os.path.join(data_root, "odd")
     first, last = jobs.USAGE_MONTH
