@@ -14,6 +14,7 @@ from that clock minus an overlap, so late-landing rows are re-read.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,12 +181,26 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_all(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write independent tables to ``out_dir/<name>`` concurrently and read them back.
+
+    Each write is its own Spark job, submitted from its own thread, so the
+    scheduler fills the slots a small table leaves idle with tasks of the
+    others instead of running the jobs one after another.  A failed write
+    raises once all writes have ended.
+    """
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(_write, df, f"{out_dir}/{name}") for name, df in tables.items()}
+    return {name: futures[name].result() for name in tables}
+
+
 def full_refresh(spark: SparkSession, src: Sources, out_dir: str, as_of: dt.datetime) -> DataFrame:
     """Rebuild every reporting table from all sources into ``out_dir``.
 
-    Tables are written in load order; the metadata table is written last,
-    from the written tables' row counts, so it never records a table that
-    was not written.  Returns the written metadata.
+    Every table is built from the sources (instances from one staged copy),
+    so the tables are written concurrently; the metadata table is written
+    last, from the written tables' row counts, so it never records a table
+    that was not written.  Returns the written metadata.
     """
     listings = src.compute_listings
     instances = _stage_current_instances(spark, src, out_dir)
@@ -195,7 +210,7 @@ def full_refresh(spark: SparkSession, src: Sources, out_dir: str, as_of: dt.date
         "hypervisor": topology.hypervisor_presence(listings),
         **build_tables(src, as_of, instances),
     }
-    written = {name: _write(built[name], f"{out_dir}/{name}") for name in REPORTING_TABLES}
+    written = _write_all({name: built[name] for name in REPORTING_TABLES}, out_dir)
     return _write(refresh_metadata(written, as_of), f"{out_dir}/metadata")
 
 
@@ -218,6 +233,6 @@ def incremental_refresh(spark: SparkSession, src: Sources, state_dir: str, out_d
     (next_state["aggregate"], next_state["aggregate_host"], next_state["hypervisor"]) = \
         topology.apply_listing(stored["aggregate"], stored["aggregate_host"], stored["hypervisor"],
                                src.compute_listings)
-    written = {name: _write(next_state[name], f"{out_dir}/{name}") for name in REPORTING_TABLES}
+    written = _write_all({name: next_state[name] for name in REPORTING_TABLES}, out_dir)
     bookkeeping = refresh_metadata(written, as_of)
     return _write(upsert(metadata, bookkeeping, ["table_name"]), f"{out_dir}/metadata")

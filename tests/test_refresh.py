@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cloudtally import jobs
@@ -11,6 +13,17 @@ from cloudtally.sources.tables import Sources
 from tests.compare import spark_rows
 
 
+def test_concurrent_writes_write_every_table_and_raise_on_failure(spark, scratch):
+    tables = {f"t{i}": spark.range(i * 10) for i in range(4)}
+    written = refresh._write_all(tables, scratch)
+    assert {n: df.count() for n, df in written.items()} == {f"t{i}": i * 10 for i in range(4)}
+    # Writing into folders that now exist must fail, and the failure must surface.
+    with pytest.raises(Exception):
+        refresh._write_all({"t1": spark.range(3), "fresh": spark.range(5)}, scratch)
+    assert spark.read.parquet(os.path.join(scratch, "fresh")).count() == 5
+    assert spark.read.parquet(os.path.join(scratch, "t1")).count() == 10
+
+
 def test_watermark_precedence(spark):
     as_of = dt.datetime(2026, 7, 1)
     meta = spark.createDataFrame([("instance", as_of, 3)], refresh.METADATA_SCHEMA)
