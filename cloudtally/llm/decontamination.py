@@ -10,11 +10,13 @@ positions of the occurrences, and overlapping occurrences merge into spans.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cloudtally.llm.words import encoded
 
@@ -141,7 +143,7 @@ def _search_shard(texts: list[np.ndarray], phrases: Phrases) -> tuple[list[list[
     words[np.delete(np.arange(len(owner)), ends)] = np.concatenate(texts)
     gaps = np.concatenate([[-1], np.flatnonzero(words == 0)])
     runs = np.diff(gaps) - 1
-    good = runs >= phrases.lengths.min()
+    good = runs >= phrases.lengths.min(initial=len(words) + 1)
     if not good.any():
         return spans, items
     place = _spread(gaps[:-1][good] + 1, runs[good] + 1)  # each run with the separator behind it
@@ -191,32 +193,73 @@ def benchmark_occurrences(documents: DataFrame, benchmark: DataFrame, window: in
 
     def search(frame: DataFrame, phrases: Phrases) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            number = phrases.words.get
             for batch in batches:
                 at = 0
-                while at < len(batch):
-                    texts, size, begin = [], 0, at
-                    while at < len(batch) and size < SHARD_WORDS:
-                        words = alphanumeric_words(batch["text"].iat[at])
-                        texts.append(np.fromiter((number(w, 0) for w in words), np.int64, len(words)))
-                        size, at = size + len(words), at + 1
-                    part = batch.iloc[begin:at].copy()
-                    spans, items = _search_shard(texts, phrases)
-                    part["n_words"] = [len(t) for t in texts]
+                for lengths, spans, items in _search_texts(batch["text"], phrases):
+                    part = batch.iloc[at : at + len(lengths)].copy()
+                    at += len(lengths)
+                    part["n_words"] = lengths
                     part["spans"] = [_merge([*old, *new]) for old, new in zip(part["spans"], spans)]
                     part["items"] = [sorted({*old, *new}) for old, new in zip(part["items"], items)]
                     yield part
 
         return frame.mapInPandas(run, schema)
 
+    for phrases in _blocks(benchmark, window):
+        found = search(found, phrases)
+    return found
+
+
+def remove_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents with every stretch covered by benchmark phrases cut from ``text``.
+
+    Text outside those stretches stays as it is; NULL text stays NULL.
+    """
+    def clean(phrases: Phrases):
+        def run(texts: pd.Series) -> pd.Series:
+            spans = [s for _, part, _ in _search_texts(texts, phrases) for s in part]
+            return pd.Series([cut_words(text, s) if s else text for text, s in zip(texts, spans)], dtype=object)
+
+        return F.pandas_udf(run, "string")
+
+    for phrases in _blocks(benchmark, window):
+        documents = documents.withColumn("text", clean(phrases)("text"))
+    return documents
+
+
+def cut_words(text: str, spans: list[int]) -> str:
+    """The text without the given stretches of words."""
+    raw = encoded(text)
+    words = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(_LETTERS))]
+    left, at = [], 0
+    for begin, end in zip(spans[::2], spans[1::2]):
+        left.append(raw[at : words[begin][0]])
+        at = words[end - 1][1]
+    return b"".join([*left, raw[at:]]).decode("utf-8", "surrogatepass")
+
+
+def _search_texts(texts: pd.Series, phrases: Phrases) -> Iterator[tuple[list[int], list[list[int]], list[list[str]]]]:
+    """Word counts, spans and items of the texts, one shard after another."""
+    number, shard, size = phrases.words.get, [], 0
+    for text in texts:
+        words = alphanumeric_words(text)
+        shard.append(np.fromiter((number(w, 0) for w in words), np.int64, len(words)))
+        size += len(words)
+        if size >= SHARD_WORDS:
+            yield [len(t) for t in shard], *_search_shard(shard, phrases)
+            shard, size = [], 0
+    if shard:
+        yield [len(t) for t in shard], *_search_shard(shard, phrases)
+
+
+def _blocks(benchmark: DataFrame, window: int) -> Iterator[Phrases]:
+    """The benchmark's phrases in blocks of bounded size; one block at least."""
     block: list[tuple[str, str | None]] = []
     size = 0
     for item, text in benchmark.selectExpr("cast(item_id AS string)", "text").filter("text IS NOT NULL").toLocalIterator():
         block.append((str(item), text))
         size += text.count(" ") + 1
         if size >= BLOCK_WORDS:
-            found, block, size = search(found, Phrases(block, window)), [], 0
-    phrases = Phrases(block or [("", "-")], window)
-    if len(phrases.rows) == 0:  # no item with words: a phrase that nothing holds still counts the words
-        phrases = Phrases([("", "\U0010ffff" * 9)], window)
-    return search(found, phrases)
+            yield Phrases(block, window)
+            block, size = [], 0
+    yield Phrases(block, window)

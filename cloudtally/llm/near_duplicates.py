@@ -184,10 +184,12 @@ def _pivot_pairs(lists: DataFrame, seed: int, percent: int) -> DataFrame:
 
 
 def _remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Every pair between components that meets in a list and may be similar."""
-    one, other = (lists.select("value", *(F.col(c).alias(f"{c}_{end}") for c in (*MEMBER, "component"))) for end in "ab")
+    """Every pair between components that may be similar, from the first list in which it meets."""
+    lists = lists.join(lists.groupBy("set_id").agg(F.collect_list("value").alias("values")), "set_id")
+    one, other = (lists.select("value", *(F.col(c).alias(f"{c}_{end}") for c in (*MEMBER, "component", "values"))) for end in "ab")
+    first = F.array_min(F.array_intersect("values_a", "values_b")) == one["value"]
     maybe = F.expr(_may_be_similar("n_shingles_a", "n_shingles_b", "parity_a", "parity_b", percent))
-    return (one.join(other, (one["value"] == other["value"]) & (F.col("component_a") < F.col("component_b")) & maybe)
+    return (one.join(other, (one["value"] == other["value"]) & (F.col("component_a") < F.col("component_b")) & maybe & first)
             .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")))
 
 
@@ -198,7 +200,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, size: int = SKETCH_SIZ
     Returns ``doc_id, n_shingles, component_id, kept`` for every row.  A text of
     fewer than ``width`` words is one shingle; a NULL or empty text has none and
     is linked with nothing.  ``component_id`` is the smallest ``doc_id`` of the
-    group, whose document is the one kept.  Other columns are not read.
+    group, whose document is the one kept; rows that repeat a ``doc_id`` stay together.  Other columns are not read.
     """
     tables = _Tables(documents.sparkSession)
     sketches = tables.keep(_sketches(documents, width, size))
@@ -227,4 +229,4 @@ def near_duplicates(documents: DataFrame, width: int = 5, size: int = SKETCH_SIZ
     found = named.join(first, "component").select("set_id", "component_id")
     return (sketches.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-            .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
@@ -170,6 +171,41 @@ def fit(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SkipChainField:
     return SkipChainField(*_labelled(some.toPandas()["text"].tolist()))
 
 
+def _all_spans(texts: list[str], field: SkipChainField) -> tuple[list[list[tuple]], list[list[tuple]]]:
+    """For each text the pattern matches, and those with what the field adds."""
+    patterns = [pattern_spans(text) for text in texts]
+    spans, tokens = [list(p) for p in patterns], Tokens(texts)
+    chances = field.marginals(tokens)
+    for i in np.flatnonzero(chances[:, :OTHER].max(1) >= CERTAIN).tolist():
+        document, begin, end = tokens.places[i]
+        if begin < end and not any(s < end and begin < e for s, _, e in patterns[document]):
+            spans[document].append((begin, int(chances[i].argmax()), end))
+    return patterns, [sorted(s) for s in spans]
+
+
+def mask_personal_data(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """The documents with each entry in ``text`` replaced by its kind in angle brackets; NULL stays NULL."""
+    field = fit(documents, sample)
+
+    def mask(text: str, spans: list[tuple[int, int, int]]) -> str:
+        left, at = [], 0
+        for begin, kind, end in spans:
+            if end > at:  # of overlapping entries the first names the stretch
+                left += [text[at:begin], f"<{KINDS[kind]}>"] if begin >= at else []
+                at = end
+        return "".join([*left, text[at:]])
+
+    def run(texts: pd.Series) -> pd.Series:
+        masked = []
+        for at in range(0, len(texts), 500):
+            some = texts.iloc[at : at + 500]
+            spans = _all_spans([text or "" for text in some], field)[1]
+            masked += [mask(text, s) if s else text for text, s in zip(some, spans)]
+        return pd.Series(masked, dtype=object)
+
+    return documents.withColumn("text", F.pandas_udf(run, "string")("text"))
+
+
 def find_personal_data(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``doc_id, text, patterns, spans`` for every document.
 
@@ -186,16 +222,8 @@ def find_personal_data(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.iloc[at : at + 500]
-                texts = [text or "" for text in some["text"]]
-                patterns = [pattern_spans(text) for text in texts]
-                spans = [list(p) for p in patterns]
-                tokens = Tokens(texts)
-                chances = field.marginals(tokens)
-                for i in np.flatnonzero(chances[:, :OTHER].max(1) >= CERTAIN).tolist():
-                    document, begin, end = tokens.places[i]
-                    if begin < end and not any(s < end and begin < e for s, _, e in patterns[document]):
-                        spans[document].append((begin, int(chances[i].argmax()), end))
+                patterns, spans = _all_spans([text or "" for text in some["text"]], field)
                 yield pd.DataFrame({"doc_id": some["doc_id"].array, "text": some["text"].array,
-                                    "patterns": [row(p) for p in patterns], "spans": [row(sorted(s)) for s in spans]})
+                                    "patterns": [row(p) for p in patterns], "spans": [row(s) for s in spans]})
 
     return documents.select("doc_id", "text").mapInPandas(find, schema)

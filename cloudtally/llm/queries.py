@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudtally.llm import secret_scan
+from cloudtally.llm import html_text, language_id, quality_classifier, secret_scan
 from cloudtally.llm.decontamination import benchmark_occurrences
 from cloudtally.llm.near_duplicates import near_duplicates
 from cloudtally.llm.packing import pack
@@ -44,6 +44,26 @@ def document_training_order(spark: SparkSession, folder: str) -> DataFrame:
     return training_order(_table(spark, folder, "documents"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    documents, held_out = _table(spark, folder, "documents"), language_id.held_out()
+    found = language_id.identify_languages(documents, language_id.fit(documents.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that every document is of good quality, learned from labels that are not held out."""
+    documents, held_out = _table(spark, folder, "documents"), language_id.held_out()
+    network = quality_classifier.fit(documents, _table(spark, folder, "labels").filter(~held_out))
+    return quality_classifier.score_quality(documents, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages")
+    return html_text.extract_text(pages, html_text.fit(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the pattern matches, and all spans."""
     found = find_personal_data(_table(spark, folder, "documents"))
