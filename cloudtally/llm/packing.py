@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cloudtally.llm.tokens import WordTokens, vocabulary_file
+from cloudtally.llm.tokens import shared_tokens, vocabulary_file
 
 WINDOW = 4096
 ALMOST_FULL = 32
@@ -131,7 +131,7 @@ def pack(documents: DataFrame, vocabulary: str | None = None, window: int = WIND
     path = vocabulary_file(vocabulary)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, packer = WordTokens(path), SumOfSquaresPacker(TaskContext.get().partitionId() << 36, window)
+        tokens, packer = shared_tokens(path), SumOfSquaresPacker(TaskContext.get().partitionId() << 36, window)
         columns = [c.split()[0] for c in PIECES.split(", ")]
 
         def done() -> pd.DataFrame:

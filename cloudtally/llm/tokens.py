@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 END_OF_TEXT = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000  # about 200 MB
 LONGEST_CACHED = 40
 
 
@@ -20,9 +21,9 @@ def vocabulary_file(path: str | None = None) -> str:
 class WordTokens:
     """Encodes texts piece by piece between spaces and line feeds.
 
-    The vocabulary drops white space and never joins letters across it, so the
-    ids of a text are those of its pieces in order; most pieces recur, and the
-    ids of the recent ones are remembered.
+    The vocabulary drops white space and ignores case, and letters, digits and
+    punctuation never share a token, so the ids of a text are those of its
+    pieces in order.  Most pieces recur, and their ids are remembered.
     """
 
     def __init__(self, path: str):
@@ -32,19 +33,39 @@ class WordTokens:
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids as unsigned 32-bit numbers; NULL counts as empty."""
         pieces = (text or "").replace("\n", " ").split(" ")
-        new = list(set(pieces).difference(self.known))
+        new = set(pieces).difference(self.known)
         if new:
             if len(self.known) > CACHED_WORDS:
                 self.known = {"": b""}
-                new = list(set(pieces).difference(self.known))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, found))
+                new = set(pieces)
+            self._learn(new)
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
         for piece in new:
             if len(piece) > LONGEST_CACHED:
-                del self.known[piece]
+                self.known.pop(piece, None)
         return ids
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Add the pieces' ids, from those of the word and of the full stops and commas behind it."""
+        split = {}
+        for piece in pieces:
+            core = piece.rstrip(".,")
+            if not core or not core[-1].isalnum():
+                core = piece
+            split[piece] = core.lower() if core.isascii() and core.isalnum() else core, piece[len(core):]
+        missing = list({part for parts in split.values() for part in parts}.difference(self.known))
+        found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
+        parts = {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(missing, found)}
+        self.known.update((k, v) for k, v in parts.items() if len(k) <= LONGEST_CACHED)
+        get = lambda part: parts[part] if part in parts else self.known[part]
+        self.known.update((piece, get(core) + get(tail)) for piece, (core, tail) in split.items())
+
     def document(self, text: str | None) -> np.ndarray:
         """The text's ids followed by the end-of-text id."""
         return np.append(self.encode(text), np.uint32(END_OF_TEXT))
+
+
+@cache
+def shared_tokens(path: str) -> WordTokens:
+    """One encoder for all tasks of a worker process, so that they share what it remembers."""
+    return WordTokens(path)

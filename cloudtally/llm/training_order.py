@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudtally.llm.tokens import WordTokens, vocabulary_file
+from cloudtally.llm.tokens import shared_tokens, vocabulary_file
 from cloudtally.session import new_run_dir
 
 SEQUENCE = 2048
@@ -52,7 +52,7 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 def _sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFrame:
     """The texts of each task as one stream of ids, cut into sequences; the last is padded."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, task, number = WordTokens(vocabulary), TaskContext.get().partitionId(), 0
+        tokens, task, number = shared_tokens(vocabulary), TaskContext.get().partitionId(), 0
         rest, owners = np.zeros(0, np.uint32), []  # owners: (doc_id, tokens it still has in the rest)
 
         def rows(ids: np.ndarray) -> pd.DataFrame:
