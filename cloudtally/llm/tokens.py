@@ -29,6 +29,9 @@ class WordTokens:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids as unsigned 32-bit numbers; NULL counts as empty."""
@@ -54,8 +57,14 @@ class WordTokens:
                 core = piece
             split[piece] = core.lower() if core.isascii() and core.isalnum() else core, piece[len(core):]
         missing = list({part for parts in split.values() for part in parts}.difference(self.known))
-        found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        parts = {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(missing, found)}
+        words = [part for part in missing if part.isalpha()]
+        others = [part for part in missing if not part.isalpha()]
+        # Words of letters alone are encoded as one text, where each ends with a word-end token.
+        found = self.tokenizer.encode_batch_fast([" ".join(words), *others], add_special_tokens=False)
+        parts = {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(others, found[1:])}
+        ids = np.array(found[0].ids, "<u4")
+        raw, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        parts.update((word, raw[begin:end]) for word, begin, end in zip(words, [0, *ends], ends))
         self.known.update((k, v) for k, v in parts.items() if len(k) <= LONGEST_CACHED)
         get = lambda part: parts[part] if part in parts else self.known[part]
         self.known.update((piece, get(core) + get(tail)) for piece, (core, tail) in split.items())
