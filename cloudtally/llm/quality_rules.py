@@ -1,6 +1,6 @@
 """Quality rules: how far a text's make-up is from that of its language.
 
-References come from all documents: for every language, the share of each
+References come from all documents that aren't mere repetition: for every language, the share of each
 character class and of each common word.  A text is compared with them by the
 Jensen-Shannon distance of the two distributions, and its nearest language
 counts, so a wrong language column does no harm.  Short texts have ragged
@@ -74,13 +74,19 @@ def base_counts(text: str | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
+def fails(counts: tuple[int, int, int, int, int]) -> bool:
+    """Whether a text is too short or repeats itself for the most part."""
+    return counts[0] < 50 or 100 * counts[4] > 50 * counts[0]
+
+
 def language_references(documents: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Per language, the class counts and the bucket counts of all its documents."""
+    """Per language, the class counts and the bucket counts of all its documents that don't fail at once."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                sums[lang] = sums.get(lang, 0) + np.concatenate(histograms(encoded(text)))
+                if not fails(base_counts(text)):
+                    sums[lang] = sums.get(lang, 0) + np.concatenate(histograms(encoded(text)))
         for lang, total in sums.items():
             at = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "cell": at, "n": total[at]})
@@ -115,7 +121,7 @@ def quality_rules(documents: DataFrame) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 counts, distances = base_counts(text), [None, None]
-                failed = counts[0] < 50 or 100 * counts[4] > 50 * counts[0]
+                failed = fails(counts)
                 if references and not failed:
                     classes, buckets = histograms(encoded(text))
                     if counts[0] >= LEAST_WORDS["classes"]:
