@@ -295,43 +295,23 @@ def allocation_table_incremental(spark: SparkSession, source_dir: str,
 
 # Refresh ---------------------------------------------------------------------
 
-def _all_tables(src: Sources, as_of: dt.datetime) -> dict[str, DataFrame]:
-    listings = src.compute_listings
-    built = {
-        "aggregate": topology.aggregate_table(listings),
-        "aggregate_host": topology.aggregate_host_presence(listings),
-        "hypervisor": topology.hypervisor_presence(listings),
-        **refresh.build_tables(src, as_of, _current(src)),
-    }
-    return {name: built[name] for name in refresh.REPORTING_TABLES}
-
-
 def refresh_metadata(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
-    """Bookkeeping of a full run: per reporting table, the run clock and its row count."""
-    return refresh.refresh_metadata(_all_tables(_src(spark, source_dir), as_of), as_of)
+    """Bookkeeping written by a full run: per reporting table, the run clock and its row count."""
+    return full_refresh(spark, source_dir, as_of=as_of)
 
 
 def resolve_watermarks(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK,
-                       options: refresh.RefreshOptions = refresh.RefreshOptions()) -> DataFrame:
-    """Lower bounds of the next incremental read, after a full run of the incremental tables.
+                       options: refresh.RefreshOptions = refresh.RefreshOptions(),
+                       state_dir: str | None = None) -> DataFrame:
+    """Lower bounds of the next incremental read, from the bookkeeping stored in ``state_dir``.
 
-    The bookkeeping of a full run at ``as_of`` of the tables read
-    incrementally is resolved with ``options`` for the next run.
+    Without ``state_dir`` a full run at ``as_of`` writes the bookkeeping first.
     """
-    src = _src(spark, source_dir)
-    instances = _current(src, *_LIFETIME)
-    loaded = {
-        "flavour": inventory.flavour_table(src.flavours),
-        "instance": instances,
-        "volume": inventory.volume_table(src.volumes),
-        "image": inventory.image_table(src.images),
-        "allocation": allocations.allocation_table(
-            allocations.awarded_requests(src.allocation_requests),
-            allocations.allocation_pointers(src.projects)),
-        "historical_usage": usage.daily_usage(instances, as_of),
-    }
-    metadata = refresh.refresh_metadata(loaded, as_of)
-    return refresh.resolve_watermarks(metadata, list(loaded), as_of, options)
+    if state_dir is None:
+        metadata = full_refresh(spark, source_dir, as_of=as_of)
+    else:
+        metadata = spark.read.schema(refresh.METADATA_SCHEMA).parquet(f"{state_dir}/metadata")
+    return refresh.resolve_watermarks(metadata, refresh.INCREMENTAL_TABLES, as_of, options)
 
 
 def full_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -390,6 +370,6 @@ def stream_usage(spark: SparkSession, source_dir: str, run_dir: str | None = Non
     """Consume instance extracts as a stream into daily usage, read out at ``as_of``."""
     run_dir = run_dir or new_run_dir(spark, "stream_usage")
     extracts = instance_stream.source_stream(spark, source_dir, "vm_instances")
-    query = usage_stream.start_usage(extracts, f"{run_dir}/usage", f"{run_dir}/checkpoint")
+    query = usage_stream.start_usage(extracts, f"{run_dir}/usage", f"{run_dir}/checkpoint", as_of)
     query.awaitTermination()
-    return usage_stream.read_usage(spark, f"{run_dir}/usage", as_of)
+    return usage_stream.read_usage(spark, f"{run_dir}/usage")

@@ -57,8 +57,13 @@ def allocation_pointers(projects: DataFrame) -> DataFrame:
     """
     kept = projects.filter(~is_personal(F.col("name"))
                            & F.lower("extra").contains("allocation_id"))
-    as_number = F.from_json("extra", "allocation_id BIGINT")["allocation_id"]
-    as_text = F.from_json("extra", "allocation_id STRING")["allocation_id"]
+    # As the only element of a list, so that text behind the object makes it invalid.
+    def member(kind: str):
+        found = F.from_json(F.concat(F.lit("["), "extra", F.lit("]")), f"array<struct<allocation_id: {kind}>>",
+                            {"allowSingleQuotes": "false"})
+        return F.when(F.size(found) == 1, F.get(found, F.lit(0))["allocation_id"])
+
+    as_number, as_text = member("BIGINT"), member("STRING")
     digits = F.when(as_text.rlike("^[0-9]+$"), as_text.try_cast("bigint"))
     return kept.select(F.col("id").alias("project_id"),
                        F.coalesce(as_number, digits).alias("allocation_id"))

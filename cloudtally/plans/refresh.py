@@ -136,12 +136,11 @@ def build_tables(src: Sources, as_of: dt.datetime, instances: DataFrame,
     zones = topology.host_zones(listings)
     inst_since = since.get("instance")
     if inst_since is None:
-        owners = usage.instance_owners(instances)
         usage_batch = usage.daily_usage(instances, as_of)
     else:
         batch = usage.instance_batch(instances, inst_since, as_of)
-        owners = usage.instance_owners(batch)
         usage_batch = usage.restate_usage(batch, inst_since, as_of)
+    owners = usage.instance_owners(instances)  # of all instances, as a batch would clear other projects' flags
     contacts = identity.project_contacts(src.grants, src.role_names, src.identities)
     orgs = identity.project_organisation(contacts, src.identities)
     projects_src = src.projects
@@ -221,8 +220,8 @@ def incremental_refresh(spark: SparkSession, src: Sources, state_dir: str, out_d
     Incremental tables read only rows live at ``as_of`` or changed since
     their watermark, and usage restates the days from the instance
     watermark on.  Every batch is upserted by key, so rows that leave the
-    source stay.  Topology tables fold in listing polls newer than those
-    already applied.  The metadata is upserted last.  Returns it.
+    source stay.  Topology tables are restated from all landed listing
+    polls, which may land in any order.  The metadata is upserted last.  Returns it.
     """
     stored = {name: spark.read.parquet(f"{state_dir}/{name}") for name in REPORTING_TABLES}
     metadata = spark.read.schema(METADATA_SCHEMA).parquet(f"{state_dir}/metadata")
@@ -230,9 +229,10 @@ def incremental_refresh(spark: SparkSession, src: Sources, state_dir: str, out_d
     instances = _stage_current_instances(spark, src, out_dir)
     batches = build_tables(src, as_of, instances, marks)
     next_state = {name: upsert(stored[name], batches[name], TABLE_KEYS[name]) for name in batches}
-    (next_state["aggregate"], next_state["aggregate_host"], next_state["hypervisor"]) = \
-        topology.apply_listing(stored["aggregate"], stored["aggregate_host"], stored["hypervisor"],
-                               src.compute_listings)
+    listings = src.compute_listings
+    for name, build in (("aggregate", topology.aggregate_table), ("aggregate_host", topology.aggregate_host_presence),
+                        ("hypervisor", topology.hypervisor_presence)):
+        next_state[name] = upsert(stored[name], build(listings), TABLE_KEYS[name])
     written = _write_all({name: next_state[name] for name in REPORTING_TABLES}, out_dir)
     bookkeeping = refresh_metadata(written, as_of)
     return _write(upsert(metadata, bookkeeping, ["table_name"]), f"{out_dir}/metadata")

@@ -88,8 +88,13 @@ def restate_usage(batch: DataFrame, since: dt.datetime, as_of: dt.datetime) -> D
     ``batch`` is an incremental extract (see ``instance_batch``).  It holds
     every instance alive on or after ``since``, so these days are complete
     and replace the stored ones; earlier stored days stay as they are.  An
-    empty batch restates nothing.
+    instance without a creation time counts on no day, but its batch is not
+    empty; an empty batch restates nothing.
     """
+    start = f"TIMESTAMP_NTZ'{since.isoformat(sep=' ')}'"
+    batch = batch.withColumns({
+        "deleted_at": F.expr(f"if(created_at IS NULL, {start}, deleted_at)"),
+        "created_at": F.expr(f"coalesce(created_at, {start})")})
     spans = lifetime_bounds(batch, as_of, since)
     return _daily_series(spans, as_of, anchor=since.date())
 

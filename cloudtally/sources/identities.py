@@ -43,6 +43,10 @@ def decode_attribute_blob(blob: bytes | None) -> dict[str, str] | None:
         return None
     if not all(isinstance(k, str) and isinstance(v, str) for k, v in value.items()):
         return None
+    try:
+        "".join(x for pair in value.items() for x in pair).encode()
+    except UnicodeEncodeError:  # half of a surrogate pair is not text
+        return None
     return value
 
 

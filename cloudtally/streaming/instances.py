@@ -16,35 +16,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cloudtally.operators.keyed import latest_per_key
 from cloudtally.sources.tables import SOURCE_SCHEMAS
-from cloudtally.streaming.store import committed_batches, is_committed, new_batch_dir
+from cloudtally.streaming.store import append_batch, batch_key, committed_batches, is_folder, new_batch_dir
 
 INSTANCE_SCHEMA = SOURCE_SCHEMAS["vm_instances"]
 
 
 def source_stream(spark: SparkSession, landing_dir: str, table: str,
                   files: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the files of one source table landing in ``landing_dir``.
+    """A stream over one source table, landed in ``landing_dir`` as the file or folder ``<table>.parquet``.
 
-    ``files`` is a glob of the table's file names (by default ``<table>*.parquet``).
+    ``files`` is a glob of file names instead, for a table that lands as
+    several files beside those of others.
     """
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option(
-        "pathGlobFilter", files or f"{table}*.parquet")
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    if files is None:
+        path = f"{landing_dir.rstrip('/')}/{table}.parquet"
+        folder = is_folder(spark, path)
+        if folder is None:
+            raise FileNotFoundError(f"no table at {path}")
+        if folder:
+            return reader.parquet(path)
+    return reader.option("pathGlobFilter", files or f"{table}.parquet").parquet(landing_dir)
+
+
+def append_instances(batch: DataFrame, table_dir: str, key: str) -> None:
+    """Add the batch's newest row per uuid to the table's change log, once for each key."""
+    append_batch(batch.sparkSession, f"{table_dir}/changes", key, latest_per_key(batch, "uuid", "extracted_at"))
 
 
 def start_instance_upsert(extracts: DataFrame, table_dir: str, checkpoint_dir: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Start the stream that appends each batch's newest rows per uuid to the change log."""
-    log_dir = f"{table_dir}/changes"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if is_committed(spark, log_dir, batch_id):
-            return
-        newest = latest_per_key(batch, "uuid", "extracted_at")
-        newest.write.mode("errorifexists").parquet(new_batch_dir(log_dir, batch_id))
+        append_instances(batch, table_dir, batch_key(batch.sparkSession, checkpoint_dir, batch_id))
 
     return (
         extracts.writeStream.foreachBatch(apply)
@@ -56,8 +62,8 @@ def start_instance_upsert(extracts: DataFrame, table_dir: str, checkpoint_dir: s
 
 def read_instance_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed instance table: the newest row per uuid over base and change log."""
-    changes = committed_batches(spark, f"{table_dir}/changes")
-    bases = committed_batches(spark, f"{table_dir}/base")
+    changes = committed_batches(spark, f"{table_dir}/changes").values()
+    bases = list(committed_batches(spark, f"{table_dir}/base").values())
     if bases:
         upto, base = bases[-1]
         folders = [base] + [f for b, f in changes if b > upto]
@@ -69,14 +75,20 @@ def read_instance_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_per_key(rows, "uuid", "extracted_at")
 
 
-def compact_instance_table(spark: SparkSession, table_dir: str) -> str:
+def compact_instance_table(spark: SparkSession, table_dir: str) -> str | None:
     """Write the current table as a new base snapshot and return its folder.
 
-    The base is labelled with the newest change batch it covers; reads use
-    the newest base plus the change folders after it.
+    The base has the number and key of the newest change batch it covers; reads
+    use the newest base plus the change folders after it.  A table without
+    changes has nothing to compact and stays as it is.
     """
     changes = committed_batches(spark, f"{table_dir}/changes")
-    upto = changes[-1][0] if changes else 0
-    folder = new_batch_dir(f"{table_dir}/base", upto)
+    if not changes:
+        return None
+    key, (upto, _) = list(changes.items())[-1]
+    stored = committed_batches(spark, f"{table_dir}/base")
+    if key in stored:
+        return stored[key][1]
+    folder = new_batch_dir(f"{table_dir}/base", upto, key)
     read_instance_table(spark, table_dir).write.mode("errorifexists").parquet(folder)
     return folder

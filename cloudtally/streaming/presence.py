@@ -1,60 +1,44 @@
 """Track hosts and memberships as compute listing records arrive as a stream.
 
-Each micro-batch folds its records, whole and in ``snapshot_at`` order, into
-the previous state of the aggregate, aggregate-host and hypervisor tables
-and writes the next state as a new committed version.  Records at or
-before the newest poll already applied are ignored, so a replayed record
-or batch changes nothing, and a failed poll (NULL aggregate list) is
-skipped.  The state is bounded by the number of physical hosts and host
-groups, so rewriting it per batch is cheap.
+Every landed record is kept, and after each micro-batch the aggregate,
+aggregate-host and hypervisor tables are written anew from all of them.  So the
+order in which polls land does not matter, and repeated records and batches
+change nothing.  There is one small record for each poll of the compute API.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cloudtally.plans import topology
-from cloudtally.streaming.store import committed_batches, new_batch_dir
+from cloudtally.sources.tables import SOURCE_SCHEMAS
+from cloudtally.streaming.store import append_batch, batch_key, committed_batches, new_batch_dir
 
-TABLES = ["aggregate", "aggregate_host", "hypervisor"]
-_LAST = f"{TABLES[-1]}/_SUCCESS"
-
-
-def _empty_state(listings: DataFrame) -> dict[str, DataFrame]:
-    none = listings.filter(F.lit(False))
-    return {
-        "aggregate": topology.aggregate_table(none),
-        "aggregate_host": topology.aggregate_host_presence(none),
-        "hypervisor": topology.hypervisor_presence(none),
-    }
-
-
-def _version(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {t: spark.read.parquet(f"{folder}/{t}") for t in TABLES}
+TABLES = {
+    "aggregate": topology.aggregate_table,
+    "aggregate_host": topology.aggregate_host_presence,
+    "hypervisor": topology.hypervisor_presence,
+}
+_LAST = f"{list(TABLES)[-1]}/_SUCCESS"
 
 
 def start_presence(listings: DataFrame, state_dir: str, checkpoint_dir: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Start the stream folding listing records into the topology tables."""
-
+    """Start the stream that keeps the topology tables in line with all landed listing records."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = committed_batches(spark, state_dir, _LAST)
-        if any(b == batch_id for b, _ in versions):
+        key = batch_key(spark, checkpoint_dir, batch_id)
+        versions = committed_batches(spark, f"{state_dir}/tables", _LAST)
+        if key in versions:
             return
-        earlier = [f for b, f in versions if b < batch_id]
-        state = _version(spark, earlier[-1]) if earlier else _empty_state(batch)
-        batch = batch.persist()
-        try:
-            nxt = topology.apply_listing(state["aggregate"], state["aggregate_host"],
-                                         state["hypervisor"], batch)
-            folder = new_batch_dir(state_dir, batch_id)
-            for name, df in zip(TABLES, nxt):
-                df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        finally:
-            batch.unpersist()
+        append_batch(spark, f"{state_dir}/polls", key, batch)
+        folders = [f for _, f in committed_batches(spark, f"{state_dir}/polls").values()]
+        polls = spark.read.schema(SOURCE_SCHEMAS["compute_listings"]).parquet(*folders)
+        number = 1 + max((n for n, _ in versions.values()), default=-1)
+        folder = new_batch_dir(f"{state_dir}/tables", number, key)
+        for name, build in TABLES.items():
+            build(polls).write.mode("errorifexists").parquet(f"{folder}/{name}")
 
     return (
         listings.writeStream.foreachBatch(apply)
@@ -66,7 +50,7 @@ def start_presence(listings: DataFrame, state_dir: str, checkpoint_dir: str,
 
 def read_presence(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     """One table (aggregate, aggregate_host or hypervisor) of the newest committed state."""
-    versions = committed_batches(spark, state_dir, _LAST)
+    versions = list(committed_batches(spark, f"{state_dir}/tables", _LAST).values())
     if not versions:
         raise FileNotFoundError(f"no committed topology state under {state_dir}")
     return spark.read.parquet(f"{versions[-1][1]}/{table}")

@@ -1,141 +1,48 @@
 """Keep daily usage current from instance extracts read as a stream.
 
-Daily usage is a sum of per-instance contributions, so a change to one
-instance changes usage by its new contribution minus its old one.  A
-stateful operator keyed by ``uuid`` keeps each instance's current version
-(the row with the newest ``extracted_at``) in Spark's state store and, when
-a newer version arrives, emits signed day events: the old version's events
-negated and the new version's events.  A version contributes ``+measure``
-on its creation day and ``-measure`` on its deletion day, plus a count on
-its creation day that locates the first reported day.  Late rows, however
-old, are absorbed exactly; rows older than the stored version, repeats and
-replays emit nothing.
-
-Each micro-batch sums its events per day and appends them as a committed
-batch folder.  Reading the usage table sums the events per day over all
-batches (one row per day and batch, so small) and takes running sums up to
-the day before the run clock.
+Each micro-batch first goes into a keyed instance table, where the newest row
+of an instance wins, however late it lands.  Usage is then stated anew from that
+table and written as a table keyed by day.  Repeated rows, replayed batches and
+streams that start over with a new checkpoint therefore change nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from cloudtally.functions.columns import date_lit, measure
-from cloudtally.streaming.store import committed_batches, is_committed, new_batch_dir
-
-_EPOCH = dt.date(1970, 1, 1)
-VERSION_SCHEMA = ("stamp string, start_day int, end_day int, vcpus long, memory long, "
-                  "local_storage long")
-EVENT_SCHEMA = "day int, vcpus long, memory long, local_storage long, created long"
-_MEASURES = ["vcpus", "memory", "local_storage"]
-
-
-def _versions(extracts: DataFrame) -> DataFrame:
-    """Per extracted row: an ordering stamp, lifetime days and measures."""
-    epoch = date_lit(_EPOCH)
-    return extracts.select(
-        "uuid",
-        F.date_format("extracted_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("stamp"),
-        F.datediff(F.to_date("created_at"), epoch).alias("start_day"),
-        F.datediff(F.to_date("deleted_at"), epoch).alias("end_day"),
-        measure(F.col("vcpus")).alias("vcpus"),
-        measure(F.col("memory_mb")).alias("memory"),
-        (measure(F.col("root_gb")) + measure(F.col("ephemeral_gb"))).alias("local_storage"),
-    )
-
-
-def _events(version: tuple, sign: int) -> list[tuple]:
-    _, start, end, vcpus, memory, storage = version
-    if start is None:
-        return []
-    out = [(start, 0, 0, 0, sign)]
-    if end is None or start < end:
-        out.append((start, sign * vcpus, sign * memory, sign * storage, 0))
-        if end is not None:
-            out.append((end, -sign * vcpus, -sign * memory, -sign * storage, 0))
-    return out
-
 
-def _clean(value):
-    return None if pd.isna(value) else value
+from cloudtally.plans.usage import daily_usage
+from cloudtally.streaming.instances import append_instances, read_instance_table
+from cloudtally.streaming.store import batch_key, committed_batches, new_batch_dir
 
 
-def _evolve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values("stamp", kind="stable").iloc[-1]
-    new = (
-        newest["stamp"],
-        None if pd.isna(newest["start_day"]) else int(newest["start_day"]),
-        None if pd.isna(newest["end_day"]) else int(newest["end_day"]),
-        int(newest["vcpus"]), int(newest["memory"]), int(newest["local_storage"]),
-    )
-    events: list[tuple] = []
-    if state.exists:
-        old = tuple(_clean(v) for v in state.get)
-        if new[0] <= old[0]:
-            return
-        events += _events(old, -1)
-    events += _events(new, +1)
-    state.update(new)
-    if events:
-        yield pd.DataFrame(events, columns=["day", "vcpus", "memory", "local_storage", "created"])
-
-
-# Ship the state function's code with the query, so executors need not have
-# the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def day_events(extracts: DataFrame) -> DataFrame:
-    """Streaming signed day events from instance extracts, deduplicated per uuid in state."""
-    return _versions(extracts).groupBy("uuid").applyInPandasWithState(
-        _evolve, EVENT_SCHEMA, VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_usage(extracts: DataFrame, usage_dir: str, checkpoint_dir: str,
+def start_usage(extracts: DataFrame, usage_dir: str, checkpoint_dir: str, as_of: dt.datetime,
                 trigger: dict | None = None) -> StreamingQuery:
-    """Start the stream that appends each batch's per-day event sums."""
-    log_dir = f"{usage_dir}/events"
-
+    """Start the stream that restates daily usage up to the day before ``as_of`` after each batch."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if is_committed(spark, log_dir, batch_id):
+        key = batch_key(spark, checkpoint_dir, batch_id)
+        stored = committed_batches(spark, f"{usage_dir}/days")
+        if key in stored:
             return
-        per_day = batch.groupBy("day").agg(*[F.sum(c).alias(c) for c in [*_MEASURES, "created"]])
-        per_day.write.mode("errorifexists").parquet(new_batch_dir(log_dir, batch_id))
+        append_instances(batch, f"{usage_dir}/instances", key)
+        number = 1 + max((n for n, _ in stored.values()), default=-1)
+        daily_usage(read_instance_table(spark, f"{usage_dir}/instances"), as_of) \
+            .write.mode("errorifexists").parquet(new_batch_dir(f"{usage_dir}/days", number, key))
 
     return (
-        day_events(extracts).writeStream.foreachBatch(apply)
+        extracts.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def read_usage(spark: SparkSession, usage_dir: str, as_of: dt.datetime) -> DataFrame:
-    """Daily usage from the first creation day to the day before ``as_of``."""
-    folders = [f for _, f in committed_batches(spark, f"{usage_dir}/events")]
-    if not folders:
+def read_usage(spark: SparkSession, usage_dir: str) -> DataFrame:
+    """The newest daily usage table, one row per day."""
+    stored = list(committed_batches(spark, f"{usage_dir}/days").values())
+    if not stored:
         return spark.createDataFrame([], "day date, vcpus long, memory long, local_storage long")
-    events = spark.read.schema(EVENT_SCHEMA).parquet(*folders)
-    per_day = events.groupBy("day").agg(*[F.sum(c).alias(c) for c in [*_MEASURES, "created"]])
-    first = per_day.filter(F.col("created") > 0).select(F.min("day")).scalar()
-    last = F.lit((as_of.date() - _EPOCH).days - 1)
-    spine = per_day.sparkSession.range(1).select(
-        F.explode(F.when(first <= last, F.sequence(first, last))
-                  .otherwise(F.array().cast("array<int>"))).alias("day"))
-    days = spine.join(per_day.filter(F.col("day") <= last), "day", "full").na.fill(0, _MEASURES)
-    window = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = days.select("day", *[F.sum(c).over(window).alias(c) for c in _MEASURES])
-    return totals.filter(F.col("day") >= first).select(
-        F.date_add(date_lit(_EPOCH), F.col("day")).alias("day"), *_MEASURES)
+    return spark.read.parquet(stored[-1][1])

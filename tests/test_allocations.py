@@ -1,4 +1,4 @@
-"""Allocation choice: the reference's asserted case and pointer parsing edge cases."""
+"""Allocation choice and pointer parsing edge cases."""
 
 import datetime as dt
 
@@ -22,7 +22,7 @@ def _projects(spark, rows):
     return spark.createDataFrame([(pid, name, None, 1, "d", extra) for pid, name, extra in rows], schema)
 
 
-def test_reference_case(spark):
+def test_pointed_request_wins(spark):
     t = dt.datetime(2016, 1, 1)
     requests = _requests(spark, [(1, "uuid1", t), (2, "uuid2", t), (3, "uuid3", t),
                                  (4, "uuid3", t + dt.timedelta(days=1)), (5, None, t), (6, "", t)])
@@ -45,6 +45,9 @@ def test_pointer_forms(spark):
         ("g", "pt-me", '{"allocation_id": 1}'), ("h", None, '{"allocation_id": 1}'),
         ("i", "x", '{"ALLOCATION_ID": 7}'), ("j", "PT-you", '{"allocation_id": 1}'),
         ("k", "x", '{"allocation_id": " 9"}'),
+        ("l", "x", "{'allocation_id': 5}"), ("m", "x", '{"allocation_id": 5} xyz'),
+        ("n", "x", '{"allocation_id": 5}, {"allocation_id": 6}'),
     ])
     got = {r["project_id"]: r["allocation_id"] for r in allocations.allocation_pointers(projects).collect()}
-    assert got == {"a": 12, "b": 13, "c": 14, "d": None, "e": None, "f": None, "i": None, "k": None}
+    assert got == {"a": 12, "b": 13, "c": 14, "d": None, "e": None, "f": None, "i": None, "k": None,
+                   "l": None, "m": None, "n": None}

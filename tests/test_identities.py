@@ -10,6 +10,7 @@ from cloudtally import jobs
 from cloudtally.sources.identities import decode_attribute_blob
 from tests.compare import duck, normalise, sql_rows
 from cloudtally.plans import reference_sql
+from cloudtally.sources.identities import decode_identities
 
 
 def brute_decode(blob):
@@ -108,3 +109,11 @@ def test_project_table_flags_and_quotas(spark, data_root):
                                       "quota_volume_total", "quota_snapshot",
                                       "quota_volume_count")) == quotas[pid]
         assert row["organisation"] == orgs.get(pid)
+
+
+def test_text_that_cannot_be_encoded_gives_null(spark):
+    # Made-up attributes: half of a surrogate pair, beside a sound value.
+    blobs = [(1, "u", bytearray(pickle.dumps({"mail": "\ud800"}, 2))), (2, "v", bytearray(pickle.dumps({"mail": "a@b"}, 2)))]
+    rows = spark.createDataFrame(blobs, "id long, user_id string, shibboleth_attributes binary")
+    got = {r["id"]: r["attributes"] for r in decode_identities(rows).collect()}
+    assert got == {1: None, 2: {"mail": "a@b"}}

@@ -53,15 +53,11 @@ def test_incremental_after_full_equals_rebuild(spark, data_root, scratch):
     assert set(counts) == set(refresh.REPORTING_TABLES)
     assert {r["last_update"] for r in meta.collect()} == {later}
     for table in ("historical_usage", "instance", "flavour", "volume", "image", "user", "role",
-                  "aggregate", "aggregate_host", "hypervisor"):
+                  "project", "aggregate", "aggregate_host", "hypervisor"):
         got = spark.read.parquet(f"{second}/{table}")
         want = spark.read.parquet(f"{rebuilt}/{table}").select(*got.columns)
         assert spark_rows(got) == spark_rows(want), table
         assert counts[table] == got.count()
-    # Every project of the rebuild is present; the flag only reflects the incremental batch.
-    got = spark.read.parquet(f"{second}/project").drop("has_instances")
-    want = spark.read.parquet(f"{rebuilt}/project").drop("has_instances").select(*got.columns)
-    assert spark_rows(got) == spark_rows(want)
     # Allocations keep every earlier winner and add the batch's.
     stored = spark.read.parquet(f"{first}/allocation").select("id")
     assert stored.join(spark.read.parquet(f"{second}/allocation"), "id", "left_anti").count() == 0

@@ -4,6 +4,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from cloudtally import jobs
 from cloudtally.streaming import instances as instance_stream
@@ -43,13 +44,13 @@ def test_instance_stream_survives_restart_and_replay(spark, data_root, scratch):
     # First run sees the two later files only; the restart then sees the older ones late.
     for f in files[2:]:
         os.link(f, os.path.join(late, os.path.basename(f)))
-    stream = instance_stream.source_stream(spark, late, "vm_instances", max_files_per_trigger=1)
+    stream = instance_stream.source_stream(spark, late, "vm_instances", "vm_instances-*.parquet", 1)
     _run(instance_stream.start_instance_upsert, stream, table, ckpt)
     for f in files[:2]:
         os.link(f, os.path.join(late, os.path.basename(f)))
     # A repeated landing of an already consumed file.
     os.link(files[3], os.path.join(late, "vm_instances-again.parquet"))
-    stream = instance_stream.source_stream(spark, late, "vm_instances", max_files_per_trigger=2)
+    stream = instance_stream.source_stream(spark, late, "vm_instances", "vm_instances-*.parquet", 2)
     _run(instance_stream.start_instance_upsert, stream, table, ckpt)
     got = instance_stream.read_instance_table(spark, table)
     want = jobs.current_instances(spark, os.path.join(data_root, "odd"))
@@ -70,9 +71,9 @@ def test_usage_stream_absorbs_late_rows(spark, data_root, scratch):
         for f in batch:
             name = os.path.basename(f).replace(".parquet", f"-{order}.parquet")
             os.link(f, os.path.join(land, name))
-        stream = instance_stream.source_stream(spark, land, "vm_instances", max_files_per_trigger=1)
-        _run(usage_stream.start_usage, stream, usage_dir, ckpt)
-    got = usage_stream.read_usage(spark, usage_dir, jobs.RUN_CLOCK)
+        stream = instance_stream.source_stream(spark, land, "vm_instances", "vm_instances-*.parquet", 1)
+        _run(usage_stream.start_usage, stream, usage_dir, f"{ckpt}{order}", jobs.RUN_CLOCK)  # the second stream starts over
+    got = usage_stream.read_usage(spark, usage_dir)
     want = jobs.daily_usage(spark, os.path.join(data_root, "odd"))
     assert spark_rows(got) == spark_rows(want)
 
@@ -82,9 +83,11 @@ def test_presence_stream_equals_batch(spark, data_root, scratch):
     land = os.path.join(scratch, "land")
     os.makedirs(land)
     files = _land(source, land, "compute_listings", "snapshot_at", 3)
+    for age, f in enumerate(files):  # the newest polls land first
+        os.utime(f, (1_700_000_000 - 1000 * age,) * 2)
     os.link(files[1], os.path.join(land, "compute_listings-again.parquet"))
     state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
-    stream = instance_stream.source_stream(spark, land, "compute_listings", max_files_per_trigger=1)
+    stream = instance_stream.source_stream(spark, land, "compute_listings", "compute_listings-*.parquet", 1)
     _run(presence_stream.start_presence, stream, state, ckpt)
     odd = os.path.join(data_root, "odd")
     for table, job in (("hypervisor", jobs.hypervisor_presence),
@@ -92,3 +95,19 @@ def test_presence_stream_equals_batch(spark, data_root, scratch):
                        ("aggregate", jobs.aggregate_table)):
         got = presence_stream.read_presence(spark, state, table)
         assert spark_rows(got) == spark_rows(job(spark, odd).select(*got.columns))
+
+
+def test_folder_tables_new_checkpoints_and_early_compaction_lose_nothing(spark, data_root, scratch):
+    odd = os.path.join(data_root, "odd")
+    land, table = os.path.join(scratch, "land"), os.path.join(scratch, "table")
+    extracts = spark.read.parquet(os.path.join(odd, "vm_instances.parquet"))
+    extracts.repartition(3).write.parquet(os.path.join(land, "vm_instances.parquet"))
+    assert instance_stream.compact_instance_table(spark, table) is None
+    for source, checkpoint in ((odd, "one"), (land, "two")):
+        stream = instance_stream.source_stream(spark, source, "vm_instances")
+        _run(instance_stream.start_instance_upsert, stream, table, os.path.join(scratch, checkpoint))
+    got = instance_stream.read_instance_table(spark, table)
+    assert len(instance_stream.committed_batches(spark, f"{table}/changes")) == 2
+    assert spark_rows(got) == spark_rows(jobs.current_instances(spark, odd).select(*got.columns))
+    with pytest.raises(FileNotFoundError):
+        instance_stream.source_stream(spark, scratch, "vm_instances")
