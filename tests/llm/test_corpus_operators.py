@@ -163,7 +163,7 @@ def test_quality_rules(spark):
     found = {r["doc_id"]: r for r in quality_rules.quality_rules(documents).collect()}
     assert all(found[8 + i]["kept"] for i in range(30)) and not found[38]["kept"] and not found[38]["base_failed"]
     assert found[7]["base_failed"] and found[7]["n_repeat_words"] == 3000 and found[0]["n_words"] == 0
-    assert quality_rules.base_counts("a b\n\na b\n \na b c #") == (8, 8, 1, 1, 0)
+    assert quality_rules.base_counts("a b\n\na b\n \na b c #") == (8, 8, 1, 1, 6)
     assert quality_rules.base_counts("a b c d a b c x")[4] == 6
 
 
