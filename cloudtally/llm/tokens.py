@@ -7,6 +7,7 @@ from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 END_OF_TEXT = 2
 CACHED_WORDS = 1_000_000  # about 200 MB
@@ -29,45 +30,68 @@ class WordTokens:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        # Lower-case ASCII words need no normalising and end at the next space.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids as unsigned 32-bit numbers; NULL counts as empty."""
-        pieces = (text or "").replace("\n", " ").split(" ")
-        new = set(pieces).difference(self.known)
-        if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {"": b""}
-                new = set(pieces)
-            self._learn(new)
+        text = text or ""
+        pieces = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+        found = list(map(self.known.get, pieces))
+        if None not in found:
+            return np.frombuffer(b"".join(found), "<u4")
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        long = self._learn(set(pieces).difference(self.known))
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
-        for piece in new:
-            if len(piece) > LONGEST_CACHED:
-                self.known.pop(piece, None)
+        for piece in long:
+            self.known.pop(piece, None)
         return ids
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Add the pieces' ids, from those of the word and of the full stops and commas behind it."""
-        split = {}
+    def _learn(self, pieces: set[str]) -> list[str]:
+        """Add the pieces' ids, from those of the word and of the full stops and commas behind it.
+
+        Returns those that are too long to be remembered after this text.
+        """
+        known, split, missing, long = self.known, [], set(), []
         for piece in pieces:
             core = piece.rstrip(".,")
-            if not core or not core[-1].isalnum():
+            if core and len(core) < len(piece) and core[-1].isalnum():
+                tail = piece[len(core):]
+                if core.isascii():
+                    core = core.lower()
+                split.append((piece, core, tail))
+                missing.add(tail)
+            else:
                 core = piece
-            split[piece] = core.lower() if core.isascii() and core.isalnum() else core, piece[len(core):]
-        missing = list({part for parts in split.values() for part in parts}.difference(self.known))
-        words = [part for part in missing if part.isalpha()]
-        others = [part for part in missing if not part.isalpha()]
-        # Words of letters alone are encoded as one text, where each ends with a word-end token.
-        found = self.tokenizer.encode_batch_fast([" ".join(words), *others], add_special_tokens=False)
-        parts = {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(others, found[1:])}
-        ids = np.array(found[0].ids, "<u4")
-        raw, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-        parts.update((word, raw[begin:end]) for word, begin, end in zip(words, [0, *ends], ends))
-        self.known.update((k, v) for k, v in parts.items() if len(k) <= LONGEST_CACHED)
-        get = lambda part: parts[part] if part in parts else self.known[part]
-        self.known.update((piece, get(core) + get(tail)) for piece, (core, tail) in split.items())
+            missing.add(core)
+            if len(piece) > LONGEST_CACHED:
+                long += piece, core
+        plain, letters, others = [], [], []
+        for part in missing.difference(known):
+            (others if not part.isalpha() else plain if part.isascii() and part.islower() else letters).append(part)
+        known.update(self._joined(self.plain, plain))
+        known.update(self._joined(self.tokenizer, letters))
+        known.update(self._single(others))
+        known.update([(piece, known[core] + known[tail]) for piece, core, tail in split])
+        return long
+
+    def _single(self, parts: list[str]) -> dict[str, bytes]:
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(parts, found)}
+
+    def _joined(self, tokenizer: Tokenizer, words: list[str]) -> dict[str, bytes]:
+        """The words' ids from one text of them all, where each ends with a word-end token."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(ends) != len(words):  # lower case or composition has split a word
+            return self._single(words)
+        raw = ids.tobytes()
+        return {word: raw[begin:end] for word, begin, end in zip(words, [0, *ends], ends)}
 
     def document(self, text: str | None) -> np.ndarray:
         """The text's ids followed by the end-of-text id."""
