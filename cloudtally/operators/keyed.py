@@ -63,7 +63,9 @@ def upsert(target: DataFrame, batch: DataFrame, keys: str | Sequence[str],
     When the batch repeats a key, the row with the greatest ``order`` wins;
     without ``order`` the batch must already be unique on the key.  An empty
     batch returns the target unchanged.  The result is a new DataFrame that
-    the caller writes to a new location.
+    the caller writes to a new location.  The batch is read twice, for its
+    keys and for its rows, so write one that is costly to compute first; a
+    small batch then leaves the target unshuffled.
     """
     keys = _names(keys)
     if order is not None:

@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from cloudtally.functions.columns import ts_lit
 from cloudtally.operators.keyed import upsert
 from cloudtally.plans import allocations, identity, inventory, projects, topology, usage
+from cloudtally.plans.schemas import conform
+from cloudtally.session import new_run_dir
 from cloudtally.sources.tables import Sources
 
 # Reporting tables in load order, with their keys.  Topology comes first
@@ -45,6 +47,9 @@ TABLE_KEYS: dict[str, list[str]] = {
 }
 REPORTING_TABLES = list(TABLE_KEYS)
 
+# Source rows kept beside the reporting tables: the newest extract of every instance.
+CURRENT_INSTANCES = "current_instances"
+
 # Tables read incrementally from a watermark; usage follows the instance watermark.
 INCREMENTAL_TABLES = ["flavour", "instance", "volume", "image", "allocation"]
 
@@ -161,17 +166,21 @@ def build_tables(src: Sources, as_of: dt.datetime, instances: DataFrame,
     }
 
 
-def _stage_current_instances(spark: SparkSession, src: Sources, out_dir: str) -> DataFrame:
-    """Write the current instance rows once and read them back.
+def newer_extracts(extracts: DataFrame, since: dt.datetime | None) -> DataFrame:
+    """Instance rows extracted at or after ``since``, and those without an extraction time."""
+    if since is None:
+        return extracts
+    return extracts.filter((F.col("extracted_at") >= ts_lit(since)) | F.col("extracted_at").isNull())
+
 
-    Instances feed the instance table, usage and the project flags; staging
-    them cuts the lineage, so each consumer scans the staged rows instead of
-    re-deduplicating the whole extract history, and a lost executor
-    recomputes from the staged files.
+def _store_current_instances(extracts: DataFrame, out_dir: str) -> DataFrame:
+    """Write the current row of every instance as part of the state and read it back.
+
+    Instances feed the instance table, usage and the project flags, which all
+    scan the written rows.  The next cycle merges new extracts into them
+    instead of reading the whole extract history.
     """
-    path = f"{out_dir}/_staging/current_instances"
-    usage.current_instances(src.vm_instances).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _write(usage.current_instances(extracts), f"{out_dir}/{CURRENT_INSTANCES}")
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -196,20 +205,20 @@ def _write_all(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFram
 def full_refresh(spark: SparkSession, src: Sources, out_dir: str, as_of: dt.datetime) -> DataFrame:
     """Rebuild every reporting table from all sources into ``out_dir``.
 
-    Every table is built from the sources (instances from one staged copy),
+    Every table is built from the sources (instances from one written copy),
     so the tables are written concurrently; the metadata table is written
     last, from the written tables' row counts, so it never records a table
     that was not written.  Returns the written metadata.
     """
     listings = src.compute_listings
-    instances = _stage_current_instances(spark, src, out_dir)
+    instances = _store_current_instances(src.vm_instances, out_dir)
     built = {
         "aggregate": topology.aggregate_table(listings),
         "aggregate_host": topology.aggregate_host_presence(listings),
         "hypervisor": topology.hypervisor_presence(listings),
         **build_tables(src, as_of, instances),
     }
-    written = _write_all({name: built[name] for name in REPORTING_TABLES}, out_dir)
+    written = _write_all({name: conform(built[name], name) for name in REPORTING_TABLES}, out_dir)
     return _write(refresh_metadata(written, as_of), f"{out_dir}/metadata")
 
 
@@ -217,22 +226,34 @@ def incremental_refresh(spark: SparkSession, src: Sources, state_dir: str, out_d
                         as_of: dt.datetime, options: RefreshOptions = RefreshOptions()) -> DataFrame:
     """One poll cycle: read sources from stored watermarks and write the next state.
 
-    Incremental tables read only rows live at ``as_of`` or changed since
-    their watermark, and usage restates the days from the instance
-    watermark on.  Every batch is upserted by key, so rows that leave the
-    source stay.  Topology tables are restated from all landed listing
-    polls, which may land in any order.  The metadata is upserted last.  Returns it.
+    Instance extracts are read from the last stored update less the overlap
+    (or an earlier bound that ``options`` gives) and merged into the stored
+    instance rows.  Incremental tables take only rows live at ``as_of`` or
+    changed since their watermark, and usage restates the days from the
+    instance watermark on.  Every batch is written once and then upserted by
+    key, so rows that leave the source stay.  Topology tables are restated
+    from all landed listing polls, which may land in any order.  The metadata
+    is upserted last.  Returns it.
     """
     stored = {name: spark.read.parquet(f"{state_dir}/{name}") for name in REPORTING_TABLES}
     metadata = spark.read.schema(METADATA_SCHEMA).parquet(f"{state_dir}/metadata")
     marks = collect_watermarks(resolve_watermarks(metadata, INCREMENTAL_TABLES, as_of, options))
-    instances = _stage_current_instances(spark, src, out_dir)
-    batches = build_tables(src, as_of, instances, marks)
-    next_state = {name: upsert(stored[name], batches[name], TABLE_KEYS[name]) for name in batches}
+    last_read = collect_watermarks(resolve_watermarks(
+        metadata, ["instance"], as_of, RefreshOptions(overlap=options.overlap)))["instance"]
+    bounds = [marks["instance"], last_read]
+    extracts = newer_extracts(src.vm_instances, None if None in bounds else min(bounds))
+    known = spark.read.parquet(f"{state_dir}/{CURRENT_INSTANCES}")
+    instances = _store_current_instances(known.unionByName(extracts), out_dir)
     listings = src.compute_listings
-    for name, build in (("aggregate", topology.aggregate_table), ("aggregate_host", topology.aggregate_host_presence),
-                        ("hypervisor", topology.hypervisor_presence)):
-        next_state[name] = upsert(stored[name], build(listings), TABLE_KEYS[name])
-    written = _write_all({name: next_state[name] for name in REPORTING_TABLES}, out_dir)
+    built = {
+        "aggregate": topology.aggregate_table(listings),
+        "aggregate_host": topology.aggregate_host_presence(listings),
+        "hypervisor": topology.hypervisor_presence(listings),
+        **build_tables(src, as_of, instances, marks),
+    }
+    batches = _write_all({name: conform(built[name], name) for name in REPORTING_TABLES},
+                         new_run_dir(spark, "refresh-batches"))
+    written = _write_all({name: conform(upsert(stored[name], batches[name], TABLE_KEYS[name]), name)
+                          for name in REPORTING_TABLES}, out_dir)
     bookkeeping = refresh_metadata(written, as_of)
     return _write(upsert(metadata, bookkeeping, ["table_name"]), f"{out_dir}/metadata")

@@ -1,4 +1,4 @@
-"""Upsert and presence folding: properties and the reference's topology cases."""
+"""Upsert and presence folding: properties and small topology cases."""
 
 import datetime as dt
 import os
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cloudtally import jobs
 from cloudtally.operators.keyed import latest_per_key, upsert
-from cloudtally.operators.presence import advance_presence
+from cloudtally.operators.presence import advance_presence, sync_presence
 from cloudtally.plans import topology
 from cloudtally.sources.tables import SOURCE_SCHEMAS
 from tests.compare import normalise
@@ -80,7 +80,7 @@ def _listing(spark, aggregates, hypervisors, at):
     return spark.createDataFrame([(at, aggregates, hypervisors)], schema)
 
 
-def test_reference_topology_case(spark):
+def test_hosts_take_the_zone_of_their_group_or_else_of_their_cell(spark):
     t0 = D(2016, 1, 1)
     aggs = [
         ("1", "agg1", "az1", t0, None, False, ["test01", "test02", "test03"]),
@@ -104,6 +104,24 @@ def test_reference_topology_case(spark):
     assert hv2["test05"] == "test!test-1"
 
 
+def test_memberships_from_stored_tables_are_those_of_the_latest_listing(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    got = jobs.memberships_from_tables(spark, path)
+    assert rows(got.select("id", "availability_zone", "host")) == rows(
+        jobs.reload_memberships(spark, path).select("id", "availability_zone", "host"))
+    names = {(r["id"], r["availability_zone"]): r["name"] for r in jobs.aggregate_table(spark, path).collect()}
+    assert all(r["aggregate_name"] == names[r["id"], r["availability_zone"]] for r in got.collect())
+
+
+def test_one_listing_marks_its_keys_active_and_the_others_inactive(spark):
+    stored = spark.createDataFrame([("a", D(2020, 1, 1), True), ("b", D(2020, 1, 1), True), ("c", D(2019, 1, 1), False)],
+                                   "host string, last_seen timestamp_ntz, active boolean")
+    listed = spark.createDataFrame([("a",), ("d",)], "host string")
+    got = sync_presence(stored, listed, ["host"], F.lit(D(2020, 1, 2)).cast("timestamp_ntz"))
+    assert rows(got.select("host", "last_seen", "active")) == normalise([
+        ("a", D(2020, 1, 2), True), ("b", D(2020, 1, 2), False), ("c", D(2019, 1, 1), False), ("d", D(2020, 1, 2), True)])
+
+
 def test_failed_latest_listing_fails_zone_lookup(spark):
     import pytest
     listing = _listing(spark, None, [], D(2016, 2, 1))

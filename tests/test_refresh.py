@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cloudtally import jobs
 from cloudtally.plans import refresh
+from cloudtally.plans.schemas import conform
 from cloudtally.sources.tables import Sources
 from tests.compare import spark_rows
 
@@ -41,6 +42,38 @@ def test_watermark_precedence(spark):
     assert resolve(overlap=dt.timedelta(hours=2))["instance"] == as_of - dt.timedelta(hours=2)
 
 
+def test_new_extracts_are_merged_into_the_stored_instances(spark, data_root, scratch):
+    source = os.path.join(data_root, "odd")
+    everything, early = Sources(spark, source), Sources(spark, source)
+    times = sorted(r[0] for r in everything.vm_instances.select("extracted_at").distinct().collect() if r[0])
+    middle = times[len(times) // 2]
+    early.vm_instances = everything.vm_instances.filter(F.col("extracted_at") <= F.lit(middle))
+    first, second, rebuilt = (os.path.join(scratch, n) for n in ("first", "second", "rebuilt"))
+    refresh.full_refresh(spark, early, first, middle)
+    # A bound later than the last update must not leave a gap between the two.
+    refresh.incremental_refresh(spark, everything, first, second, jobs.RUN_CLOCK, refresh.RefreshOptions(last_day=True))
+    refresh.full_refresh(spark, everything, rebuilt, jobs.RUN_CLOCK)
+    for table in (refresh.CURRENT_INSTANCES, "project"):
+        got, want = (spark.read.parquet(f"{state}/{table}") for state in (second, rebuilt))
+        assert spark_rows(got) == spark_rows(want.select(*got.columns)), table
+    plan = refresh.newer_extracts(everything.vm_instances, middle)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(extracted_at" in plan
+
+
+def test_stored_tables_keep_their_declared_types(spark):
+    narrow = spark.createDataFrame([(1, "2026-06-01", 2, 3)], "vcpus int, day string, memory int, local_storage int")
+    assert conform(narrow, "historical_usage").dtypes == [
+        ("day", "date"), ("vcpus", "bigint"), ("memory", "bigint"), ("local_storage", "bigint")]
+
+
+def test_watermarks_come_from_the_stored_bookkeeping(spark, data_root, scratch):
+    source = os.path.join(data_root, "odd")
+    written = {r["table_name"]: r["row_count"] for r in jobs.full_refresh(spark, source, scratch + "/state").collect()}
+    assert written == {t: spark.read.parquet(f"{scratch}/state/{t}").count() for t in refresh.REPORTING_TABLES}
+    marks = jobs.resolve_watermarks(spark, source, state_dir=scratch + "/state").collect()
+    assert {tuple(r) for r in marks} == {(t, jobs.RUN_CLOCK - jobs.OVERLAP) for t in refresh.INCREMENTAL_TABLES}
+
+
 def test_incremental_after_full_equals_rebuild(spark, data_root, scratch):
     src = Sources(spark, os.path.join(data_root, "odd"))
     later = jobs.RUN_CLOCK
