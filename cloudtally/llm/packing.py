@@ -19,9 +19,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cloudtally.llm.tokens import shared_tokens, vocabulary_file
 
@@ -73,6 +74,7 @@ class SumOfSquaresPacker:
             self.flush()
 
     def _place(self, piece: _Piece) -> None:
+        piece.ids = piece.ids.copy()  # a window may stay open long after the texts read with it are gone
         size = len(piece.ids)
         now, then = self.levels[: self.window - size + 1], self.levels[size:].copy()
         then[-1] = -1  # a full window is no longer counted: 2 * -1 + 1 = -1, below any other arrival
@@ -130,19 +132,19 @@ def pack(documents: DataFrame, vocabulary: str | None = None, window: int = WIND
     """
     path = vocabulary_file(vocabulary)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, packer = shared_tokens(path), SumOfSquaresPacker(TaskContext.get().partitionId() << 36, window)
-        columns = [c.split()[0] for c in PIECES.split(", ")]
+        schema = pa.schema([(column.split()[0], pa.int64()) for column in PIECES.split(", ")])
 
-        def done() -> pd.DataFrame:
+        def done() -> pa.RecordBatch:
             rows, packer.rows = packer.rows, []
-            return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+            return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)] or [[] for _ in schema], schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-                packer.add(None if pd.isna(doc_id) else int(doc_id), tokens.document(text))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokens.documents(batch["text"])):
+                packer.add(doc_id, ids)
             yield done()
         packer.flush()
         yield done()
 
-    return documents.select("doc_id", "text").mapInPandas(place, PIECES)
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(place, PIECES)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 END_OF_TEXT = 2
-CACHED_WORDS = 1_000_000  # about 200 MB
+CACHED_PIECES = 1_000_000  # about 200 MB
 LONGEST_CACHED = 40
+BYTES_AT_ONCE = 8_000_000
 
 
 def vocabulary_file(path: str | None = None) -> str:
@@ -20,16 +24,16 @@ def vocabulary_file(path: str | None = None) -> str:
 
 
 class WordTokens:
-    """Encodes texts piece by piece between spaces and line feeds.
+    """Encodes many texts at once, by their distinct pieces between spaces and line feeds.
 
     The vocabulary drops white space and ignores case, and letters, digits and
     punctuation never share a token, so the ids of a text are those of its
-    pieces in order.  Most pieces recur, and their ids are remembered.
+    pieces in order.  Many pieces recur, and their ids are remembered.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
         # Lower-case ASCII words need no normalising and end at the next space.
         self.plain = Tokenizer(self.tokenizer.model)
         self.plain.pre_tokenizer = WhitespaceSplit()
@@ -37,48 +41,56 @@ class WordTokens:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The text's ids as unsigned 32-bit numbers; NULL counts as empty."""
-        text = text or ""
-        pieces = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
-        found = list(map(self.known.get, pieces))
-        if None not in found:
-            return np.frombuffer(b"".join(found), "<u4")
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        long = self._learn(set(pieces).difference(self.known))
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
-        for piece in long:
-            self.known.pop(piece, None)
-        return ids
-
-    def _learn(self, pieces: set[str]) -> list[str]:
-        """Add the pieces' ids, from those of the word and of the full stops and commas behind it.
-
-        Returns those that are too long to be remembered after this text.
-        """
-        known, split, missing, long = self.known, [], set(), []
-        for piece in pieces:
-            core = piece.rstrip(".,")
-            if core and len(core) < len(piece) and core[-1].isalnum():
-                tail = piece[len(core):]
-                if core.isascii():
-                    core = core.lower()
-                split.append((piece, core, tail))
-                missing.add(tail)
-            else:
-                core = piece
-            missing.add(core)
-            if len(piece) > LONGEST_CACHED:
-                long += piece, core
-        plain, letters, others = [], [], []
-        for part in missing.difference(known):
-            (others if not part.isalpha() else plain if part.isascii() and part.islower() else letters).append(part)
-        known.update(self._joined(self.plain, plain))
-        known.update(self._joined(self.tokenizer, letters))
-        known.update(self._single(others))
-        known.update([(piece, known[core] + known[tail]) for piece, core, tail in split])
-        return long
+    def documents(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's ids as unsigned 32-bit numbers, then the end-of-text id; NULL counts as empty."""
+        if not len(texts):
+            return
+        group = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        for begin, end in zip(edges, edges[1:]):
+            yield from self._encode(pc.fill_null(texts[begin:end], ""))
+
+    def _encode(self, texts: pa.Array) -> list[np.ndarray]:
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        pieces = split.flatten().dictionary_encode()
+        if len(self.known) > CACHED_PIECES:
+            self.known = {}
+        distinct = _strings(pieces.dictionary)
+        found = list(map(self.known.get, distinct))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._learn(pieces.dictionary.take(pa.array(new, pa.int32())))):
+            found[i] = ids
+            if len(distinct[i]) <= LONGEST_CACHED:
+                self.known[distinct[i]] = ids
+
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins, at = np.cumsum(sizes) - sizes, pieces.indices.to_numpy()
+        each = sizes[at]
+        ends = np.cumsum(each)
+        ids = ids[np.repeat(begins[at] - ends + each, each) + np.arange(each.sum())]
+        last = np.append(0, ends)[np.cumsum(pc.list_value_length(split).to_numpy())]
+        return np.split(np.insert(ids, last, END_OF_TEXT), (last + np.arange(1, len(last) + 1))[:-1])
+
+    def _learn(self, pieces: pa.Array) -> list[bytes]:
+        """The pieces' ids: those of a word and of the full stops and commas behind it, or of the whole."""
+        word = pc.utf8_rtrim(pieces, ".,")
+        is_word = pc.utf8_is_alpha(word)
+        words = pc.if_else(is_word, pc.ascii_lower(word), pieces).dictionary_encode()
+        distinct = words.dictionary
+        letters, ascii = pc.utf8_is_alpha(distinct), pc.string_is_ascii(distinct)
+        known = self._joined(self.plain, _strings(distinct.filter(pc.and_(letters, ascii))))
+        known |= self._joined(self.tokenizer, _strings(distinct.filter(pc.and_not(letters, ascii))))
+        known |= self._single(_strings(distinct.filter(pc.invert(letters))))
+        ids = list(map(known.__getitem__, _strings(distinct)))
+        behind = np.where(is_word, pc.binary_length(pieces).to_numpy() - pc.binary_length(word).to_numpy(), 0)
+        ended = np.flatnonzero(behind)
+        tails = [piece[-n:] for piece, n in zip(_strings(pieces.take(pa.array(ended))), behind[ended].tolist())]
+        known = self._single(list(set(tails)))
+        all_ids = list(map(ids.__getitem__, words.indices.to_numpy().tolist()))
+        for i, tail in zip(ended.tolist(), tails):
+            all_ids[i] += known[tail]
+        return all_ids
 
     def _single(self, parts: list[str]) -> dict[str, bytes]:
         found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
@@ -93,9 +105,9 @@ class WordTokens:
         raw = ids.tobytes()
         return {word: raw[begin:end] for word, begin, end in zip(words, [0, *ends], ends)}
 
-    def document(self, text: str | None) -> np.ndarray:
-        """The text's ids followed by the end-of-text id."""
-        return np.append(self.encode(text), np.uint32(END_OF_TEXT))
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
 
 
 @cache

@@ -15,9 +15,11 @@ and every shard but the last the same number of records, so slot ``s`` is record
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +53,14 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 
 def _sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFrame:
     """The texts of each task as one stream of ids, cut into sequences; the last is padded."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([("task", pa.int32()), ("number", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                        ("n_tokens", pa.int32()), ("tokens", pa.binary())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, task, number = shared_tokens(vocabulary), TaskContext.get().partitionId(), 0
         rest, owners = np.zeros(0, np.uint32), []  # owners: (doc_id, tokens it still has in the rest)
 
-        def rows(ids: np.ndarray) -> pd.DataFrame:
+        def rows(ids: np.ndarray) -> pa.RecordBatch:
             nonlocal number, owners
             made = []
             for at in range(0, len(ids), length):
@@ -72,22 +77,20 @@ def _sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFrame:
                 padded[: len(part)] = part
                 made.append((task, number, held, len(part), padded.astype("<u2").tobytes()))
                 number += 1
-            return pd.DataFrame(made, columns=["task", "number", "doc_ids", "n_tokens", "tokens"])
+            return pa.record_batch(list(zip(*made)) or [[] for _ in schema], schema=schema)
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.iloc[at : at + 256]
-                parts = [tokens.document(text) for text in some["text"]]
-                new = [(None if pd.isna(d) else int(d), len(p)) for d, p in zip(some["doc_id"].array, parts)]
-                owners = [*reversed(new), *owners]
-                ids = np.concatenate([rest, *parts])
+            encoded = zip(batch["doc_id"].to_pylist(), tokens.documents(batch["text"]))
+            while some := list(islice(encoded, 256)):
+                owners = [*((doc_id, len(part)) for doc_id, part in reversed(some)), *owners]
+                ids = np.concatenate([rest, *(part for _, part in some)])
                 whole = len(ids) // length * length
                 yield rows(ids[:whole])
                 rest = ids[whole:]
         if len(rest):
             yield rows(rest)
 
-    return documents.select("doc_id", "text").mapInPandas(
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, "task int, number long, doc_ids array<long>, n_tokens int, tokens binary")
 
 

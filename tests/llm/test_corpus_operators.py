@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cloudtally.llm import (decontamination, html_text, language_id, near_duplicates, packing, personal_data,
@@ -99,7 +100,7 @@ def test_training_order_round_trip(spark):
     texts = [*ODD, *(_prose(random.Random(i), 50 * i) for i in range(30))]
     ordered = training_order.training_order(_documents(spark, texts), length=64, per_shard=10).collect()
     tokens = WordTokens(vocabulary_file())
-    want = np.sort(np.concatenate([tokens.document(t) for t in texts]))
+    want = np.sort(np.concatenate(list(tokens.documents(pa.array(texts)))))
     got = np.sort(np.concatenate([np.frombuffer(r["tokens"], "<u2")[: r["n_tokens"]] for r in ordered]))
     assert np.array_equal(want, got)
     assert sorted(r["slot"] for r in ordered) == list(range(len(ordered)))
@@ -107,6 +108,15 @@ def test_training_order_round_trip(spark):
     assert {d for r in ordered for d in r["doc_ids"]} == set(range(len(texts)))
 
 
+def test_ids_equal_those_of_whole_texts():
+    texts = [*ODD, None, "", " \n", "a<|ENDOFTEXT|>b <|endoftext|>", "İstanbul É é.\tx y, z", "don't, 12.5,, ... K.,", "y" * 99 + "."]
+    tokens = WordTokens(vocabulary_file())
+    for _ in range(2):  # the second time from what is remembered
+        for text, ids in zip(texts, tokens.documents(pa.array(texts)), strict=True):
+            assert ids.tolist() == [*tokens.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+    assert not list(tokens.documents(pa.array([], pa.string())))
+
+
 def test_packing_keeps_every_token_once(spark):
     texts = [*ODD, *(_prose(random.Random(i), 40 * i) for i in range(60))]
     rows = packing.pack(_documents(spark, texts), window=512).toPandas()
