@@ -13,9 +13,9 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 END_OF_TEXT = 2
-CACHED_PIECES = 1_000_000  # about 200 MB
+CACHED_PIECES = 500_000  # about 100 MB
 LONGEST_CACHED = 40
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 4_000_000
 
 
 def vocabulary_file(path: str | None = None) -> str:
