@@ -3,9 +3,11 @@
 References come from all documents that aren't mere repetition: for every language, the share of each
 character class and of each common word.  A text is compared with them by the
 Jensen-Shannon distance of the two distributions, and its nearest language
-counts, so a wrong language column does no harm.  Short texts have ragged
-histograms; each comparison has a least number of words below which it is not
-made.
+counts, so a mix-up of two languages does no harm.  Clean text of a language
+without a reference has other words than any that has one, so its words are not
+compared, nor are those of a text whose language is not given.  Short texts have
+ragged histograms; each comparison has a least number of words below which it is
+not made.
 
 Words are counted in a fixed number of hash buckets, which add up over any
 number of documents; the buckets with a large share are those of common words.
@@ -108,25 +110,27 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, class_distance, word_distance, kept``.  A
     distance is NULL when the text is too short for it or no language has enough
-    text for a reference; such a comparison rejects nothing.  NULL and empty
-    texts have no words and fail.
+    text for a reference, and ``word_distance`` also when the text's own language
+    is NULL or has none; such a comparison rejects nothing.  NULL and empty texts
+    have no words and fail.
     """
-    references = []
-    for classes, buckets in language_references(documents).values():
+    by_language, references = language_references(documents), []
+    languages = frozenset(by_language)
+    for classes, buckets in by_language.values():
         common = np.flatnonzero(buckets >= COMMON_SHARE * buckets.sum())
         references.append((classes, common, np.append(buckets[common], buckets.sum() - buckets[common].sum())))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for lang, text in zip(batch["lang"], batch["text"]):
                 counts, distances = base_counts(text), [None, None]
                 failed = fails(counts)
                 if references and not failed:
                     classes, buckets = histograms(encoded(text))
                     if counts[0] >= LEAST_WORDS["classes"]:
                         distances[0] = min(divergence(classes, r[0]) for r in references)
-                    if counts[0] >= LEAST_WORDS["words"]:
+                    if lang in languages and counts[0] >= LEAST_WORDS["words"]:
                         distances[1] = min(
                             divergence(np.append(buckets[common], counts[0] - buckets[common].sum()), shares)
                             for _, common, shares in references)
@@ -137,6 +141,6 @@ def quality_rules(documents: DataFrame) -> DataFrame:
             made.insert(0, "doc_id", batch["doc_id"].array)
             yield made
 
-    return documents.select("doc_id", "text").mapInPandas(
+    return documents.select("doc_id", "lang", "text").mapInPandas(
         judge, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                "base_failed boolean, class_distance double, word_distance double, kept boolean")

@@ -177,6 +177,19 @@ def test_quality_rules(spark):
     assert quality_rules.base_counts("a b c d a b c x")[4] == 6
 
 
+def test_words_are_compared_only_where_the_language_has_a_reference(spark):
+    rng = random.Random(7)
+    text = lambda words: " ".join(rng.choices(words.split(), k=150))
+    known = "the of and to in that house river small old with from they were this have water night under again"
+    rare = "der von und zu am dass haus fluss klein alt mit aus sie waren dies haben wasser nacht unter wieder"
+    rows = [(i, text(known), "en") for i in range(30)] + [(30, text(rare), None), (31, text(rare), "de"), (32, text(rare), "en")]
+    found = {r["doc_id"]: r for r in quality_rules.quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(found[i]["kept"] for i in range(32)) and not found[32]["kept"]
+    assert found[30]["word_distance"] is None and found[31]["word_distance"] is None
+    assert found[30]["class_distance"] is not None and found[31]["class_distance"] is not None
+
+
 def _two_languages(rng, n):
     return [(i, _prose(rng, rng.randint(20, 90), ("abcdeft", "uvwxyzt")[i % 2]), ("left", "right")[i % 2]) for i in range(n)]
 
