@@ -6,8 +6,8 @@ Jensen-Shannon distance of the two distributions, and its nearest language
 counts, so a mix-up of two languages does no harm.  Clean text of a language
 without a reference has other words than any that has one, so its words are not
 compared, nor are those of a text whose language is not given.  Short texts have
-ragged histograms; each comparison has a least number of words below which it is
-not made.
+ragged histograms: their words may lie further off, and each comparison has a
+least number of words below which it is not made.
 
 Words are counted in a fixed number of hash buckets, which add up over any
 number of documents; the buckets with a large share are those of common words.
@@ -26,8 +26,10 @@ from cloudtally.llm.words import encoded, hash_windows, hash_words
 
 BUCKETS = 4096
 COMMON_SHARE = 0.004
-LEAST_WORDS = {"classes": 30, "words": 100}
+LEAST_WORDS = {"classes": 30, "words": 50}
 FURTHEST = {"classes": 0.25, "words": 0.3}
+SHORT_WORDS = 100
+SHORT_ROOM = 0.001  # more word distance allowed for each word that a text has less than SHORT_WORDS
 LEAST_REFERENCE_WORDS = 2000
 
 # Character classes by UTF-8 byte: 0 other letters, 1 lower case, 2 upper case, 3 digits,
@@ -134,7 +136,8 @@ def quality_rules(documents: DataFrame) -> DataFrame:
                         distances[1] = min(
                             divergence(np.append(buckets[common], counts[0] - buckets[common].sum()), shares)
                             for _, common, shares in references)
-                far = any(d is not None and d > most for d, most in zip(distances, FURTHEST.values()))
+                limits = FURTHEST["classes"], FURTHEST["words"] + SHORT_ROOM * max(0, SHORT_WORDS - counts[0])
+                far = any(d is not None and d > most for d, most in zip(distances, limits))
                 rows.append((*counts, failed, *distances, not failed and not far))
             made = pd.DataFrame(rows, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                                "base_failed", "class_distance", "word_distance", "kept"])

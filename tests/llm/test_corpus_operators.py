@@ -190,6 +190,17 @@ def test_words_are_compared_only_where_the_language_has_a_reference(spark):
     assert found[30]["class_distance"] is not None and found[31]["class_distance"] is not None
 
 
+def test_words_of_short_texts_are_compared(spark):
+    rng = random.Random(8)
+    words = "the of and to in that house river small old with from they were this have water night under again".split()
+    text = lambda: " ".join(rng.sample(words * 3, 60))
+    rows = [(i, text(), "en") for i in range(60)] + [(60 + i, _prose(rng, 60, "abcdefghinorst"), "en") for i in range(5)]
+    found = {r["doc_id"]: r for r in quality_rules.quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(found[i]["kept"] == (i < 60) for i in range(65)) and not any(r["base_failed"] for r in found.values())
+    assert all(found[i]["class_distance"] <= quality_rules.FURTHEST["classes"] for i in range(65))
+
+
 def _two_languages(rng, n):
     return [(i, _prose(rng, rng.randint(20, 90), ("abcdeft", "uvwxyzt")[i % 2]), ("left", "right")[i % 2]) for i in range(n)]
 
