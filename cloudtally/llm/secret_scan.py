@@ -50,7 +50,7 @@ def _hits(rule: Rule, order: int) -> Column:
 
 
 def scan_blobs(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``blob, findings`` for each row of ``blob, content`` with at least one secret.
+    """``blob, findings`` for each row of ``blob, content`` with at least one secret; no blob may be repeated.
 
     ``findings`` lists ``start, rule, end`` in code points, by start and rule.
     """
@@ -68,15 +68,13 @@ def update_ledger(versions: DataFrame, ledger: DataFrame | None = None, rules: t
     secrets gets a row with no findings, so it is not scanned again.  An empty
     table gives no rows.
     """
-    unseen = versions.groupBy("blob").agg(F.min(F.struct("version_id")).alias("carrier"))
+    keyed = versions.withColumn("carrier", F.xxhash64("version_id"))  # never NULL
+    unseen = keyed.groupBy("blob").agg(F.min("carrier").alias("carrier"))
     if ledger is not None:
         unseen = unseen.join(ledger.filter(F.col("rule_version") == rule_version).select("blob").distinct(), "blob", "left_anti")
-    unseen = unseen.select("blob", F.col("carrier.version_id").alias("version_id"))
-    carried = versions.alias("v").join(
-        unseen.alias("u").hint("shuffle_hash"),
-        F.col("v.version_id").eqNullSafe(F.col("u.version_id")) & (F.col("v.blob") == F.col("u.blob")))
-    found = scan_blobs(carried.select("v.blob", "v.content"), rules)
-    found = found.withColumn("findings", F.array_distinct("findings"))  # a version row may be repeated
+    carried = keyed.select("carrier", "blob", "content").join(unseen.hint("shuffle_hash"), ["carrier", "blob"])
+    carried = carried.dropDuplicates(["carrier", "blob"])  # a version row may be repeated
+    found = scan_blobs(carried.select("blob", "content"), rules)
     empty = F.expr("cast(array() AS array<struct<start: bigint, rule: int, end: bigint>>)")
     return (unseen.select("blob").join(found, "blob", "left")
             .select("blob", F.lit(rule_version).alias("rule_version"), F.coalesce("findings", empty).alias("findings")))

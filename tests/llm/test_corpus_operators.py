@@ -163,6 +163,14 @@ def test_secrets_are_scanned_once_for_each_blob(spark):
     assert secret_scan.update_ledger(versions, ledger, rule_version="2").count() == ledger.count()
 
 
+def test_secrets_of_repeated_rows(spark):
+    # Made-up keys for this test.
+    twice, unnamed = 'x = 1; token="abcdef12" token=abcdef34', "see AKIA" + "B2" * 8
+    documents = spark.createDataFrame([(1, twice)] * 3 + [(None, unnamed)] * 2, "doc_id long, text string")
+    found = [(r["doc_id"], [tuple(x) for x in r["findings"]]) for r in secret_scan.find_secrets(documents).collect()]
+    assert sorted(found, key=str) == [(1, [(7, 0, 22), (24, 0, 38)])] * 3 + [(None, [(4, 1, 24)])] * 2
+
+
 def test_quality_rules(spark):
     rng = random.Random(3)
     good = [" ".join(rng.choice("the of and to in that house river small old".split()) for _ in range(40)) + " " + _prose(rng, 260)
