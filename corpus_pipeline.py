@@ -18,7 +18,7 @@ from cloudtally.llm.packing import pack
 from cloudtally.llm.personal_data import mask_personal_data
 from cloudtally.session import new_run_dir
 
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_LEAD = 0.2  # of the way from an even share among the learned languages to certainty
 
 
 def _recounted(documents: DataFrame) -> DataFrame:
@@ -27,9 +27,16 @@ def _recounted(documents: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and those that are in no learned language for the most part."""
-    found = language_id.language_of(language_id.fit(docs))("text")
-    return docs.filter(found["score"] >= LEAST_LANGUAGE_SCORE)
+    """Drop texts without letters and those that are in no learned language for the most part.
+
+    One learned language has nothing to be told from, and without any there is
+    nothing to compare with; then all texts with a letter stay.
+    """
+    network = language_id.fit(docs)
+    if network is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    even = 1 / len(network.languages)
+    return docs.filter(language_id.language_of(network)("text")["score"] >= even + LEAST_LANGUAGE_LEAD * (1 - even))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from cloudtally.llm import (decontamination, html_text, language_id, near_duplicates, packing, personal_data,
                             quality_classifier, quality_rules, secret_scan, training_order)
 from cloudtally.llm.tokens import WordTokens, vocabulary_file
@@ -267,3 +268,19 @@ def test_page_text(spark):
     assert all(found[i] == "\n".join(["Head & line", *s]) for i, s in enumerate(stories))
     assert set(stories[0]) <= set(found[40].split("\n")) and "Buy this" not in found[40]
     assert found[41] == found[42] == ""
+
+
+def test_pipeline_keeps_texts_without_known_languages(spark):
+    documents = spark.createDataFrame([(i, text, None) for i, text in enumerate([*ODD, "12 34 !"])], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, documents, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5, 6, 7]
+
+
+def test_pipeline_drops_texts_in_neither_of_two_languages(spark):
+    rng = random.Random(9)
+    rows = _two_languages(rng, 160)
+    halves = [_prose(rng, 60, "abcdef") for _ in range(5)]
+    mixed = [(160 + i, f"{half} {half.translate(str.maketrans('abcdef', 'uvwxyz'))}", None) for i, half in enumerate(halves)]
+    documents = spark.createDataFrame(rows + mixed, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, documents, "").collect()}
+    assert len(kept & set(range(160))) >= 156 and not kept & set(range(160, 165))
