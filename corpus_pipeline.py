@@ -40,9 +40,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """Keep one row of each group of near duplicates, one with its first ``doc_id``.
+
+    Rows may share a ``doc_id``, so each gets a key of its own, written once so that it stays the same.
+    """
+    made = new_run_dir(spark, "document-rows")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows.write.parquet(made)
+    rows = spark.read.schema(rows.schema).parquet(made)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text")))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id")
+            .join(rows.select("row", F.col("document.doc_id").alias("doc_id")), "row")
+            .groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def cut_benchmark_phrases(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -284,3 +284,14 @@ def test_pipeline_drops_texts_in_neither_of_two_languages(spark):
     documents = spark.createDataFrame(rows + mixed, "doc_id long, text string, lang string")
     kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, documents, "").collect()}
     assert len(kept & set(range(160))) >= 156 and not kept & set(range(160, 165))
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    rng = random.Random(10)
+    one, other, last = (_prose(rng, 50) for _ in range(3))
+    rows = [(1, one, "a"), (1, one, "b"), (2, one, "c"), (3, other, "d"), (2, last, "e"), (1, last, "f"), (None, None, "g"), (None, None, "h")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents, "")
+    assert kept.columns == documents.columns
+    names = "".join(sorted(r["row"] for r in kept.collect()))
+    assert names in ("adfgh", "bdfgh")
