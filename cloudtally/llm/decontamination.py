@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloudtally.llm.words import encoded
+from cloudtally.session import new_run_dir
 
 WINDOW = 10
 SHARD_WORDS = 1_000_000
@@ -50,14 +51,17 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 class FMIndex:
-    """Counts and locates phrases in a sequence of positive symbols and 0 as separator."""
+    """Counts and locates phrases in a sequence of positive symbols and 0 as separator.
 
-    def __init__(self, symbols: np.ndarray):
+    ``greatest`` is the greatest symbol that a phrase may have, in the sequence or not.
+    """
+
+    def __init__(self, symbols: np.ndarray, greatest: int):
         text = np.append(symbols + 1, 0)  # the end is unlike any separator
         order = suffix_array(text)
         last = text[order - 1]
         self.n = len(text)
-        self.width = max(1, int(text.max()).bit_length())
+        self.width = max(int(text.max()), greatest + 1).bit_length()
         self.first = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=(1 << self.width) + 1))])
         self.ones, self.bits, self.zeros = [], [], []
         level = last
@@ -147,7 +151,7 @@ def _search_shard(texts: list[np.ndarray], phrases: Phrases) -> tuple[list[list[
     if not good.any():
         return spans, items
     place = _spread(gaps[:-1][good] + 1, runs[good] + 1)  # each run with the separator behind it
-    index = FMIndex(words[place])
+    index = FMIndex(words[place], len(phrases.words))
     low, high = index.search(phrases.rows)
     found = np.flatnonzero(low < high)
     times = (high - low)[found]
@@ -186,7 +190,8 @@ def benchmark_occurrences(documents: DataFrame, benchmark: DataFrame, window: in
     text.  A phrase is ``window`` consecutive words of an item, or the whole of
     a shorter one; items without words are in nothing.  NULL text has no words.
     Items that repeat an id count as one.  The benchmark goes to the executors
-    in blocks of bounded size, one pass over the documents for each.
+    in blocks of bounded size, one pass over the documents for each; what one
+    pass found is written before the next, so a plan holds one block only.
     """
     schema = "doc_id long, text string, n_words long, spans array<long>, items array<string>"
     found = documents.selectExpr("doc_id", "text", "0L AS n_words", "array() AS spans", "array() AS items")
@@ -205,26 +210,51 @@ def benchmark_occurrences(documents: DataFrame, benchmark: DataFrame, window: in
 
         return frame.mapInPandas(run, schema)
 
-    for phrases in _blocks(benchmark, window):
-        found = search(found, phrases)
-    return found
+    blocks = _blocks(benchmark, window)
+    phrases = next(blocks)
+    for following in blocks:
+        found, phrases = _stored(search(found, phrases)), following
+    return search(found, phrases)
+
+
+def _stored(frame: DataFrame) -> DataFrame:
+    """The rows as a table in the cluster's shared folder."""
+    folder = new_run_dir(frame.sparkSession, "benchmark-spans")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def remove_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents with every stretch covered by benchmark phrases cut from ``text``.
 
-    Text outside those stretches stays as it is; NULL text stays NULL.
+    Every phrase is looked up in the whole text, and the text is cut once, so the
+    result doesn't depend on how the benchmark is split into blocks.  Text outside
+    those stretches stays as it is; NULL text stays NULL.
     """
-    def clean(phrases: Phrases):
-        def run(texts: pd.Series) -> pd.Series:
-            spans = [s for _, part, _ in _search_texts(texts, phrases) for s in part]
+    def all_spans(texts: pd.Series, known: pd.Series, phrases: Phrases) -> Iterator[list[int]]:
+        found = (spans for _, part, _ in _search_texts(texts, phrases) for spans in part)
+        return (_merge([*old, *new]) for old, new in zip(known, found))
+
+    def mark(phrases: Phrases):
+        def run(texts: pd.Series, known: pd.Series) -> pd.Series:
+            return pd.Series(list(all_spans(texts, known, phrases)), dtype=object)
+
+        return F.pandas_udf(run, "array<long>")("document.text", "spans")
+
+    def cut(phrases: Phrases):
+        def run(texts: pd.Series, known: pd.Series) -> pd.Series:
+            spans = all_spans(texts, known, phrases)
             return pd.Series([cut_words(text, s) if s else text for text, s in zip(texts, spans)], dtype=object)
 
-        return F.pandas_udf(run, "string")
+        return F.pandas_udf(run, "string")("document.text", "spans")
 
-    for phrases in _blocks(benchmark, window):
-        documents = documents.withColumn("text", clean(phrases)("text"))
-    return documents
+    blocks = _blocks(benchmark, window)
+    phrases = next(blocks)
+    marked = documents.select(F.struct("*").alias("document"), F.expr("cast(array() AS array<bigint>)").alias("spans"))
+    for following in blocks:
+        marked, phrases = _stored(marked.withColumn("spans", mark(phrases))), following
+    return marked.withColumn("clean", cut(phrases)).select(
+        *(F.col("clean").alias(c) if c == "text" else F.col(f"document.`{c}`") for c in documents.columns))
 
 
 def cut_words(text: str, spans: list[int]) -> str:

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudtally.llm.tokens import shared_tokens, vocabulary_file
+from cloudtally.llm.tokens import task_tokens, vocabulary_file
 
 WINDOW = 4096
 ALMOST_FULL = 32
@@ -133,17 +133,18 @@ def pack(documents: DataFrame, vocabulary: str | None = None, window: int = WIND
     path = vocabulary_file(vocabulary)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer = shared_tokens(path), SumOfSquaresPacker(TaskContext.get().partitionId() << 36, window)
+        packer = SumOfSquaresPacker(TaskContext.get().partitionId() << 36, window)
         schema = pa.schema([(column.split()[0], pa.int64()) for column in PIECES.split(", ")])
 
         def done() -> pa.RecordBatch:
             rows, packer.rows = packer.rows, []
             return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)] or [[] for _ in schema], schema=schema)
 
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokens.documents(batch["text"])):
-                packer.add(doc_id, ids)
-            yield done()
+        with task_tokens(path) as tokens:
+            for batch in batches:
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokens.documents(batch["text"])):
+                    packer.add(doc_id, ids)
+                yield done()
         packer.flush()
         yield done()
 

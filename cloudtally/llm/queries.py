@@ -16,7 +16,8 @@ from cloudtally.llm.near_duplicates import near_duplicates
 from cloudtally.llm.packing import pack
 from cloudtally.llm.personal_data import KINDS, find_personal_data
 from cloudtally.llm.quality_rules import quality_rules
-from cloudtally.llm.training_order import training_order
+from cloudtally.llm.training_order import read_from, training_order, write_shards
+from cloudtally.session import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,8 +41,10 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_training_order(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus as token sequences in training order, dealt to shards."""
-    return training_order(_table(spark, folder, "documents"))
+    """The corpus as token sequences in training order, read back from the shards they are written to."""
+    shards = new_run_dir(spark, "training-shards")
+    write_shards(training_order(_table(spark, folder, "documents")), shards)
+    return read_from(spark, shards)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 END_OF_TEXT = 2
-CACHED_PIECES = 500_000  # about 100 MB
+CACHED_PIECES = 200_000  # about 40 MB
 LONGEST_CACHED = 40
 BYTES_AT_ONCE = 4_000_000
 
@@ -111,6 +112,20 @@ def _strings(texts: pa.Array) -> list[str]:
 
 
 @cache
-def shared_tokens(path: str) -> WordTokens:
-    """One encoder for all tasks of a worker process, so that they share what it remembers."""
+def _worker_tokens(path: str) -> WordTokens:
     return WordTokens(path)
+
+
+@contextmanager
+def task_tokens(path: str) -> Iterator[WordTokens]:
+    """The worker process's encoder, for one task.
+
+    Worker processes outlive their tasks.  Only the vocabulary stays with them;
+    what the encoder remembers of the task's texts is dropped with the task.
+    """
+    tokens = _worker_tokens(path)
+    try:
+        yield tokens
+    finally:
+        tokens.known = {}
+        pa.default_memory_pool().release_unused()

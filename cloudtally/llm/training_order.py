@@ -7,9 +7,10 @@ whole corpus to be drawn.  The permutation works on the smallest even number of
 bits that holds all numbers; a result beyond the last is permuted again
 (cycle-walking) until it lies inside.
 
-Slots are dealt in ranges to shards.  Every record has the same number of bytes
-and every shard but the last the same number of records, so slot ``s`` is record
-``s % per_shard`` of shard ``s // per_shard`` and reading can resume anywhere.
+Slots are dealt in ranges to shards, and one task writes each shard.  Every
+record has the same number of bytes and every shard but the last the same number
+of records, so slot ``s`` is record ``s % per_shard`` of shard ``s // per_shard``,
+and reading resumes there without opening the shards before it.
 """
 
 from __future__ import annotations
@@ -21,16 +22,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudtally.llm.tokens import shared_tokens, vocabulary_file
+from cloudtally.llm.tokens import task_tokens, vocabulary_file
 from cloudtally.session import new_run_dir
 
 SEQUENCE = 2048
 PER_SHARD = 4096
 PADDING = 0
 ROUNDS = 6
+MOST_TASKS = 20_000  # beyond it, a task writes several shards in turn
 
 
 def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -57,7 +59,7 @@ def _sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFrame:
                         ("n_tokens", pa.int32()), ("tokens", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, task, number = shared_tokens(vocabulary), TaskContext.get().partitionId(), 0
+        task, number = TaskContext.get().partitionId(), 0
         rest, owners = np.zeros(0, np.uint32), []  # owners: (doc_id, tokens it still has in the rest)
 
         def rows(ids: np.ndarray) -> pa.RecordBatch:
@@ -79,14 +81,17 @@ def _sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFrame:
                 number += 1
             return pa.record_batch(list(zip(*made)) or [[] for _ in schema], schema=schema)
 
-        for batch in batches:
-            encoded = zip(batch["doc_id"].to_pylist(), tokens.documents(batch["text"]))
-            while some := list(islice(encoded, 256)):
-                owners = [*((doc_id, len(part)) for doc_id, part in reversed(some)), *owners]
-                ids = np.concatenate([rest, *(part for _, part in some)])
-                whole = len(ids) // length * length
-                yield rows(ids[:whole])
-                rest = ids[whole:]
+        with task_tokens(vocabulary) as tokens:
+            if len(tokens.ends_word) > 1 << 16:
+                raise ValueError("records hold 16-bit ids; the vocabulary has more")
+            for batch in batches:
+                encoded = zip(batch["doc_id"].to_pylist(), tokens.documents(batch["text"]))
+                while some := list(islice(encoded, 256)):
+                    owners = [*((doc_id, len(part)) for doc_id, part in reversed(some)), *owners]
+                    ids = np.concatenate([rest, *(part for _, part in some)])
+                    whole = len(ids) // length * length
+                    yield rows(ids[:whole])
+                    rest = ids[whole:]
         if len(rest):
             yield rows(rest)
 
@@ -116,8 +121,11 @@ def training_order(documents: DataFrame, key: int = 0, vocabulary: str | None =
         return pd.Series(permute(task.map(firsts).to_numpy() + number.to_numpy(), count, key))
 
     placed = cut.withColumn("slot", slot("task", "number")).withColumn("shard", F.floor(F.col("slot") / per_shard))
+    shards = max(1, -(-count // per_shard))
+    tasks = min(shards, MOST_TASKS)
     return (placed.select("slot", "shard", "doc_ids", "n_tokens", "tokens")
-            .repartitionByRange(max(1, -(-count // per_shard)), "shard").sortWithinPartitions("slot"))
+            .repartitionById(tasks, F.expr(f"cast(shard * {tasks} div {shards} AS int)"))
+            .sortWithinPartitions("shard", "slot"))
 
 
 def write_shards(ordered: DataFrame, folder: str) -> None:
@@ -125,6 +133,11 @@ def write_shards(ordered: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").option("compression", "none").parquet(folder)
 
 
-def read_from(ordered: DataFrame, slot: int) -> DataFrame:
-    """The records from a slot on, in training order: what a run that stopped there still has to read."""
-    return ordered.filter(F.col("slot") >= slot).orderBy("slot")
+def read_from(spark: SparkSession, folder: str, slot: int = 0, per_shard: int = PER_SHARD) -> DataFrame:
+    """The written records from a slot on: what a run that stopped there still has to read.
+
+    Only the slot's own shard and those after it are opened.
+    """
+    schema = "slot long, doc_ids array<long>, n_tokens int, tokens binary, shard long"
+    rest = spark.read.schema(schema).parquet(folder).filter(F.col("shard") >= slot // per_shard)
+    return rest.filter(F.col("slot") >= slot).select("slot", "shard", "doc_ids", "n_tokens", "tokens")

@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cloudtally.llm import (decontamination, html_text, language_id, near_duplicates, packing, personal_data,
@@ -63,7 +64,7 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(_documents(spark, ["x"]).limit(0)).count() == 0
 
 
-def test_benchmark_occurrences_match_brute_force(spark):
+def test_benchmark_occurrences_match_brute_force(spark, monkeypatch):
     rng = random.Random(2)
     items = [_prose(rng, n, "ab") for n in (3, 12, 25, 25)] + ["", None, "...", "One-off"]
     texts = [*ODD, "say ONE, off!", *(_prose(rng, 300, "ab") for _ in range(20))]
@@ -90,6 +91,10 @@ def test_benchmark_occurrences_match_brute_force(spark):
     clean = decontamination.remove_benchmark(_documents(spark, texts), benchmark)
     kept = {r["doc_id"]: r["text"] for r in clean.collect()}
     assert kept[8] == "say !" and kept[0] is None and kept[len(ODD) - 1] == ODD[-1]
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 15)  # now several blocks, whose spans overlap in the texts
+    assert len(list(decontamination._blocks(benchmark, 10))) > 2
+    split_up = decontamination.remove_benchmark(_documents(spark, texts), benchmark)
+    assert split_up.columns == clean.columns and {r["doc_id"]: r["text"] for r in split_up.collect()} == kept
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 1000])
@@ -109,6 +114,17 @@ def test_training_order_round_trip(spark):
     assert {d for r in ordered for d in r["doc_ids"]} == set(range(len(texts)))
 
 
+def test_reading_resumes_at_a_slot(spark, scratch):
+    texts = [_prose(random.Random(i), 40 * i) for i in range(30)]
+    ordered = training_order.training_order(_documents(spark, texts), length=64, per_shard=10)
+    training_order.write_shards(ordered, f"{scratch}/shards")
+    whole = ordered.orderBy("slot").collect()
+    rest = training_order.read_from(spark, f"{scratch}/shards", 25, per_shard=10)
+    assert rest.orderBy("slot").collect() == whole[25:]
+    opened = rest.select("shard", F.input_file_name().alias("file")).distinct().groupBy("shard").count().collect()
+    assert min(r["shard"] for r in opened) == 2 and all(r["count"] == 1 for r in opened)
+
+
 def test_ids_equal_those_of_whole_texts():
     texts = [*ODD, None, "", " \n", "a<|ENDOFTEXT|>b <|endoftext|>", "İstanbul É é.\tx y, z", "don't, 12.5,, ... K.,", "y" * 99 + "."]
     tokens = WordTokens(vocabulary_file())
