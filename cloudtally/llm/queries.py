@@ -17,6 +17,7 @@ from cloudtally.llm.packing import pack
 from cloudtally.llm.personal_data import KINDS, find_personal_data
 from cloudtally.llm.quality_rules import quality_rules
 from cloudtally.llm.training_order import read_from, training_order, write_shards
+from cloudtally.llm.whitening import whiten
 from cloudtally.session import new_run_dir
 
 
@@ -96,3 +97,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.expr(f"cast(size(filter(general, x -> x.rule = {i})) AS bigint)").alias(f"n_{k}") for i, k in enumerate(kinds[:3])]
     return found.select("doc_id", *counts, F.sha2(_written("general", kinds, "rule"), 256).alias("base_sha256"),
                         _written("findings", kinds, "rule").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight greatest principal components of them all, at unit variance.
+
+    Entries become whole numbers, 1024 to the unit.  Embeddings with a NULL or
+    non-finite entry are left out.
+    """
+    finite = "forall(embedding, c -> c IS NOT NULL AND abs(c) < double('infinity'))"
+    whole = "transform(embedding, c -> floor(1024 * cast(c AS double)) + 100000)"
+    return whiten(_table(spark, folder, "embeddings").filter(finite).selectExpr("vec_id", f"{whole} AS vector"))
