@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cloudtally.llm import html_text, language_id, quality_classifier, secret_scan
 from cloudtally.llm.decontamination import benchmark_occurrences
+from cloudtally.llm.lexical_search import search
 from cloudtally.llm.near_duplicates import near_duplicates
 from cloudtally.llm.packing import pack
 from cloudtally.llm.personal_data import KINDS, find_personal_data
@@ -108,3 +109,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     finite = "forall(embedding, c -> c IS NOT NULL AND abs(c) < double('infinity'))"
     whole = "transform(embedding, c -> floor(1024 * cast(c AS double)) + 100000)"
     return whiten(_table(spark, folder, "embeddings").filter(finite).selectExpr("vec_id", f"{whole} AS vector"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
