@@ -88,7 +88,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame
             .mapInPandas(rebuild, "set_id long, shingles array<long>"))
 
 
-class _Tables:
+class StoredTables:
     """Intermediate tables of one run, written to the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession):
@@ -101,7 +101,7 @@ class _Tables:
         return self.spark.read.schema(frame.schema).parquet(path)
 
 
-def connected_components(edges: DataFrame, tables: _Tables) -> DataFrame:
+def connected_components(edges: DataFrame, tables: StoredTables) -> DataFrame:
     """``(set_id, component)`` for every end of the ``(a, b)`` edges; the component is its smallest end.
 
     Each round takes the smallest label among the neighbours and then the label
@@ -202,7 +202,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, size: int = SKETCH_SIZ
     is linked with nothing.  ``component_id`` is the smallest ``doc_id`` of the
     group, whose document is the one kept; rows that repeat a ``doc_id`` stay together.  Other columns are not read.
     """
-    tables = _Tables(documents.sparkSession)
+    tables = StoredTables(documents.sparkSession)
     sketches = tables.keep(_sketches(documents, width, size))
     classes = tables.keep(
         sketches.filter("n_shingles > 0").groupBy("set_id")

@@ -17,6 +17,7 @@ from cloudtally.llm.near_duplicates import near_duplicates
 from cloudtally.llm.packing import pack
 from cloudtally.llm.personal_data import KINDS, find_personal_data
 from cloudtally.llm.quality_rules import quality_rules
+from cloudtally.llm.similar_fingerprints import similar_fingerprints
 from cloudtally.llm.training_order import read_from, training_order, write_shards
 from cloudtally.llm.whitening import whiten
 from cloudtally.session import new_run_dir
@@ -114,3 +115,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that rank highest for the words of each benchmark item."""
     return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of those with similar ones."""
+    return similar_fingerprints(_table(spark, folder, "documents"))
