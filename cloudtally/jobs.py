@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cloudtally.plans import allocations, identity, inventory, projects, refresh, topology, usage
+from cloudtally.plans import allocations, audit, identity, inventory, peaks, projects, refresh, topology, usage
 from cloudtally.session import new_run_dir
 from cloudtally.sources.identities import decode_identities as decode_identity_rows
 from cloudtally.sources.listings import hypervisor_entries, latest_listing
@@ -94,6 +94,18 @@ def zone_usage_month(spark: SparkSession, source_dir: str,
                                    topology.host_zones(src.compute_listings), month[0], month[1], as_of)
 
 
+def peak_allocation(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """The most instances, vCPUs and memory held at any one moment of each day."""
+    return peaks.peak_allocation(_current(_src(spark, source_dir), "created_at", "deleted_at", "vcpus", "memory_mb"), as_of)
+
+
+def research_field_usage(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Monthly instance-days of capacity per organisation and field of research."""
+    src = _src(spark, source_dir)
+    return usage.research_field_usage(_current(src, *_LIFETIME, "project_id"), project_organisation(spark, source_dir),
+                                      allocation_table(spark, source_dir), as_of)
+
+
 def instance_owners(spark: SparkSession, source_dir: str) -> DataFrame:
     """Projects owning instances in the full extract, with their instance counts."""
     return usage.instance_owners(_current(_src(spark, source_dir), "project_id"))
@@ -293,6 +305,39 @@ def allocation_table_incremental(spark: SparkSession, source_dir: str,
         allocations.allocation_pointers(src.projects), since)
 
 
+def expired_allocations(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Projects that still hold instances or volumes after their allocation has ended."""
+    src = _src(spark, source_dir)
+    return allocations.expired_allocations(allocation_table(spark, source_dir), _current(src, *_LIVE, "project_id"),
+                                           src.volumes, as_of)
+
+
+# Audits ------------------------------------------------------------------
+
+def reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values in the reporting tables that name a missing project, user, flavour or instance."""
+    src = _src(spark, source_dir)
+    links = _current(src, "project_id", "user_id", "instance_type_id").selectExpr(
+        "uuid AS id", "project_id", "user_id AS created_by", "instance_type_id AS flavour")  # of the instance table
+    return audit.reference_audit({
+        "instance": links, "project": src.projects,
+        **{name: build(spark, source_dir) for name, build in (
+            ("role", role_table), ("user", user_table), ("flavour", flavour_table), ("volume", volume_table),
+            ("image", image_table), ("allocation", allocation_table))}})
+
+
+def reporting_catalogue(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                        as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Type, completeness and distinct values of every column of the tables stored in ``state_dir``.
+
+    Without ``state_dir`` a full run at ``as_of`` stores them first.
+    """
+    if state_dir is None:
+        state_dir = new_run_dir(spark, "catalogue")
+        full_refresh(spark, source_dir, state_dir, as_of)
+    return audit.column_profile({name: spark.read.parquet(f"{state_dir}/{name}") for name in refresh.REPORTING_TABLES})
+
+
 # Refresh ---------------------------------------------------------------------
 
 def refresh_metadata(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:

@@ -103,3 +103,42 @@ def spread_runs(totals: DataFrame, names: Sequence[str], groups: Sequence[str],
     marked = totals.selectExpr("*", f"{nxt} AS _next").filter(f"({keep}) AND day < _next")
     return marked.selectExpr(
         *groups, "explode(sequence(day, date_sub(_next, 1), INTERVAL 1 DAY)) AS day", *names)
+
+
+def month_changes(spans: DataFrame, measures: dict[str, str], groups: Sequence[str]) -> DataFrame:
+    """Per group and month, what the lifetimes that begin or end in it change.
+
+    For each measure ``n`` there is ``n``, its change from the next month on, and
+    ``part_n``, the change of this month's sum over days.  Both add up, so groups can
+    be merged by summing.  One lifetime makes two events, however long it is.
+    """
+    groups, names = list(groups), list(measures)
+    values = spans.filter("start_day < end_day").selectExpr(
+        *groups, "start_day", "end_day", *[f"{expr} AS {n}" for n, expr in measures.items()])
+    ends = "explode(array(struct(start_day AS day, 1L AS sign), struct(end_day AS day, -1L AS sign))) AS e"
+    events = values.selectExpr(*groups, *names, ends).selectExpr(
+        *groups, "trunc(e.day, 'MM') AS month", "datediff(last_day(e.day), e.day) + 1L AS left",
+        *[f"e.sign * {n} AS {n}" for n in names])
+    parts = events.selectExpr(*groups, "month", *names, *[f"left * {n} AS part_{n}" for n in names])
+    return add_up(parts, [*groups, "month"], [*names, *[f"part_{n}" for n in names]])
+
+
+def add_up(rows: DataFrame, groups: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Sums of ``names`` per group, under the same names."""
+    return rows.groupBy(*groups).agg({n: "sum" for n in names}).selectExpr(*groups, *[f"`sum({n})` AS {n}" for n in names])
+
+
+def month_totals(changes: DataFrame, names: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Per group and month, the sums over its days, from ``month_changes``.
+
+    Months without a change are filled from the one before, up to the last change.
+    """
+    window = f"{_partition(groups)}ORDER BY month"
+    held = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    marked = changes.selectExpr(
+        *groups, "month AS changed", f"coalesce(lead(month) OVER ({window}), add_months(month, 1)) AS next",
+        *names, *[f"part_{n}" for n in names], *[f"sum({n}) {held} AS held_{n}" for n in names])
+    months = marked.selectExpr("*", "explode(sequence(changed, add_months(next, -1), INTERVAL 1 MONTH)) AS month")
+    days = "day(last_day(month))"
+    return months.selectExpr(*groups, "month", *[
+        f"if(month = changed, (held_{n} - {n}) * {days} + part_{n}, held_{n} * {days}) AS {n}" for n in names])

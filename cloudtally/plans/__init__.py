@@ -7,12 +7,17 @@ documents each report in plain SQL and serves as a test oracle.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL text of report ``name``."""
-    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    """The reference SQL text of report ``name``.
+
+    A report that builds on another names it in braces, where its statement is put in.
+    """
+    text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda match: f"(\n{reference_sql(match[1])})", text)
 
 
 def reference_sql_names() -> list[str]:

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudtally.functions.columns import is_personal, ts_lit
+from cloudtally.functions.columns import is_personal, measure, ts_lit
+from cloudtally.plans.inventory import live_instances
 
 # Request statuses that mean an allocation was awarded.
 AWARDED_STATUSES = ["A", "X", "J"]
@@ -93,3 +94,24 @@ def allocation_table(candidates: DataFrame, pointers: DataFrame,
     chosen = winner.select("project_id", *[F.col(f"_w.{c}").alias(c)
                                            for c in ("modified_time", "id", *rest)])
     return chosen.select(*ALLOCATION_COLUMNS).unionByName(unassigned.select(*ALLOCATION_COLUMNS))
+
+
+def expired_allocations(allocations: DataFrame, instances: DataFrame, volumes: DataFrame,
+                        as_of: dt.datetime) -> DataFrame:
+    """Projects whose allocation has ended but that still hold live instances or volumes.
+
+    ``allocations`` has one row per project (``allocation_table``) and ``instances``
+    one current row each.  What a project holds is summed before the join, so the
+    join sees one row per project on every side.
+    """
+    ended = allocations.filter(F.col("project_id").isNotNull() & (F.col("end_date") < ts_lit(as_of))).select(
+        "project_id", F.col("id").alias("allocation_id"), "end_date", "contact_email", "chief_investigator")
+    machines = live_instances(instances).groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("instances"), F.sum(measure(F.col("vcpus"))).alias("vcpus"),
+        F.sum(measure(F.col("memory_mb"))).alias("memory"))
+    disks = volumes.filter((F.col("deleted") == 0) & F.col("deleted_at").isNull()).groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("volumes"), F.sum(measure(F.col("size"))).alias("volume_size"))
+    held = ended.join(machines, "project_id", "left").join(disks, "project_id", "left")
+    return held.filter("instances IS NOT NULL OR volumes IS NOT NULL").select(
+        *ended.columns, *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+                          for c in ("instances", "vcpus", "memory", "volumes", "volume_size")])

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from cloudtally.functions.columns import changed_since
 from cloudtally.operators.intervals import (
+    add_up,
     lifetime_bounds,
+    month_changes,
+    month_totals,
     running_totals,
     signed_events,
     spread_runs,
@@ -193,3 +196,36 @@ def instance_owners(instances: DataFrame) -> DataFrame:
     """Projects that own instances, deleted ones included, with their instance count."""
     return instances.filter("project_id IS NOT NULL").groupBy("project_id") \
         .agg(F.expr("count(1) AS instances"))
+
+
+def research_field_usage(instances: DataFrame, organisations: DataFrame, allocations: DataFrame,
+                         as_of: dt.datetime) -> DataFrame:
+    """Monthly instance-days of capacity per organisation and field of research.
+
+    ``organisations`` names each project's organisation and ``allocations`` its
+    awarded request, whose fields share the project's usage in proportion to their
+    percentages.  Usage without a field or an organisation goes to NULL, so a
+    month's rows add up to its daily usage.  Only groups with an instance-day appear.
+
+    Lifetimes are summed per project and month before the projects' fields are
+    joined, so a project with most of the instances is one row a month there.
+    """
+    measures = {"instance_days": "1L", **_usage_measures()}
+    names = list(measures)
+    changes = month_changes(lifetime_bounds(instances, as_of), measures, ["project_id"])
+    pairs = ", ".join(f"struct(field_of_research_{i} AS field, for_percentage_{i} AS share)" for i in (1, 2, 3))
+    fields = allocations.filter("project_id IS NOT NULL").selectExpr(
+        "project_id", f"filter(array({pairs}), p -> p.field IS NOT NULL AND p.share > 0) AS fields")
+    groups = ["organisation", "fields"]
+    placed = changes.join(organisations, "project_id", "left").join(fields, "project_id", "left")
+    merged = add_up(placed, [*groups, "month"], [*names, *[f"part_{n}" for n in names]])
+    months = month_totals(merged, names, groups).filter("instance_days > 0")
+    shared = months.selectExpr(
+        "*", "aggregate(fields, 0D, (sum, p) -> sum + p.share) AS whole",
+        "explode(if(size(fields) > 0, fields, array(struct(CAST(NULL AS STRING) AS field, CAST(NULL AS INT) AS share)))) AS p")
+    weight = "coalesce(p.share / whole, 1D)"
+    return shared.selectExpr("month", "organisation", "p.field AS field_of_research",
+                             *[f"{weight} * {n} AS {n}" for n in USAGE_COLUMNS]) \
+        .groupBy("month", "organisation", "field_of_research").agg(
+            F.sum("vcpus").alias("vcpu_days"), F.sum("memory").alias("memory_mb_days"),
+            F.sum("local_storage").alias("storage_gb_days"))
