@@ -401,6 +401,25 @@ def stream_instance_upsert(spark: SparkSession, source_dir: str,
     return instance_stream.read_instance_table(spark, f"{run_dir}/table")
 
 
+def compact_instance_table(spark: SparkSession, source_dir: str, run_dir: str | None = None,
+                           upto: dt.datetime = WATERMARK) -> DataFrame:
+    """Take the instance extracts up to a date into a base snapshot and keep later ones in its change log.
+
+    Returns the table that base and log give together, after checking it against
+    the full log.  The folder and restarts are as in ``stream_instance_upsert``.
+    """
+    run_dir = run_dir or new_run_dir(spark, "compact_instance_table")
+    table = f"{run_dir}/table"
+    later = f"coalesce(extracted_at >= TIMESTAMP_NTZ'{upto}', false)"
+    for part, rows in (("history", f"NOT {later}"), ("later", later)):
+        extracts = instance_stream.source_stream(spark, source_dir, "vm_instances").filter(rows)
+        instance_stream.start_instance_upsert(extracts, table, f"{run_dir}/checkpoint-{part}").awaitTermination()
+        if part == "history":
+            instance_stream.compact_instance_table(spark, table)
+    instance_stream.check_compaction(spark, table)
+    return instance_stream.read_instance_table(spark, table)
+
+
 def stream_presence(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
     """Consume listing records as a stream into the topology tables; returns the hypervisor table."""
     run_dir = run_dir or new_run_dir(spark, "stream_presence")

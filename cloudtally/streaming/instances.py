@@ -6,7 +6,8 @@ is the newest row per ``uuid`` across the log, so a row read twice, a
 replayed batch or a late row older than the stored one changes nothing,
 and rows are never removed.  Every batch costs time in proportion to the
 batch, not to the table.  ``compact_instance_table`` folds the log into one
-base snapshot so reads stay proportional to the table.
+base snapshot so reads stay proportional to the table; the stream does so itself
+whenever ``COMPACT_EVERY`` batches have gathered since the last time.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from cloudtally.sources.tables import SOURCE_SCHEMAS
 from cloudtally.streaming.store import append_batch, batch_key, committed_batches, is_folder, new_batch_dir
 
 INSTANCE_SCHEMA = SOURCE_SCHEMAS["vm_instances"]
+COMPACT_EVERY = 50
 
 
 def source_stream(spark: SparkSession, landing_dir: str, table: str,
@@ -47,10 +49,16 @@ def append_instances(batch: DataFrame, table_dir: str, key: str) -> None:
 
 
 def start_instance_upsert(extracts: DataFrame, table_dir: str, checkpoint_dir: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Start the stream that appends each batch's newest rows per uuid to the change log."""
+                          trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Start the stream that appends each batch's newest rows per uuid to the change log.
+
+    Once ``compact_every`` batches lie beside the base snapshot, they are folded into a new one.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_instances(batch, table_dir, batch_key(batch.sparkSession, checkpoint_dir, batch_id))
+        spark = batch.sparkSession
+        append_instances(batch, table_dir, batch_key(spark, checkpoint_dir, batch_id))
+        if len(_current_folders(spark, table_dir)[1]) >= compact_every:
+            compact_instance_table(spark, table_dir)
 
     return (
         extracts.writeStream.foreachBatch(apply)
@@ -60,19 +68,35 @@ def start_instance_upsert(extracts: DataFrame, table_dir: str, checkpoint_dir: s
     )
 
 
-def read_instance_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The keyed instance table: the newest row per uuid over base and change log."""
+def _current_folders(spark: SparkSession, table_dir: str) -> tuple[list[str], list[str]]:
+    """The newest base snapshot, if any, and the change folders after it."""
     changes = committed_batches(spark, f"{table_dir}/changes").values()
-    bases = list(committed_batches(spark, f"{table_dir}/base").values())
-    if bases:
-        upto, base = bases[-1]
-        folders = [base] + [f for b, f in changes if b > upto]
-    else:
-        folders = [f for _, f in changes]
+    upto, base = max(committed_batches(spark, f"{table_dir}/base").values(), default=(-1, None))
+    return [base] if base else [], [folder for number, folder in changes if number > upto]
+
+
+def _newest_rows(spark: SparkSession, folders: list[str]) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], INSTANCE_SCHEMA)
-    rows = spark.read.schema(INSTANCE_SCHEMA).parquet(*folders)
-    return latest_per_key(rows, "uuid", "extracted_at")
+    return latest_per_key(spark.read.schema(INSTANCE_SCHEMA).parquet(*folders), "uuid", "extracted_at")
+
+
+def read_instance_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The keyed instance table: the newest row per uuid over base and change log."""
+    base, changes = _current_folders(spark, table_dir)
+    return _newest_rows(spark, [*base, *changes])
+
+
+def check_compaction(spark: SparkSession, table_dir: str) -> None:
+    """Fail unless the base and the changes after it give the same table as the full change log.
+
+    Each side has a row once, so equal tables hold every row twice between them.
+    """
+    log = [folder for _, folder in committed_batches(spark, f"{table_dir}/changes").values()]
+    both = _newest_rows(spark, log).unionByName(read_instance_table(spark, table_dir))
+    wrong = both.groupBy(*both.columns).count().filter("count != 2").limit(5).collect()
+    if wrong:
+        raise RuntimeError(f"the compacted table differs from its change log, for example in {wrong[0]['uuid']}")
 
 
 def compact_instance_table(spark: SparkSession, table_dir: str) -> str | None:

@@ -111,3 +111,31 @@ def test_folder_tables_new_checkpoints_and_early_compaction_lose_nothing(spark,
     assert spark_rows(got) == spark_rows(jobs.current_instances(spark, odd).select(*got.columns))
     with pytest.raises(FileNotFoundError):
         instance_stream.source_stream(spark, scratch, "vm_instances")
+
+
+@pytest.mark.parametrize("every", [1, 2, 50])
+def test_compaction_at_any_time_gives_the_same_table(spark, data_root, scratch, every):
+    odd = os.path.join(data_root, "odd")
+    land, table = os.path.join(scratch, "land"), os.path.join(scratch, "table")
+    os.makedirs(land)
+    files = _land(os.path.join(odd, "vm_instances.parquet"), land, "vm_instances", "extracted_at", 5)
+    for age, f in enumerate(files):  # the newest extracts land first
+        os.utime(f, (1_700_000_000 - 1000 * age,) * 2)
+    stream = instance_stream.source_stream(spark, land, "vm_instances", "vm_instances-*.parquet", 1)
+    start = lambda *args: instance_stream.start_instance_upsert(*args, compact_every=every)
+    _run(start, stream, table, os.path.join(scratch, "ckpt"))
+    bases = instance_stream.committed_batches(spark, f"{table}/base")
+    assert len(bases) == 5 // every
+    instance_stream.check_compaction(spark, table)
+    got = instance_stream.read_instance_table(spark, table)
+    assert spark_rows(got) == spark_rows(jobs.current_instances(spark, odd).select(*got.columns))
+
+
+def test_a_wrong_base_is_noticed(spark, data_root, scratch):
+    odd, table = os.path.join(data_root, "odd"), os.path.join(scratch, "run", "table")
+    got = jobs.compact_instance_table(spark, odd, os.path.join(scratch, "run"))
+    assert spark_rows(got) == spark_rows(jobs.current_instances(spark, odd).select(*got.columns))
+    upto, key = 99, "0" * 32 + "-0"
+    got.limit(got.count() - 1).write.parquet(instance_stream.new_batch_dir(f"{table}/base", upto, key))
+    with pytest.raises(RuntimeError, match="differs"):
+        instance_stream.check_compaction(spark, table)
