@@ -1,13 +1,14 @@
 """Near-duplicate documents from SimHash fingerprints of 64 bits.
 
-A fingerprint's bits are counted in segments of two.  The counts are a point whose
-Manhattan distance from another point is never more than the number of bits in
-which their fingerprints differ, so points of linked fingerprints lie close by.
+A fingerprint's bits are counted in segments of two, and once more in segments that
+begin one bit later.  Either way, the Manhattan distance between the counts of two
+fingerprints is never more than the number of bits in which they differ, so the
+points of linked fingerprints lie close by.
 
-The 32 coordinates form eight groups.  Points at most four apart differ in at most
-four groups, so they share a cell in at least one of the 70 grids that four of the
-groups span, and joining the cells finds them all.  Pairs in a cell then meet the
-bound on the distance and last the fingerprints themselves.
+The coordinates form eight groups, one for each byte.  Four differing bits touch at
+most four groups, so linked points share a cell in at least one of the 70 grids that
+four of the groups span, and joining the cells finds them all.  Pairs in a cell then
+meet the bound on the distance and last the fingerprints themselves.
 
 Equal fingerprints are one point.  In a cell with many similar points, each is first
 compared with a few pivots, which joins most of them into one component; then only
@@ -33,7 +34,7 @@ from cloudtally.llm.words import encoded
 WIDTH = 4
 SEED = 42
 MOST_APART = 4
-GROUPS = 8  # of eight bits each, that is, four counts
+GROUPS = 8  # of eight bits each, that is, four counts of either kind
 PAIRED = 0x5555555555555555  # the low bit of every segment
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -75,12 +76,21 @@ def manhattan(one: str, other: str) -> str:
     return f"(bit_count({low} & {PAIRED}L) + 2 * bit_count({high} & ~{low} & {PAIRED}L))"
 
 
+def turned(fingerprint: str) -> str:
+    """The fingerprint with each byte's lowest bit put at its top, as a SQL expression."""
+    return f"((shiftrightunsigned({fingerprint}, 1) & {0x7F7F7F7F7F7F7F7F}L) | shiftleft({fingerprint} & {0x0101010101010101}L, 7))"
+
+
 def _cells(points: DataFrame) -> DataFrame:
     """``grid, cell, fingerprint, counts`` for each point and grid."""
     groups = [0xFF << (64 // GROUPS * i) for i in range(GROUPS)]
     masks = np.array([sum(some) for some in combinations(groups, GROUPS - MOST_APART)], np.uint64).view(np.int64)
-    spread = f"posexplode(transform(array({', '.join(f'{mask}L' for mask in masks.tolist())}), m -> m & counts)) AS (grid, cell)"
-    return points.selectExpr("fingerprint", f"{segment_counts('fingerprint')} AS counts").selectExpr("*", spread)
+    # One small row makes 70, so they are made in many tasks.
+    dealt = points.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    counts = dealt.selectExpr("fingerprint", f"{segment_counts('fingerprint')} AS counts",
+                              f"{segment_counts(turned('fingerprint'))} AS later")
+    cells = f"transform(array({', '.join(f'{m}L' for m in masks.tolist())}), m -> xxhash64(counts & m, later & m))"
+    return counts.selectExpr("fingerprint", "counts", f"posexplode({cells}) AS (grid, cell)")
 
 
 def _linked(pairs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cloudtally.llm import queries
-from cloudtally.llm.similar_fingerprints import fingerprint, manhattan, segment_counts, similar_fingerprints
+from cloudtally.llm.similar_fingerprints import fingerprint, manhattan, segment_counts, similar_fingerprints, turned
 
 
 def _plain_fingerprint(text):
@@ -59,8 +59,9 @@ def test_distance_of_counts_is_a_lower_bound(spark):
     rng = random.Random(4)
     rows = [(rng.getrandbits(64) - 2**63, rng.getrandbits(64) - 2**63) for _ in range(300)] + [(-1, 0), (-(2**63), 1)]
     frame = spark.createDataFrame(rows, "a long, b long").select(
-        "*", F.expr(manhattan(segment_counts("a"), segment_counts("b"))).alias("apart"))
-    for a, b, apart in frame.collect():
+        "*", F.expr(manhattan(segment_counts("a"), segment_counts("b"))).alias("apart"), F.expr(turned("a")).alias("turned"))
+    for a, b, apart, moved in frame.collect():
+        assert (moved % 2**64).to_bytes(8) == bytes(x >> 1 | (x & 1) << 7 for x in (a % 2**64).to_bytes(8))
         counts = [[(n >> i & 3).bit_count() for i in range(0, 64, 2)] for n in (a % 2**64, b % 2**64)]
         assert apart == sum(abs(x - y) for x, y in zip(*counts)) <= ((a ^ b) % 2**64).bit_count()
 
