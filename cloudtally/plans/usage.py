@@ -80,6 +80,39 @@ def daily_usage(instances: DataFrame, as_of: dt.datetime) -> DataFrame:
     return _daily_series(spans, as_of)
 
 
+def usage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day, how usage changes when some instances' rows ``before`` become the rows ``after``.
+
+    ``started`` counts creations, counted or not, as the first day of usage is that of
+    the earliest one.  Open lifetimes have no end here, so the changes hold for any run.
+    """
+    names = ["started", *USAGE_COLUMNS]
+
+    def events(instances: DataFrame, sign: str) -> DataFrame:
+        values = instances.filter("created_at IS NOT NULL").selectExpr(
+            "to_date(created_at) AS begin", "to_date(deleted_at) AS end",
+            *[f"{sign} * ({e}) AS {n}" for n, e in _usage_measures().items()])
+        counted = "(end IS NULL OR begin < end)"
+        begins = ", ".join(f"if({counted}, {n}, 0L) AS {n}" for n in USAGE_COLUMNS)
+        ends = ", ".join(f"if({counted}, -{n}, 0L) AS {n}" for n in USAGE_COLUMNS)
+        return values.selectExpr(f"inline(array(struct(begin AS day, {sign}L AS started, {begins}), "
+                                 f"struct(end AS day, 0L AS started, {ends})))").filter("day IS NOT NULL")
+
+    return merge_changes(events(before, "-1").unionAll(events(after, "1")).select("day", *names))
+
+
+def merge_changes(changes: DataFrame) -> DataFrame:
+    """Changes summed per day, without days on which nothing remains."""
+    names = ["started", *USAGE_COLUMNS]
+    return add_up(changes, ["day"], names).filter(" OR ".join(f"{n} != 0" for n in names))
+
+
+def usage_from_changes(changes: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Daily usage up to the day before ``as_of`` from all changes since the beginning."""
+    return spread_runs(running_totals(changes, USAGE_COLUMNS), USAGE_COLUMNS, [], until=as_of.date()) \
+        .select("day", *USAGE_COLUMNS)
+
+
 def instance_batch(instances: DataFrame, since: dt.datetime, as_of: dt.datetime) -> DataFrame:
     """Instances live at ``as_of`` or changed after ``since``: an incremental extract."""
     return instances.filter(changed_since(F.col("deleted_at"), F.col("updated_at"), since, as_of))

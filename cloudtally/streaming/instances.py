@@ -13,6 +13,7 @@ whenever ``COMPACT_EVERY`` batches have gathered since the last time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cloudtally.operators.keyed import latest_per_key
@@ -21,6 +22,8 @@ from cloudtally.streaming.store import append_batch, batch_key, committed_batche
 
 INSTANCE_SCHEMA = SOURCE_SCHEMAS["vm_instances"]
 COMPACT_EVERY = 50
+BUCKETS = 64  # parts of a base snapshot by uuid, so that looking up a few instances opens a few of them
+_BUCKET = f"CAST(pmod(xxhash64(uuid), {BUCKETS}) AS INT)"
 
 
 def source_stream(spark: SparkSession, landing_dir: str, table: str,
@@ -57,8 +60,7 @@ def start_instance_upsert(extracts: DataFrame, table_dir: str, checkpoint_dir: s
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         append_instances(batch, table_dir, batch_key(spark, checkpoint_dir, batch_id))
-        if len(_current_folders(spark, table_dir)[1]) >= compact_every:
-            compact_instance_table(spark, table_dir)
+        compact_if_due(spark, table_dir, compact_every)
 
     return (
         extracts.writeStream.foreachBatch(apply)
@@ -75,16 +77,41 @@ def _current_folders(spark: SparkSession, table_dir: str) -> tuple[list[str], li
     return [base] if base else [], [folder for number, folder in changes if number > upto]
 
 
-def _newest_rows(spark: SparkSession, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], INSTANCE_SCHEMA)
-    return latest_per_key(spark.read.schema(INSTANCE_SCHEMA).parquet(*folders), "uuid", "extracted_at")
+def _rows(spark: SparkSession, base: list[str], changes: list[str], buckets: list[int] | None = None) -> DataFrame:
+    """All stored versions in some folders; of the base only the given buckets."""
+    rows = spark.createDataFrame([], INSTANCE_SCHEMA)
+    if changes:
+        rows = spark.read.schema(INSTANCE_SCHEMA).parquet(*changes)
+    if base:
+        stored = spark.read.schema(f"{_columns()}, bucket INT").parquet(*base)
+        if buckets is not None:
+            stored = stored.filter(F.col("bucket").isin(buckets))
+        rows = rows.unionByName(stored.drop("bucket"))
+    return rows
+
+
+def _columns() -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in INSTANCE_SCHEMA)
 
 
 def read_instance_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed instance table: the newest row per uuid over base and change log."""
+    return latest_per_key(_rows(spark, *_current_folders(spark, table_dir)), "uuid", "extracted_at")
+
+
+def changed_instances(spark: SparkSession, table_dir: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """The current rows of a stored batch's instances before that batch, and with it.
+
+    ``key`` names a batch that isn't in the base yet.  Earlier versions are found by a
+    semi-join with the batch's ids, which leaves the table where it is.
+    """
+    own = committed_batches(spark, f"{table_dir}/changes")[key][1]
+    batch = spark.read.schema(INSTANCE_SCHEMA).parquet(own)
     base, changes = _current_folders(spark, table_dir)
-    return _newest_rows(spark, [*base, *changes])
+    buckets = [row[0] for row in batch.selectExpr(_BUCKET).distinct().collect()] if base else []
+    known = _rows(spark, base, [folder for folder in changes if folder != own], buckets)
+    before = latest_per_key(known.join(batch.select("uuid"), "uuid", "left_semi"), "uuid", "extracted_at")
+    return before, latest_per_key(before.unionByName(batch), "uuid", "extracted_at")
 
 
 def check_compaction(spark: SparkSession, table_dir: str) -> None:
@@ -93,12 +120,18 @@ def check_compaction(spark: SparkSession, table_dir: str) -> None:
     Each side has a row once, so equal tables hold every row twice between them.
     """
     log = [folder for _, folder in committed_batches(spark, f"{table_dir}/changes").values()]
-    both = _newest_rows(spark, log).unionByName(read_instance_table(spark, table_dir))
+    both = latest_per_key(_rows(spark, [], log), "uuid", "extracted_at").unionByName(read_instance_table(spark, table_dir))
     wrong = both.groupBy(*both.columns).count().filter("count != 2").limit(5).collect()
     if wrong:
         raise RuntimeError(f"the compacted table differs from its change log, for example in {wrong[0]['uuid']}")
 
 
+def compact_if_due(spark: SparkSession, table_dir: str, every: int = COMPACT_EVERY) -> None:
+    """Fold the change log into a new base once ``every`` batches lie beside the last one."""
+    if len(_current_folders(spark, table_dir)[1]) >= every:
+        compact_instance_table(spark, table_dir)
+
+
 def compact_instance_table(spark: SparkSession, table_dir: str) -> str | None:
     """Write the current table as a new base snapshot and return its folder.
 
@@ -114,5 +147,6 @@ def compact_instance_table(spark: SparkSession, table_dir: str) -> str | None:
     if key in stored:
         return stored[key][1]
     folder = new_batch_dir(f"{table_dir}/base", upto, key)
-    read_instance_table(spark, table_dir).write.mode("errorifexists").parquet(folder)
+    read_instance_table(spark, table_dir).withColumn("bucket", F.expr(_BUCKET)).repartition(BUCKETS, "bucket") \
+        .write.mode("errorifexists").partitionBy("bucket").parquet(folder)
     return folder

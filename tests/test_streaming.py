@@ -1,12 +1,15 @@
 """Streaming jobs equal their batch counterparts, across restarts and replayed files."""
 
+import datetime as dt
 import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cloudtally import jobs
+from cloudtally.plans import usage
 from cloudtally.streaming import instances as instance_stream
 from cloudtally.streaming import presence as presence_stream
 from cloudtally.streaming import usage as usage_stream
@@ -72,10 +75,28 @@ def test_usage_stream_absorbs_late_rows(spark, data_root, scratch):
             name = os.path.basename(f).replace(".parquet", f"-{order}.parquet")
             os.link(f, os.path.join(land, name))
         stream = instance_stream.source_stream(spark, land, "vm_instances", "vm_instances-*.parquet", 1)
-        _run(usage_stream.start_usage, stream, usage_dir, f"{ckpt}{order}", jobs.RUN_CLOCK)  # the second stream starts over
+        start = lambda *args: usage_stream.start_usage(*args, jobs.RUN_CLOCK, compact_every=3)
+        _run(start, stream, usage_dir, f"{ckpt}{order}")  # the second stream starts over
     got = usage_stream.read_usage(spark, usage_dir)
-    want = jobs.daily_usage(spark, os.path.join(data_root, "odd"))
-    assert spark_rows(got) == spark_rows(want)
+    odd = os.path.join(data_root, "odd")
+    assert len(instance_stream.committed_batches(spark, f"{usage_dir}/instances/base")) == 2
+    assert spark_rows(got) == spark_rows(jobs.daily_usage(spark, odd))
+    earlier = jobs.WATERMARK  # deletions after it are known, but count only from their day on
+    assert spark_rows(usage_stream.read_usage(spark, usage_dir, earlier)) == spark_rows(jobs.daily_usage(spark, odd, earlier))
+
+
+def test_changed_versions_replace_each_other_in_usage(spark):
+    """Corrections of a creation day, a deletion undone and rows that vanish from all days."""
+    cols = "created_at timestamp_ntz, deleted_at timestamp_ntz, vcpus int, memory_mb int, root_gb int, ephemeral_gb int"
+    d = dt.datetime
+    before = [(d(2020, 1, 1, 5), d(2020, 1, 4), 1, 1, 1, 1), (d(2020, 1, 2), d(2020, 1, 2, 9), 5, 5, 5, 5), (None, None, 9, 9, 9, 9)]
+    after = [(d(2020, 1, 3, 5), None, 2, 1, 1, 1), (d(2020, 1, 2), d(2020, 1, 6), 5, None, 5, 5), (d(2020, 1, 5), None, 1, 1, 1, 1)]
+    old, new = (spark.createDataFrame(rows, cols) for rows in (before, after))
+    first = usage.usage_changes(old.limit(0), old)
+    both = usage.merge_changes(first.unionByName(usage.usage_changes(old, new)))
+    for changes, rows in ((first, old), (both, new)):
+        want = usage.daily_usage(rows, d(2020, 1, 8))
+        assert spark_rows(usage.usage_from_changes(changes, d(2020, 1, 8))) == spark_rows(want)
 
 
 def test_presence_stream_equals_batch(spark, data_root, scratch):
@@ -136,6 +157,7 @@ def test_a_wrong_base_is_noticed(spark, data_root, scratch):
     got = jobs.compact_instance_table(spark, odd, os.path.join(scratch, "run"))
     assert spark_rows(got) == spark_rows(jobs.current_instances(spark, odd).select(*got.columns))
     upto, key = 99, "0" * 32 + "-0"
-    got.limit(got.count() - 1).write.parquet(instance_stream.new_batch_dir(f"{table}/base", upto, key))
+    got.limit(got.count() - 1).withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(
+        instance_stream.new_batch_dir(f"{table}/base", upto, key))
     with pytest.raises(RuntimeError, match="differs"):
         instance_stream.check_compaction(spark, table)
