@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cloudtally.plans import allocations, audit, identity, inventory, peaks, projects, refresh, topology, usage
+from cloudtally.plans import (activity, allocations, audit, identity, inventory, peaks, projects, refresh, revisions,
+                              topology, usage, utilisation)
 from cloudtally.session import new_run_dir
 from cloudtally.sources.identities import decode_identities as decode_identity_rows
 from cloudtally.sources.listings import hypervisor_entries, latest_listing
@@ -106,6 +107,24 @@ def research_field_usage(spark: SparkSession, source_dir: str, as_of: dt.datetim
                                       allocation_table(spark, source_dir), as_of)
 
 
+def usage_revisions(spark: SparkSession, source_dir: str,
+                    runs: tuple[dt.date, dt.date] = (dt.date(2026, 4, 1), RUN_CLOCK.date())) -> DataFrame:
+    """Every value under which a day's usage was published by a run at each midnight of a period."""
+    return revisions.usage_revisions(_src(spark, source_dir).vm_instances, *runs)
+
+
+def active_users(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Users and projects with running instances in each month, per organisation and for the whole cloud."""
+    instances = _current(_src(spark, source_dir), "created_at", "deleted_at", "user_id", "project_id")
+    return activity.active_users(instances, project_organisation(spark, source_dir), as_of)
+
+
+def ghost_instances(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Instances still recorded as live on retired hosts."""
+    src = _src(spark, source_dir)
+    return activity.ghost_instances(_current(src, *_LIVE, "created_at", "host", "project_id"), src.compute_nodes, as_of)
+
+
 def instance_owners(spark: SparkSession, source_dir: str) -> DataFrame:
     """Projects owning instances in the full extract, with their instance counts."""
     return usage.instance_owners(_current(_src(spark, source_dir), "project_id"))
@@ -148,6 +167,19 @@ def zone_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
     return topology.zone_capacity(_src(spark, source_dir).compute_listings)
 
 
+def zone_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allocated against physical capacity of each zone at every poll."""
+    src = _src(spark, source_dir)
+    return utilisation.zone_utilisation(_current(src, "created_at", "deleted_at", "vcpus", "memory_mb", "host"),
+                                        src.compute_listings)
+
+
+def hypervisors_from_nodes(spark: SparkSession, source_dir: str, since: dt.datetime | None = WATERMARK,
+                           as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Hypervisors from the compute nodes' own records, in service at ``as_of`` or changed after ``since``."""
+    return topology.hypervisors_from_nodes(_src(spark, source_dir).compute_nodes, since, as_of)
+
+
 def restamp_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hypervisor table with zones rewritten from the current host-to-zone map."""
     listings = _src(spark, source_dir).compute_listings
@@ -312,6 +344,13 @@ def expired_allocations(spark: SparkSession, source_dir: str, as_of: dt.datetime
                                            src.volumes, as_of)
 
 
+def allocation_usage(spark: SparkSession, source_dir: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """What each awarded allocation used over its term against its project's quota."""
+    return utilisation.allocation_usage(
+        allocation_table(spark, source_dir), _current(_src(spark, source_dir), *_LIFETIME, "project_id"),
+        project_quotas(spark, source_dir), as_of)
+
+
 # Audits ------------------------------------------------------------------
 
 def reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,12 +66,3 @@ def advance_presence(
         (F.col("active") & ~has_polls).alias("active"),
     )
     return unseen.unionByName(fresh)
-
-
-def sync_presence(target: DataFrame, snapshot: DataFrame, keys: Sequence[str],
-                  as_of_col, payload: Sequence[str] = ()) -> DataFrame:
-    """Apply one whole listing taken at ``as_of_col``: listed keys become active, others inactive."""
-    spark = snapshot.sparkSession
-    poll = spark.range(1).select(as_of_col.alias("snapshot_at"))
-    sightings = snapshot.select(*keys, *payload).withColumn("snapshot_at", as_of_col)
-    return advance_presence(target, sightings, poll, keys, payload)

@@ -58,11 +58,13 @@ def allocation_pointers(projects: DataFrame) -> DataFrame:
     """
     kept = projects.filter(~is_personal(F.col("name"))
                            & F.lower("extra").contains("allocation_id"))
-    # As the only element of a list, so that text behind the object makes it invalid.
+    # Read as the only element of a list and as the only member of an object, as text behind it breaks one of them.
+    member_text = F.from_json(F.concat(F.lit('{"x":'), "extra", F.lit("}")), "x STRING", {"allowSingleQuotes": "false"})["x"]
+
     def member(kind: str):
         found = F.from_json(F.concat(F.lit("["), "extra", F.lit("]")), f"array<struct<allocation_id: {kind}>>",
                             {"allowSingleQuotes": "false"})
-        return F.when(F.size(found) == 1, F.get(found, F.lit(0))["allocation_id"])
+        return F.when((F.size(found) == 1) & member_text.isNotNull(), F.get(found, F.lit(0))["allocation_id"])
 
     as_number, as_text = member("BIGINT"), member("STRING")
     digits = F.when(as_text.rlike("^[0-9]+$"), as_text.try_cast("bigint"))

@@ -47,7 +47,7 @@ def current_instances(extracts: DataFrame, columns: list[str] | None = None) ->
     return latest_per_key(extracts, "uuid", "extracted_at")
 
 
-def _usage_measures() -> dict[str, str]:
+def usage_measures() -> dict[str, str]:
     """Measures as SQL expressions over instance rows; a NULL adds nothing."""
     return {
         "vcpus": "coalesce(CAST(vcpus AS BIGINT), 0L)",
@@ -64,7 +64,7 @@ def _daily_series(spans: DataFrame, as_of: dt.datetime, anchor=None) -> DataFram
     Both windows see only the per-day rows, so the instances are scanned
     and shuffled once.
     """
-    deltas = signed_events(spans, _usage_measures(), mark_starts=anchor is None, anchor=anchor)
+    deltas = signed_events(spans, usage_measures(), mark_starts=anchor is None, anchor=anchor)
     totals = running_totals(deltas, USAGE_COLUMNS)
     return spread_runs(totals, USAGE_COLUMNS, [], until=as_of.date())
 
@@ -80,25 +80,25 @@ def daily_usage(instances: DataFrame, as_of: dt.datetime) -> DataFrame:
     return _daily_series(spans, as_of)
 
 
-def usage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per day, how usage changes when some instances' rows ``before`` become the rows ``after``.
+def usage_events(instances: DataFrame, keep: list[str] = []) -> DataFrame:
+    """``day`` and the changes of usage on it, for the begin and end of every instance row.
 
     ``started`` counts creations, counted or not, as the first day of usage is that of
-    the earliest one.  Open lifetimes have no end here, so the changes hold for any run.
+    the earliest one.  Open lifetimes have no end here, so the events hold for any run.
     """
-    names = ["started", *USAGE_COLUMNS]
+    values = instances.filter("created_at IS NOT NULL").selectExpr(
+        *keep, "to_date(created_at) AS begin", "to_date(deleted_at) AS end", *[f"{e} AS {n}" for n, e in usage_measures().items()])
+    counted = "(end IS NULL OR begin < end)"
+    begins = ", ".join(f"if({counted}, {n}, 0L) AS {n}" for n in USAGE_COLUMNS)
+    ends = ", ".join(f"if({counted}, -{n}, 0L) AS {n}" for n in USAGE_COLUMNS)
+    return values.selectExpr(*keep, f"inline(array(struct(begin AS day, 1L AS started, {begins}), "
+                                    f"struct(end AS day, 0L AS started, {ends})))").filter("day IS NOT NULL")
 
-    def events(instances: DataFrame, sign: str) -> DataFrame:
-        values = instances.filter("created_at IS NOT NULL").selectExpr(
-            "to_date(created_at) AS begin", "to_date(deleted_at) AS end",
-            *[f"{sign} * ({e}) AS {n}" for n, e in _usage_measures().items()])
-        counted = "(end IS NULL OR begin < end)"
-        begins = ", ".join(f"if({counted}, {n}, 0L) AS {n}" for n in USAGE_COLUMNS)
-        ends = ", ".join(f"if({counted}, -{n}, 0L) AS {n}" for n in USAGE_COLUMNS)
-        return values.selectExpr(f"inline(array(struct(begin AS day, {sign}L AS started, {begins}), "
-                                 f"struct(end AS day, 0L AS started, {ends})))").filter("day IS NOT NULL")
 
-    return merge_changes(events(before, "-1").unionAll(events(after, "1")).select("day", *names))
+def usage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day, how usage changes when some instances' rows ``before`` become the rows ``after``."""
+    taken = usage_events(before).selectExpr("day", *[f"-{n} AS {n}" for n in ["started", *USAGE_COLUMNS]])
+    return merge_changes(taken.unionByName(usage_events(after)))
 
 
 def merge_changes(changes: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def _grouped_daily_series(instances: DataFrame, group: str, as_of: dt.datetime)
     windows then see at most one row per group and change day.
     """
     spans = lifetime_bounds(instances, as_of)
-    measures = {"instances": "1L", **_usage_measures()}
+    measures = {"instances": "1L", **usage_measures()}
     names = list(measures)
     deltas = signed_events(spans, measures, [group])
     totals = running_totals(deltas, names, [group])
@@ -194,7 +194,7 @@ def period_usage(instances: DataFrame, groups: list[str], first_day: dt.date,
     hi = f"least(end_day, DATE'{(last_day + dt.timedelta(days=1)).isoformat()}')"
     per_instance = spans.selectExpr(
         *groups, f"CAST(datediff({hi}, {lo}) AS BIGINT) AS days",
-        *[f"{e} AS {n}" for n, e in _usage_measures().items()]).filter("days > 0")
+        *[f"{e} AS {n}" for n, e in usage_measures().items()]).filter("days > 0")
     return per_instance.groupBy(*groups).agg(
         F.expr("count(1) AS instances"),
         F.expr("sum(days) AS instance_days"),
@@ -243,7 +243,7 @@ def research_field_usage(instances: DataFrame, organisations: DataFrame, allocat
     Lifetimes are summed per project and month before the projects' fields are
     joined, so a project with most of the instances is one row a month there.
     """
-    measures = {"instance_days": "1L", **_usage_measures()}
+    measures = {"instance_days": "1L", **usage_measures()}
     names = list(measures)
     changes = month_changes(lifetime_bounds(instances, as_of), measures, ["project_id"])
     pairs = ", ".join(f"struct(field_of_research_{i} AS field, for_percentage_{i} AS share)" for i in (1, 2, 3))

@@ -50,6 +50,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("aggregates", T.ArrayType(AGGREGATE_ITEM)),
         ("hypervisors", T.ArrayType(HYPERVISOR_ITEM)),
     ),
+    "compute_nodes": _schema(
+        ("id", _L), ("hypervisor_hostname", _S), ("host_ip", _S), ("vcpus", _I), ("memory_mb", _I),
+        ("local_gb", _I), ("updated_at", _TS), ("deleted_at", _TS),
+    ),
     "projects": _schema(
         ("id", _S), ("name", _S), ("description", _S), ("enabled", _I), ("domain_id", _S),
         ("extra", _S),

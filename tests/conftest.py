@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 SOURCE_TABLES = [
-    "role_names", "flavours", "compute_listings", "projects", "accounts", "identities", "grants",
+    "role_names", "flavours", "compute_listings", "compute_nodes", "projects", "accounts", "identities", "grants",
     "quota_limits", "vm_instances", "volumes", "images", "allocation_requests",
 ]
 

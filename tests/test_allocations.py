@@ -47,7 +47,9 @@ def test_pointer_forms(spark):
         ("k", "x", '{"allocation_id": " 9"}'),
         ("l", "x", "{'allocation_id': 5}"), ("m", "x", '{"allocation_id": 5} xyz'),
         ("n", "x", '{"allocation_id": 5}, {"allocation_id": 6}'),
+        ("o", "x", '{"allocation_id": 5}]'), ("p", "x", '{"allocation_id": 5}}'), ("q", "x", ' {"allocation_id": 5} '),
+        ("r", "x", '{"allocation_id": 5}],[{"k": 1}'),
     ])
     got = {r["project_id"]: r["allocation_id"] for r in allocations.allocation_pointers(projects).collect()}
     assert got == {"a": 12, "b": 13, "c": 14, "d": None, "e": None, "f": None, "i": None, "k": None,
-                   "l": None, "m": None, "n": None}
+                   "l": None, "m": None, "n": None, "o": None, "p": None, "q": 5, "r": None}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cloudtally import jobs
 from cloudtally.operators.keyed import latest_per_key, upsert
-from cloudtally.operators.presence import advance_presence, sync_presence
+from cloudtally.operators.presence import advance_presence
 from cloudtally.plans import topology
 from cloudtally.sources.tables import SOURCE_SCHEMAS
 from tests.compare import normalise
@@ -37,32 +37,16 @@ def test_latest_per_key_handles_repeats_and_null_keys(spark):
     assert rows(latest_per_key(df, "uuid", "t")) == normalise([(None, 5, "x"), ("u", 2, "new")])
 
 
-def _stored(spark, tables, folder):
-    """Write tables and read them back, as a stored state would be."""
-    out = []
-    for i, df in enumerate(tables):
-        df.write.parquet(f"{folder}/{i}")
-        out.append(spark.read.parquet(f"{folder}/{i}"))
-    return tuple(out)
-
-
 def test_presence_fold_in_two_runs_equals_rebuild(spark, data_root, scratch):
-    listings = spark.read.schema(SOURCE_SCHEMAS["compute_listings"]).parquet(
-        os.path.join(data_root, "odd", "compute_listings.parquet"))
-    stamps = sorted({r[0] for r in listings.select("snapshot_at").collect()})
-    middle = stamps[len(stamps) // 2]
-    first = listings.filter(F.col("snapshot_at") <= F.lit(middle))
-    second = listings.filter(F.col("snapshot_at") > F.lit(middle))
-    state = _stored(spark, (topology.aggregate_table(first), topology.aggregate_host_presence(first),
-                            topology.hypervisor_presence(first)), f"{scratch}/first")
-    folded = _stored(spark, topology.apply_listing(*state, second), f"{scratch}/folded")
-    replayed = topology.apply_listing(*folded, listings)
-    for got, want in zip(folded, (topology.aggregate_table(listings),
-                                  topology.aggregate_host_presence(listings),
-                                  topology.hypervisor_presence(listings))):
-        assert rows(got.select(*want.columns)) == rows(want)
-    for got, again in zip(folded, replayed):
-        assert rows(again.select(*got.columns)) == rows(got)
+    log = jobs.membership_log(spark, os.path.join(data_root, "odd")).filter("availability_zone != ''")
+    keys = ["id", "availability_zone", "host"]
+    sightings, polls = log.select("snapshot_at", *keys), log.select("snapshot_at").distinct()
+    stamps = sorted(r[0] for r in polls.collect())
+    later = F.col("snapshot_at") > F.lit(stamps[len(stamps) // 2])
+    advance_presence(None, sightings.filter(~later), polls.filter(~later), keys).write.parquet(f"{scratch}/state")
+    state = spark.read.parquet(f"{scratch}/state")
+    folded = advance_presence(state, sightings.filter(later), polls.filter(later), keys)
+    assert rows(folded) == rows(advance_presence(None, sightings, polls, keys).select(*folded.columns))
 
 
 def test_presence_marks_vanished_keys_at_the_next_poll(spark):
@@ -116,8 +100,8 @@ def test_memberships_from_stored_tables_are_those_of_the_latest_listing(spark, d
 def test_one_listing_marks_its_keys_active_and_the_others_inactive(spark):
     stored = spark.createDataFrame([("a", D(2020, 1, 1), True), ("b", D(2020, 1, 1), True), ("c", D(2019, 1, 1), False)],
                                    "host string, last_seen timestamp_ntz, active boolean")
-    listed = spark.createDataFrame([("a",), ("d",)], "host string")
-    got = sync_presence(stored, listed, ["host"], F.lit(D(2020, 1, 2)).cast("timestamp_ntz"))
+    listed = spark.createDataFrame([(D(2020, 1, 2), "a"), (D(2020, 1, 2), "d")], "snapshot_at timestamp_ntz, host string")
+    got = advance_presence(stored, listed, listed.select("snapshot_at"), ["host"])
     assert rows(got.select("host", "last_seen", "active")) == normalise([
         ("a", D(2020, 1, 2), True), ("b", D(2020, 1, 2), False), ("c", D(2019, 1, 1), False), ("d", D(2020, 1, 2), True)])
 
@@ -138,3 +122,15 @@ def test_restamp_moves_hosts_to_current_zone(spark, data_root):
             assert r["availability_zone"] == zones[r["host"]]
     keys = restamped.groupBy("id", "availability_zone", "host").count()
     assert keys.filter("count > 1").count() == 0
+
+
+def test_nodes_in_service_or_changed_become_hypervisors(spark, data_root):
+    path = os.path.join(data_root, "odd")
+    nodes = spark.read.parquet(f"{path}/compute_nodes.parquet").collect()
+    recent = [n for n in nodes if n["deleted_at"] is None or n["deleted_at"] > jobs.WATERMARK
+              or (n["updated_at"] or D.min) > jobs.WATERMARK]
+    got = jobs.hypervisors_from_nodes(spark, path).collect()
+    assert 0 < len(got) == len(recent) < len(nodes)
+    assert {(r["id"], r["availability_zone"], r["host"]) for r in got} == {
+        (n["id"], "nova", n["hypervisor_hostname"].split(".")[0]) for n in recent}
+    assert len(jobs.hypervisors_from_nodes(spark, path, since=None).collect()) == len(nodes)
