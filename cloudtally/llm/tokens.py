@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 END_OF_TEXT = 2
-CACHED_PIECES = 200_000  # about 40 MB
+CACHED_PIECES = 400_000  # about 80 MB
 LONGEST_CACHED = 40
 BYTES_AT_ONCE = 4_000_000
 

@@ -110,7 +110,8 @@ def training_order(documents: DataFrame, key: int = 0, vocabulary: str | None =
     spark = documents.sparkSession
     cut = _sequences(documents, vocabulary_file(vocabulary), length)
     folder = new_run_dir(spark, "training-order")
-    cut.write.parquet(folder)
+    # All tokens lie here once more until the shards are written, so they are packed tightly.
+    cut.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "5").parquet(folder)
     cut = spark.read.schema(cut.schema).parquet(folder)
     ends = cut.groupBy("task").count().orderBy("task").toPandas()  # one row for each task
     firsts = dict(zip(ends["task"].tolist(), (ends["count"].cumsum() - ends["count"]).tolist()))
