@@ -1,29 +1,36 @@
 """Main text of web pages by boosted trees over DOM nodes.
 
 Each element of a page is described by its tag, the words of its attributes and
-those of its ancestors, its depth, its place among its siblings, and the amount
-of text, links and elements below it.  Gradient-boosted trees, trained here,
-give the chance that the element belongs to the article.
+those of its ancestors, its depth, its place among its siblings, its share of the
+page's prose, and the amount of text, links and elements below it.
+Gradient-boosted trees, trained here, give the chance that the element belongs to
+the article.
 
 Elements are then decided together.  An element under a dropped one is dropped
 too, so of all choices that keep this rule the likeliest is taken, in one pass
 up the tree and one down.
 
-The trees learn from pages whose markup says where the article is (``article``
-or ``main`` elements); on other pages the density and position features decide.
+Words such as "sidebar" name the surroundings of an article, but also wrappers that
+hold both.  So they count only where most of the prose lies elsewhere.
+
+The trees learn from the place of the prose: elements inside an ``article`` or
+``main`` element, or else those inside the smallest element that holds most of it
+whose text no other page of the host repeats.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 600
+PAGES_OF_A_HOST = 4
 LONGEST_SAMPLED = 60_000
 TREES = 24
 DEPTH = 3
@@ -38,11 +45,20 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Elements for the surroundings of an article.
 SURROUNDING = {"nav", "footer", "header", "aside", "form", "menu", "dialog", "fieldset"}
+ALWAYS_SURROUNDING = {"nav", "footer", "aside", "menu", "dialog"}
 CONTENT = {"article", "main"}
+WHOLE_PAGE = {"", "html", "body"}  # these hold the article and its surroundings alike
+HEADINGS = {"h1", "h2", "h3"}
+# Elements that end an open one of the kind, unless an element of the second set lies between them.
+IMPLIED_ENDS = {
+    "p": {"div", "article", "section", "main", "td", "li", "body", "blockquote", *SURROUNDING},
+    **{tag: {"ul", "ol", "table", "dl", "select"} for tag in ("li", "tr", "td", "th", "dt", "dd", "option")},
+}
 # Words in class, id and role attributes that name surroundings of an article.
 SURROUNDING_WORDS = set("""ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies disqus footer header
     login menu modal nav navbar navigation newsletter notice popup promo related reply share sharing sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split())
+COMMENT_WORDS = {"comment", "comments", "disqus", "reply"}
 CONTENT_WORDS = set("article body content entry main post story text".split())
 _WORD = re.compile(r"[a-z]+")
 
@@ -50,51 +66,69 @@ _WORD = re.compile(r"[a-z]+")
 class Node:
     """One element with its children and the text between them."""
 
-    __slots__ = ("tag", "words", "parent", "parts", "depth", "text", "links", "below")
+    __slots__ = ("tag", "words", "parent", "parts", "depth", "near", "text", "links", "below", "heading", "outside")
 
     def __init__(self, tag: str, words: set[str], parent: Node | None):
         self.tag, self.words, self.parent = tag, words, parent
         self.parts: list[Node | str] = []
         self.depth = parent.depth + 1 if parent else 0
         self.text = self.links = self.below = 0
+        self.heading = self.outside = False
+        near = parent.near if parent else {}  # by kind, the open element that a new one of the kind would end
+        if tag in IMPLIED_ENDS or any(tag in IMPLIED_ENDS[kind] for kind in near):
+            near = {kind: node for kind, node in near.items() if tag not in IMPLIED_ENDS[kind]}
+            if tag in IMPLIED_ENDS:
+                near[tag] = self
+        self.near: dict[str, Node] = near
 
 
 class _Builder(HTMLParser):
-    """Builds a tree from markup as found: missing end tags are implied, stray ones ignored."""
+    """Builds a tree from markup as found: missing end tags are implied, stray ones ignored.
+
+    Open elements are found by their tag, so the time grows with the length of the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("", set(), None)
-        self.nodes = [self.root]
+        self.nodes, self.open = [self.root], defaultdict(list)
 
-    def _close(self, tag: str, stop: set[str]) -> None:
-        node = self.at
-        while node.parent and node.tag != tag and node.tag not in stop:
-            node = node.parent
-        if node.parent and node.tag == tag:
-            self.at = node.parent
+    def _end(self, node: Node | None) -> None:
+        while node and self.at is not node.parent:
+            self.open[self.at.tag].pop()
+            self.at = self.at.parent
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
-            self._close("p", {"div", "article", "section", "main", "td", "li", "body", "blockquote", *SURROUNDING})
-        if tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
-            self._close(tag, {"ul", "ol", "table", "dl", "select"})
-        words = {w for k, v in attributes if k in ("class", "id", "role") and v for w in _WORD.findall(v.lower())}
+    def _begin(self, tag: str, words: set[str]) -> None:
         node = Node(tag, words, self.at)
         self.at.parts.append(node)
         if tag not in VOID:
             self.nodes.append(node)
+            self.open[tag].append(node)
             self.at = node
 
+    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag in ("html", "body") and self.open[tag]:
+            return
+        if tag not in INLINE:
+            self._end(self.at.near.get("p"))
+        elif self.at.tag in WHOLE_PAGE:
+            self._begin("p", set())
+        if tag != "p" and tag in IMPLIED_ENDS:
+            self._end(self.at.near.get(tag))
+        self._begin(tag, {w for k, v in attributes if k in ("class", "id", "role") and v for w in _WORD.findall(v.lower())})
+
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
         if tag not in VOID and tag not in ("p", "div"):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        self._close(tag, set())
+        if self.open[tag]:
+            self._end(self.open[tag][-1])
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag in WHOLE_PAGE and data.strip():  # loose text is a paragraph
+            self._begin("p", set())
         self.at.parts.append(data)
 
 
@@ -105,25 +139,67 @@ def parse(html: str | None) -> list[Node]:
     builder.close()
     for node in reversed(builder.nodes):
         if node.tag not in SILENT:
-            node.text += sum(len(p) for p in node.parts if isinstance(p, str))
+            node.text += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+            node.heading = node.heading or node.tag in HEADINGS
             if node.parent:
                 node.parent.text += node.text
                 node.parent.links += node.text if node.tag == "a" else node.links
                 node.parent.below += node.below + 1
+                node.parent.heading = node.parent.heading or node.heading
+    _mark_surroundings(builder.nodes)
     return builder.nodes
 
 
+def _mark_surroundings(nodes: list[Node]) -> None:
+    """Set ``outside`` for elements that surround the article by their tag or words.
+
+    The elements that look so are taken by their prose, most first.  One whose prose
+    outweighs by far all that lies outside of such elements holds the article itself.
+    """
+    def looks_so(node: Node, in_content: bool) -> bool:
+        if node.tag == "header" and in_content and node.heading:
+            return False  # the article's own title
+        return node.tag in SURROUNDING or bool(node.words & SURROUNDING_WORDS)
+
+    prose = lambda node: node.text - node.links
+    free, around, content = {}, {}, {}  # by element: prose outside of inner surroundings, the next surrounding above, in article
+    for node in nodes:
+        content[id(node)] = node.tag in CONTENT or bool(node.parent) and content[id(node.parent)]
+        above = node.parent and (node.parent if node.parent.outside else around[id(node.parent)])
+        around[id(node)] = above
+        node.outside = node.tag not in WHOLE_PAGE and node.tag not in SILENT and looks_so(node, content[id(node)])
+    for node in reversed(nodes):
+        free[id(node)] = free.get(id(node), 0) + prose(node) - sum(
+            prose(part) for part in node.parts if isinstance(part, Node) and part.tag not in SILENT)
+        if node.parent and not node.outside and node.tag not in SILENT:
+            free[id(node.parent)] = free.get(id(node.parent), 0) + free[id(node)]
+    elsewhere = free[id(nodes[0])]
+    for node in sorted((n for n in nodes if n.outside), key=prose, reverse=True):
+        above = around[id(node)]
+        while above and not above.outside:
+            above = around[id(node)] = around[id(above)]
+        if above or node.tag in ALWAYS_SURROUNDING:
+            continue
+        comments = bool(node.words & COMMENT_WORDS)
+        plain = node.tag in CONTENT and not comments
+        if prose(node) > (20 if comments else 1 if plain else 4) * elsewhere + (0 if plain else 200):
+            node.outside = False
+            elsewhere += free[id(node)]
+
+
 def describe(nodes: list[Node]) -> np.ndarray:
     """One row of small whole-number features for each element."""
-    rows, inherited, places = np.zeros((len(nodes), 14), np.uint8), {}, {}
+    rows, inherited, places = np.zeros((len(nodes), 15), np.uint8), {}, {}
+    prose = max(1, nodes[0].text - nodes[0].links)
     for row, node in zip(rows, nodes):
-        over = inherited.get(id(node.parent), (0, 0, 0, 0))
-        own = (node.tag in SURROUNDING, bool(node.words & SURROUNDING_WORDS), node.tag in CONTENT, bool(node.words & CONTENT_WORDS))
+        over = inherited.get(id(node.parent), (0, 0, 0))
+        own = (node.outside, node.tag in CONTENT, bool(node.words & CONTENT_WORDS))
         inherited[id(node)] = all_over = tuple(a or b for a, b in zip(own, over))
         place = places[id(node.parent)] = places.get(id(node.parent), -1) + 1
         siblings = len(node.parent.parts) if node.parent else 1
-        row[:] = (*all_over, *own[:2], min(node.depth, 15), min(node.text, 4095).bit_length(), 10 * node.links // max(node.text, 1),
-                  min(15, 200 * node.below // max(node.text, 1)), min(place, 15), min(siblings, 15), node.tag == "p", node.tag in INLINE)
+        row[:] = (*all_over, node.outside, node.tag in SURROUNDING, min(node.depth, 15), min(node.text, 4095).bit_length(),
+                  10 * node.links // max(node.text, 1), min(15, 200 * node.below // max(node.text, 1)), min(place, 15),
+                  min(siblings, 15), node.tag == "p", node.tag in INLINE, node.heading, 15 * (node.text - node.links) // prose)
     return rows
 
 
@@ -163,17 +239,20 @@ class BoostedTrees:
 
 
 def decide(nodes: list[Node], scores: np.ndarray) -> set[int]:
-    """The elements to keep: of all sets without a kept element under a dropped one, the likeliest."""
+    """The elements to keep: of all sets without a kept element under a dropped one, the likeliest.
+
+    What runs on within a line, such as a link or bold text, stays with its line.
+    """
+    follows = lambda node: node.tag in INLINE and not node.outside
     gain: dict[int, float] = {}
     for node, score in zip(reversed(nodes), reversed(scores.tolist())):
-        free = node.tag in ("", "html", "body")  # these hold the article and its surroundings alike
-        total = gain.get(id(node), 0.0) + (0.0 if free else score)
+        total = gain.get(id(node), 0.0) + (0.0 if node.tag in WHOLE_PAGE or follows(node) else score)
         gain[id(node)] = total
         if node.parent and total > 0:
             gain[id(node.parent)] = gain.get(id(node.parent), 0.0) + total
     kept: set[int] = set()
     for node in nodes:
-        if node.tag not in SILENT and (node.parent is None or id(node.parent) in kept and gain[id(node)] > 0):
+        if node.tag not in SILENT and (node.parent is None or id(node.parent) in kept and (gain[id(node)] > 0 or follows(node))):
             kept.add(id(node))
     return kept
 
@@ -206,28 +285,59 @@ def blocks(nodes: list[Node], kept: set[int]) -> list[str]:
     return found
 
 
-def _marked(nodes: list[Node]) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of a page's elements, where its markup says which is the article.
+def _labelled(nodes: list[Node], repeated: set[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of a page's elements.
 
-    Each element comes three times: as it is, as on a page without such markup,
-    and as on one whose article element wraps the whole page.  So the trees also
-    learn to tell by the other features.
+    Each element comes four times: as it is, as on a page without ``article`` and
+    ``main`` elements, as on one whose article element wraps the whole page, and as on
+    one where no tag or word names the surroundings.  So the trees also learn to tell by
+    the other features.
     """
     rows = describe(nodes)
-    known = np.array([n.tag not in ("", "html", "body") and n.tag not in SILENT for n in nodes])
-    inside = (rows[:, 2] > 0) & (rows[:, 0] == 0) & (rows[:, 1] == 0)
-    if not (rows[:, 2] > 0).any():
-        return rows[:0], inside[:0]
-    copies = np.tile(rows[known], (3, 1, 1))
-    copies[1, :, 2], copies[2, :, 2] = 0, 1
-    return copies.reshape(-1, rows.shape[1]), np.tile(inside[known], 3)
+    inside = rows[:, 1] > 0
+    if not (inside & (rows[:, 0] == 0)).any():
+        most = [n for n in nodes if 10 * (n.text - n.links) >= 6 * (nodes[0].text - nodes[0].links)]
+        core = {id(max(most, key=lambda n: n.depth))}
+        for i, node in enumerate(nodes):
+            if id(node) in core or id(node.parent) in core:
+                core.add(id(node))
+                inside[i] = _own_text(node) not in repeated
+    inside &= rows[:, 0] == 0
+    known = np.array([n.tag not in WHOLE_PAGE and n.tag not in SILENT for n in nodes])
+    copies = np.tile(rows[known], (4, 1, 1))
+    copies[1, :, 1], copies[2, :, 1] = 0, 1
+    copies[3][:, [0, 1, 3, 4]] = 0
+    return copies.reshape(-1, rows.shape[1]), np.tile(inside[known], 4)
+
+
+def _own_text(node: Node) -> str:
+    return " ".join(" ".join(p for p in node.parts if isinstance(p, str)).split())
+
+
+def _sample(pages: DataFrame, size: int) -> list[tuple[str, str]]:
+    """Host and markup of at most ``size`` pages, drawn by hashes: some hosts, and a few pages of each."""
+    short = pages.filter(f"length(html) <= {LONGEST_SAMPLED}")
+    hosts = short.selectExpr("page_id", r"coalesce(regexp_extract(url, '//([^/]*)', 1), '') AS host")
+    few = hosts.selectExpr("*", "row_number() OVER (PARTITION BY host ORDER BY xxhash64(page_id), page_id) AS turn").filter(
+        F.col("turn") <= PAGES_OF_A_HOST)
+    drawn = few.orderBy(F.xxhash64("host"), "turn").limit(size)
+    found = short.join(F.broadcast(drawn), "page_id").select("host", "html")
+    return sorted(tuple(row) for row in found.limit(size).collect())
 
 
 def fit(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BoostedTrees | None:
-    """Train on the elements of at most ``sample`` pages that mark their article; None if none does."""
-    some = pages.select("html").filter(f"html ILIKE '%<article%' OR html ILIKE '%<main%'").filter(f"length(html) <= {LONGEST_SAMPLED}")
-    found = [_marked(parse(html)) for html in some.limit(sample).toPandas()["html"]]
-    features, target = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros((0, 14)), np.zeros(0))
+    """Train on the elements of at most ``sample`` pages with prose; None if there are none."""
+    parsed = [(host, parse(html)) for host, html in _sample(pages, sample)]
+    holders: dict[tuple[str, str], set[int]] = defaultdict(set)
+    for i, (host, nodes) in enumerate(parsed):
+        for node in nodes:
+            holders[host, _own_text(node)].add(i)
+    repeated: dict[str, set[str]] = defaultdict(set)
+    for (host, text), some in holders.items():
+        if text and len(some) > 1:
+            repeated[host].add(text)
+    found = [_labelled(nodes, repeated[host]) for host, nodes in parsed if nodes[0].text > nodes[0].links]
+    features, target = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros((0, 15)), np.zeros(0))
     return BoostedTrees(features, target.astype(float)) if len(target) else None
 
 
@@ -236,16 +346,15 @@ def extract_text(pages: DataFrame, trees: BoostedTrees | None) -> DataFrame:
 
     Blocks are joined by line feeds, with one space for each run of white space
     inside them.  A NULL or empty page, or one without an article, has empty
-    text.  Without trees everything but silent elements is kept.  Other columns
-    are not read.
+    text.  Without trees everything but silent elements is kept.  Very long pages
+    are read whole, in time proportional to their length.  Other columns are not read.
     """
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = []
-            for html in batch["html"]:
-                nodes = parse(html)
-                scores = trees.scores(describe(nodes)) if trees else np.ones(len(nodes))
-                texts.append("\n".join(blocks(nodes, decide(nodes, scores))))
-            yield pd.DataFrame({"page_id": batch["page_id"].array, "url": batch["url"].array, "text": texts})
-
-    return pages.select("page_id", "url", "html").mapInPandas(extract, "page_id long, url string, text string")
+    def extract(pages: pd.Series) -> pd.Series:
+        texts = []
+        for html in pages:
+            nodes = parse(html)
+            scores = trees.scores(describe(nodes)) if trees else np.ones(len(nodes))
+            texts.append("\n".join(blocks(nodes, decide(nodes, scores))))
+        return pd.Series(texts, dtype=object)
+
+    return pages.select("page_id", "url", F.pandas_udf(extract, "string").asNondeterministic()("html").alias("text"))

@@ -4,9 +4,11 @@ All texts here are made up, those with personal data, secrets and repeated or
 broken characters included.
 """
 
+import html
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cloudtally.llm import (decontamination, html_text, language_id, near_duplicates, packing, personal_data,
-                            quality_classifier, quality_rules, secret_scan, training_order)
+                            quality_classifier, quality_rules, queries, secret_scan, training_order)
 from cloudtally.llm.tokens import WordTokens, vocabulary_file
 
 ODD = [None, "", " \n\t ", "one", "é", "a b c d", "\U0001f600 x\x00y", "word " * 3000]
@@ -286,6 +288,52 @@ def test_page_text(spark):
     assert found[41] == found[42] == ""
 
 
+@pytest.fixture(scope="module")
+def page_trees(spark, data_root):
+    return html_text.fit(spark.read.parquet(f"{data_root}/sf0.01/pages.parquet"))
+
+
+PROSE = "Some quite ordinary prose about boats, harbours and the weather at sea. " * 12
+
+
+# Made-up pages; each has an article of the title T and the prose.
+@pytest.mark.parametrize("page", [
+    "<html><body class='has-sidebar'><nav><a>Home</a></nav><article><h1>T</h1><p>{}</article><footer>c</footer>",
+    "<body><header>Site</header><main class='with-sidebar'><h1>T</h1><p>{}</main><aside>Other stories</aside>",
+    "<body><div class=ad>Buy now</div><article class='post related-work'><h1>T</h1><p>{}</article>",
+    "<body><form id=all><div class=menu><a>a</a></div><div id=content><h1>T</h1><p>{}</div><div class=footer>c</div></form>",
+    "<body><header><a>Site</a></header><article><header><h1>T</h1></header><p>{}</article>",
+    "<body><nav><a>Home</a></nav><h1>T</h1>{}<footer>c</footer>",
+    "<body><div id=top><a>a</a> <a>b</a></div><div class=wrap><h1>T</h1><p>{}</div><div class=comments><p>I disagree.</div>",
+    "<body><article><h1>T</h1><p>{0}</article><section class=comments><article class=comment><p>{0}</article></section>",
+])
+def test_articles_are_found_in_pages_of_many_forms(page_trees, page):
+    text = PROSE.replace("boats", "<a href=/b>boats</a>").replace("quite", "<b>quite</b>")
+    nodes = html_text.parse(page.format(text))
+    kept = html_text.decide(nodes, page_trees.scores(html_text.describe(nodes)))
+    assert html_text.blocks(nodes, kept) == ["T", PROSE.strip()]
+
+
+@pytest.mark.parametrize("page", ["<b>" * 20000 + "</i>" * 20000, "<p><td>" + "<b>" * 20000 + "<hr>" * 20000, "<div class=sidebar>" * 20000])
+def test_long_pages_are_read_in_proportion(page):
+    begin = time.process_time()
+    html_text.describe(html_text.parse(page))
+    assert time.process_time() - begin < 5  # minutes, if every end tag looked through all open elements
+
+
+def test_page_query_gives_the_text_of_the_article(spark, data_root):
+    folder = f"{data_root}/odd"
+    found = {r["page_id"]: r for r in queries.page_texts(spark, folder).collect()}
+    pages = spark.read.parquet(f"{folder}/pages.parquet").collect()
+    assert found.keys() == {p["page_id"] for p in pages}
+    for page in pages:
+        article = re.search("<article>(.*?)</article>", page["html"] or "", re.S)
+        plain = re.sub("<br>", " ", article[1]) if article else ""
+        lines = [" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in re.split(r"</?(?:p|h1)>", plain)]
+        text = "\n".join(filter(None, lines))
+        assert (found[page["page_id"]]["text"], found[page["page_id"]]["n_chars"]) == (text, len(text))
+
+
 def test_pipeline_keeps_texts_without_known_languages(spark):
     documents = spark.createDataFrame([(i, text, None) for i, text in enumerate([*ODD, "12 34 !"])], "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, documents, "")
