@@ -288,10 +288,10 @@ def blocks(nodes: list[Node], kept: set[int]) -> list[str]:
 def _labelled(nodes: list[Node], repeated: set[str]) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of a page's elements.
 
-    Each element comes four times: as it is, as on a page without ``article`` and
-    ``main`` elements, as on one whose article element wraps the whole page, and as on
-    one where no tag or word names the surroundings.  So the trees also learn to tell by
-    the other features.
+    Each element comes five times: as it is, as on a page without ``article`` and
+    ``main`` elements, as on one whose article element wraps the whole page, as on one
+    where no tag or word names the surroundings, and as on one whose article lies loose
+    among them.  So the trees also learn to tell by the other features.
     """
     rows = describe(nodes)
     inside = rows[:, 1] > 0
@@ -304,10 +304,13 @@ def _labelled(nodes: list[Node], repeated: set[str]) -> tuple[np.ndarray, np.nda
                 inside[i] = _own_text(node) not in repeated
     inside &= rows[:, 0] == 0
     known = np.array([n.tag not in WHOLE_PAGE and n.tag not in SILENT for n in nodes])
-    copies = np.tile(rows[known], (4, 1, 1))
+    copies = np.tile(rows[known], (5, 1, 1))
     copies[1, :, 1], copies[2, :, 1] = 0, 1
     copies[3][:, [0, 1, 3, 4]] = 0
-    return copies.reshape(-1, rows.shape[1]), np.tile(inside[known], 4)
+    copies[4][:, [1, 2]] = 0
+    depth = copies[4, :, 5]
+    copies[4, :, 5] = np.where(inside[known], np.maximum(depth, 2) - 2, depth)
+    return copies.reshape(-1, rows.shape[1]), np.tile(inside[known], 5)
 
 
 def _own_text(node: Node) -> str:
