@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudtally.llm.words import encoded
+from cloudtally.llm.words import encoded, map_documents
 from cloudtally.session import new_run_dir
 
 WINDOW = 10
@@ -208,7 +208,7 @@ def benchmark_occurrences(documents: DataFrame, benchmark: DataFrame, window: in
                     part["items"] = [sorted({*old, *new}) for old, new in zip(part["items"], items)]
                     yield part
 
-        return frame.mapInPandas(run, schema)
+        return map_documents(frame, run, schema)
 
     blocks = _blocks(benchmark, window)
     phrases = next(blocks)

@@ -18,8 +18,12 @@ candidates unless it is most of their text.
 Every member of a list is compared with a few pivots drawn from it, so a large
 group of copies costs a few pairs a member and falls into one component.  Pairs
 within one component need no comparison.  The pairs left over, between different
-components, are then all compared, so no link is lost; a bound on their symmetric
+components, are compared too, so no link is lost; a bound on their symmetric
 difference, from one parity bit per hash residue, drops most of them in the join.
+
+Where many documents are still left in a list, such as those that share a template but
+little else, their full sets are indexed instead, by the rarest shingles only: so many
+that two sets without a common one among them differ too much.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cloudtally.llm.words import encoded, hash_windows, hash_words
+from cloudtally.llm.words import encoded, hash_windows, hash_words, map_documents
 from cloudtally.session import new_run_dir
 
 SKETCH_SIZE = 64
@@ -41,6 +45,8 @@ LEAST_SHARED = 30  # of 64 values; fewer are shared at similarity 0.75 about onc
 PERCENT = 75
 PIVOTS = 6
 PIVOT_ROUNDS = 2
+MOST_COMPARED = 100  # members of a list that are compared with each other
+SIZE_STEP = 1.03  # sets are indexed for partners of each size, in steps of this factor
 PARITY_BITS = 1024
 MEMBER = ("set_id", "n_shingles", "parity")
 
@@ -72,7 +78,7 @@ def _sketches(documents: DataFrame, width: int, size: int) -> DataFrame:
                 "parity": [_parity(s) for s in sets],
             })
 
-    return documents.select("doc_id", "text").mapInPandas(
+    return map_documents(documents.select("doc_id", "text"),
         sketch, "doc_id long, n_shingles long, set_id long, sketch array<long>, parity array<long>")
 
 
@@ -183,41 +189,94 @@ def _pivot_pairs(lists: DataFrame, seed: int, percent: int) -> DataFrame:
             .select(F.least("pivot.set_id", "set_id").alias("a"), F.greatest("pivot.set_id", "set_id").alias("b")))
 
 
-def _remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
+def _rarest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id, component, n_shingles, value, own, other``: where all similar ones of the given sets meet.
+
+    For each size that a similar partner may have, the two must share so many shingles
+    that one is among the rarest of both, all but that many and one more.  ``value``
+    is such a shingle, ``own`` stands for the set's size and ``other`` for its partner's.
+    Shingles of one set only are the rarest of all and need no list.
+    """
+    values = members.select("set_id").join(sets, "set_id").select("set_id", F.explode("shingles").alias("value"))
+    shared = values.groupBy("value").agg(F.count("*").alias("sets")).filter("sets > 1")
+    found = values.join(shared, "value").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("sets", "value"))).alias("found"))
+    step = lambda size: f"CAST(floor(ln({size}) / ln({SIZE_STEP}D)) AS INT)"
+    least = f"ceil({percent} * n_shingles / 100)"
+    sized = members.join(found, "set_id").selectExpr(
+        "*", f"{step('n_shingles')} AS own",
+        f"explode(sequence({step(least)}, {step(f'floor(100 * n_shingles / {percent})')})) AS other")
+    common = f"ceil({percent} * (n_shingles + greatest({least}, floor(pow({SIZE_STEP}D, other)))) / {100 + percent})"
+    return (sized.withColumn("room", F.expr(f"CAST(size(found) - {common} + 1 AS INT)")).filter("room > 0")
+            .selectExpr("set_id", "component", "n_shingles", "own", "other", "explode(slice(found, 1, room)) AS at")
+            .selectExpr("set_id", "component", "n_shingles", "at.value AS value", "own", "other"))
+
+
+def _across(lists: DataFrame) -> DataFrame:
+    """Pairs of sets that meet and are in different components; those within a list's largest one are never made."""
+    lists = lists.selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
+    keys = ["value", "low", "high"]
+    sizes = lists.groupBy(*keys, "component").count()
+    largest = sizes.groupBy(*keys).agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                                       F.count("*").alias("components")).filter("components > 1").drop("components")
+    one = lists.join(largest, keys).filter("component != largest").selectExpr(
+        "value", "own", "other", "set_id AS a", "component AS component_a", "largest")
+    partner = lists.selectExpr("value", "other AS own", "own AS other", "set_id AS b", "component AS component_b")
+    return (one.join(partner, ["value", "own", "other"]).filter("component_b = largest OR component_a < component_b")
+            .filter("component_a != component_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+
+
+def _remaining_pairs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Every pair between components that may be similar, from the first list in which it meets."""
+    crowded = lists.groupBy("value").count().filter(F.col("count") > MOST_COMPARED).select("value")
+    members = lists.join(crowded, "value", "left_semi").select("set_id", "n_shingles", "component").distinct()
+    rare = _across(_rarest(members, sets, percent))
+
+    lists = lists.join(crowded, "value", "left_anti")
     lists = lists.join(lists.groupBy("set_id").agg(F.collect_list("value").alias("values")), "set_id")
     one, other = (lists.select("value", *(F.col(c).alias(f"{c}_{end}") for c in (*MEMBER, "component", "values"))) for end in "ab")
     first = F.array_min(F.array_intersect("values_a", "values_b")) == one["value"]
     maybe = F.expr(_may_be_similar("n_shingles_a", "n_shingles_b", "parity_a", "parity_b", percent))
     return (one.join(other, (one["value"] == other["value"]) & (F.col("component_a") < F.col("component_b")) & maybe & first)
-            .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")))
+            .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))).union(rare)
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, size: int = SKETCH_SIZE,
-                    least: int = LEAST_SHARED, percent: int = PERCENT) -> DataFrame:
+                    least: int = LEAST_SHARED, percent: int = PERCENT, exact: bool = False) -> DataFrame:
     """Group documents linked, directly or through others, by similar shingle sets.
 
     Returns ``doc_id, n_shingles, component_id, kept`` for every row.  A text of
     fewer than ``width`` words is one shingle; a NULL or empty text has none and
     is linked with nothing.  ``component_id`` is the smallest ``doc_id`` of the
-    group, whose document is the one kept; rows that repeat a ``doc_id`` stay together.  Other columns are not read.
+    group, whose document is the one kept.  Rows that repeat a ``doc_id`` are linked
+    by their own texts.  Very long texts are read whole.  Other columns are not read.
+
+    Sketches miss a pair right at ``percent`` about once in 100,000.  With ``exact`` the
+    full sets are indexed from the start and none is missed, at several times the cost.
     """
     tables = StoredTables(documents.sparkSession)
     sketches = tables.keep(_sketches(documents, width, size))
     classes = tables.keep(
         sketches.filter("n_shingles > 0").groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity")))
-    listed = tables.keep(_listed(classes, size, least, percent))
-    met = listed.join(listed.groupBy("value").count().filter("count > 1").select("value"), "value")
-    met = tables.keep(met.join(classes.select("set_id", "parity"), "set_id"))
-    wanted = met.select("set_id").distinct().join(classes, "set_id").select("doc_id", "set_id")
+    if exact:
+        wanted, least = classes.select("doc_id", "set_id"), 0
+    else:
+        listed = tables.keep(_listed(classes, size, least, percent))
+        met = listed.join(listed.groupBy("value").count().filter("count > 1").select("value"), "value")
+        met = tables.keep(met.join(classes.select("set_id", "parity"), "set_id"))
+        wanted = met.select("set_id").distinct().join(classes, "set_id").select("doc_id", "set_id")
     sets = tables.keep(_full_sets(documents, wanted, width).dropDuplicates(["set_id"]))
+    if exact:
+        alone = classes.select("set_id", "n_shingles", "parity", F.col("set_id").alias("component"))
+        met = _rarest(alone, sets, percent).selectExpr(
+            "set_id", "n_shingles", "xxhash64(value, least(own, other), greatest(own, other)) AS value")
+        met = tables.keep(met.join(classes.select("set_id", "parity"), "set_id"))
 
     check = lambda pairs: tables.keep(_verified(pairs.distinct(), classes, sets, size, least, percent))
     links, groups = [], None
     for turn in range(PIVOT_ROUNDS + 1):
         lists = tables.keep(_mixed_lists(met, groups))
-        new = check(_pivot_pairs(lists, turn, percent) if turn < PIVOT_ROUNDS else _remaining_pairs(lists, percent))
+        new = check(_pivot_pairs(lists, turn, percent) if turn < PIVOT_ROUNDS else _remaining_pairs(lists, sets, percent))
         if not new.isEmpty():
             links.append(new)
             groups = connected_components(reduce(DataFrame.union, links), tables)

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cloudtally.llm.words import map_documents
+
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
 SAMPLE_DOCUMENTS = 4000
@@ -226,4 +228,4 @@ def find_personal_data(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
                 yield pd.DataFrame({"doc_id": some["doc_id"].array, "text": some["text"].array,
                                     "patterns": [row(p) for p in patterns], "spans": [row(s) for s in spans]})
 
-    return documents.select("doc_id", "text").mapInPandas(find, schema)
+    return map_documents(documents.select("doc_id", "text"), find, schema)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudtally.llm.words import encoded
+from cloudtally.llm.words import encoded, map_documents
 
 WIDTH = 6
 STRIDE = 2
@@ -154,4 +154,4 @@ def score_quality(documents: DataFrame, network: ByteConvolution | None, least:
             found = network.scores([encoded(t) for t in batch["text"]]) if network else np.full(len(batch), 0.5)
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "score": found, "predicted": (found >= least).astype(np.int32)})
 
-    return documents.select("doc_id", "text").mapInPandas(score, "doc_id long, score double, predicted int")
+    return map_documents(documents.select("doc_id", "text"), score, "doc_id long, score double, predicted int")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudtally.llm.words import encoded, hash_windows, hash_words
+from cloudtally.llm.words import encoded, hash_windows, hash_words, map_documents
 
 BUCKETS = 4096
 COMMON_SHARE = 0.004
@@ -144,6 +144,6 @@ def quality_rules(documents: DataFrame) -> DataFrame:
             made.insert(0, "doc_id", batch["doc_id"].array)
             yield made
 
-    return documents.select("doc_id", "lang", "text").mapInPandas(
-        judge, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    return map_documents(
+        documents.select("doc_id", "lang", "text"), judge, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                "base_failed boolean, class_distance double, word_distance double, kept boolean")

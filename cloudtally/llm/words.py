@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -31,3 +35,13 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
         out ^= out >> np.uint64(29)
     out *= _FOLD
     return out ^ (out >> np.uint64(32))
+
+
+def map_documents(documents: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """``mapInPandas`` for a schema that starts with ``doc_id long``, whose ids pass as text.
+
+    Beside a NULL, pandas would turn whole numbers into floating-point ones and large ids into others.
+    """
+    made = documents.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        run, schema.replace("doc_id long", "doc_id string", 1))
+    return made.withColumn("doc_id", F.col("doc_id").cast("long"))

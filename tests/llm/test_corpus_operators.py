@@ -29,11 +29,37 @@ def _documents(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, spans string")
 
 
+def test_documents_of_one_template_never_meet(spark):
+    """They share most of their shingles, but fewer than similar texts of their sizes do."""
+    rng = random.Random(8)
+    template = _prose(rng, 100)
+    texts = [f"{template} {_prose(rng, 22)}" for _ in range(300)]
+    sets = [near_duplicates.shingle_set(t) for t in texts]
+    rows = [(i, len(s), s.tolist()) for i, s in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "set_id long, n_shingles long, shingles array<long>")
+    members = frame.selectExpr("set_id", "n_shingles", "set_id AS component")
+    meet = lambda percent: near_duplicates._across(near_duplicates._rarest(members, frame.select("set_id", "shingles"), percent))
+    assert meet(75).count() == 0
+    assert meet(60).distinct().count() == 300 * 299 / 2
+
+
+def test_ids_stay_exact_beside_null(spark):
+    ids = [9007199254740993, None, 5]
+    documents = spark.createDataFrame([(i, "a b c", None) for i in ids], "doc_id long, text string, lang string")
+    benchmark = spark.createDataFrame([(1, "a b")], "item_id int, text string")
+    for found in (personal_data.find_personal_data(documents), quality_rules.quality_rules(documents),
+                  quality_classifier.score_quality(documents, None), near_duplicates.near_duplicates(documents),
+                  decontamination.benchmark_occurrences(documents, benchmark), packing.pack(documents)):
+        assert {r["doc_id"] for r in found.collect()} == set(ids)
+
+
 def _prose(rng, words, letters="abcdefgh"):
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(words))
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("exact, compared", [(False, 100), (False, 3), (True, 3)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, exact, compared):
+    monkeypatch.setattr(near_duplicates, "MOST_COMPARED", compared)
     rng = random.Random(1)
     texts = list(ODD)
     for size in (6, 30, 70, 200, 500):
@@ -56,7 +82,7 @@ def test_near_duplicates_match_brute_force(spark):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
-    found = near_duplicates.near_duplicates(_documents(spark, texts)).collect()
+    found = near_duplicates.near_duplicates(_documents(spark, texts), exact=exact).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in enumerate(sets)}
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
