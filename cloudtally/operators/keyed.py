@@ -75,3 +75,14 @@ def upsert(target: DataFrame, batch: DataFrame, keys: str | Sequence[str],
     batch_keys = batch.selectExpr(*[f"{_q(k)} AS {_q(prefix + k)}" for k in keys])
     kept = target.join(batch_keys, null_safe_match(target, batch_keys, keys, prefix), "left_anti")
     return kept.unionByName(batch)
+
+
+def merge_by_key(target: DataFrame, batch: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """The same next state as ``upsert`` for a batch that holds much of the table.
+
+    Table and batch go through one aggregation, each read once, so a batch that is
+    costly to compute need not be written first.  The batch must be unique on the key.
+    """
+    columns = [_q(c) for c in target.columns]
+    both = target.selectExpr(*columns, "false AS _new").unionAll(batch.selectExpr(*columns, "true AS _new"))
+    return latest_per_key(both, keys, "_new").drop("_new")

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cloudtally.functions.columns import ts_lit
-from cloudtally.operators.keyed import upsert
+from cloudtally.operators.keyed import merge_by_key, upsert
 from cloudtally.plans import allocations, identity, inventory, projects, topology, usage
 from cloudtally.plans.schemas import conform
-from cloudtally.session import new_run_dir
 from cloudtally.sources.tables import Sources
 
 # Reporting tables in load order, with their keys.  Topology comes first
@@ -230,10 +229,10 @@ def incremental_refresh(spark: SparkSession, src: Sources, state_dir: str, out_d
     (or an earlier bound that ``options`` gives) and merged into the stored
     instance rows.  Incremental tables take only rows live at ``as_of`` or
     changed since their watermark, and usage restates the days from the
-    instance watermark on.  Every batch is written once and then upserted by
-    key, so rows that leave the source stay.  Topology tables are restated
-    from all landed listing polls, which may land in any order.  The metadata
-    is upserted last.  Returns it.
+    instance watermark on.  Every batch is merged into its stored table by key as
+    the next state is written, so rows that leave the source stay.  Topology tables
+    are restated from all landed listing polls, which may land in any order.  The
+    metadata is upserted last.  Returns it.
     """
     stored = {name: spark.read.parquet(f"{state_dir}/{name}") for name in REPORTING_TABLES}
     metadata = spark.read.schema(METADATA_SCHEMA).parquet(f"{state_dir}/metadata")
@@ -251,9 +250,7 @@ def incremental_refresh(spark: SparkSession, src: Sources, state_dir: str, out_d
         "hypervisor": topology.hypervisor_presence(listings),
         **build_tables(src, as_of, instances, marks),
     }
-    batches = _write_all({name: conform(built[name], name) for name in REPORTING_TABLES},
-                         new_run_dir(spark, "refresh-batches"))
-    written = _write_all({name: conform(upsert(stored[name], batches[name], TABLE_KEYS[name]), name)
+    written = _write_all({name: conform(merge_by_key(stored[name], built[name], TABLE_KEYS[name]), name)
                           for name in REPORTING_TABLES}, out_dir)
     bookkeeping = refresh_metadata(written, as_of)
     return _write(upsert(metadata, bookkeeping, ["table_name"]), f"{out_dir}/metadata")

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from cloudtally import jobs
-from cloudtally.operators.keyed import latest_per_key, upsert
+from cloudtally.operators.keyed import latest_per_key, merge_by_key, upsert
 from cloudtally.operators.presence import advance_presence
 from cloudtally.plans import topology
 from cloudtally.sources.tables import SOURCE_SCHEMAS
@@ -29,6 +29,8 @@ def test_upsert_replaces_by_null_safe_key_and_is_idempotent(spark):
     twice = upsert(once, batch, ["id", "zone"], order="v")
     assert rows(twice) == rows(once)
     assert rows(upsert(target, batch.limit(0), ["id", "zone"])) == rows(target)
+    merged = merge_by_key(target, latest_per_key(batch, ["id", "zone"], "v"), ["id", "zone"])
+    assert rows(merged) == rows(once) and merged.columns == target.columns
 
 
 def test_latest_per_key_handles_repeats_and_null_keys(spark):
