@@ -5,9 +5,12 @@ them, as a committed batch folder, to the table's change log.  The table
 is the newest row per ``uuid`` across the log, so a row read twice, a
 replayed batch or a late row older than the stored one changes nothing,
 and rows are never removed.  Every batch costs time in proportion to the
-batch, not to the table.  ``compact_instance_table`` folds the log into one
-base snapshot so reads stay proportional to the table; the stream does so itself
+batch, not to the table.  ``compact_instance_table`` folds the log into base
+snapshots so reads stay proportional to the table; the stream does so itself
 whenever ``COMPACT_EVERY`` batches have gathered since the last time.
+
+A snapshot is kept in buckets by uuid.  Compaction writes only those buckets anew
+that the log has touched, and a reader takes each bucket from its newest snapshot.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from cloudtally.streaming.store import append_batch, batch_key, committed_batche
 
 INSTANCE_SCHEMA = SOURCE_SCHEMAS["vm_instances"]
 COMPACT_EVERY = 50
-BUCKETS = 64  # parts of a base snapshot by uuid, so that looking up a few instances opens a few of them
+BUCKETS = 64
 _BUCKET = f"CAST(pmod(xxhash64(uuid), {BUCKETS}) AS INT)"
 
 
@@ -70,33 +73,33 @@ def start_instance_upsert(extracts: DataFrame, table_dir: str, checkpoint_dir: s
     )
 
 
-def _current_folders(spark: SparkSession, table_dir: str) -> tuple[list[str], list[str]]:
-    """The newest base snapshot, if any, and the change folders after it."""
+def _current_folders(spark: SparkSession, table_dir: str) -> tuple[dict[int, str], list[str]]:
+    """The newest base folder of each bucket, and the change folders after the last compaction."""
     changes = committed_batches(spark, f"{table_dir}/changes").values()
-    upto, base = max(committed_batches(spark, f"{table_dir}/base").values(), default=(-1, None))
-    return [base] if base else [], [folder for number, folder in changes if number > upto]
+    bases = sorted(committed_batches(spark, f"{table_dir}/base").values())
+    buckets: dict[int, str] = {}
+    for _, folder in bases:
+        for file in spark.read.schema(INSTANCE_SCHEMA).parquet(folder).inputFiles():
+            bucket = int(file.rsplit("/bucket=", 1)[1].split("/")[0])
+            buckets[bucket] = f"{folder}/bucket={bucket}"
+    upto = bases[-1][0] if bases else -1
+    return buckets, [folder for number, folder in changes if number > upto]
 
 
-def _rows(spark: SparkSession, base: list[str], changes: list[str], buckets: list[int] | None = None) -> DataFrame:
-    """All stored versions in some folders; of the base only the given buckets."""
-    rows = spark.createDataFrame([], INSTANCE_SCHEMA)
-    if changes:
-        rows = spark.read.schema(INSTANCE_SCHEMA).parquet(*changes)
-    if base:
-        stored = spark.read.schema(f"{_columns()}, bucket INT").parquet(*base)
-        if buckets is not None:
-            stored = stored.filter(F.col("bucket").isin(buckets))
-        rows = rows.unionByName(stored.drop("bucket"))
-    return rows
+def _rows(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """All versions stored in some folders."""
+    return spark.read.schema(INSTANCE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], INSTANCE_SCHEMA)
 
 
-def _columns() -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in INSTANCE_SCHEMA)
+def _touched(rows: DataFrame) -> list[int]:
+    """The buckets that some rows lie in; a bounded number of small ones comes to the driver."""
+    return [row[0] for row in rows.selectExpr(f"{_BUCKET} AS bucket").distinct().collect()]
 
 
 def read_instance_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed instance table: the newest row per uuid over base and change log."""
-    return latest_per_key(_rows(spark, *_current_folders(spark, table_dir)), "uuid", "extracted_at")
+    base, changes = _current_folders(spark, table_dir)
+    return latest_per_key(_rows(spark, [*base.values(), *changes]), "uuid", "extracted_at")
 
 
 def changed_instances(spark: SparkSession, table_dir: str, key: str) -> tuple[DataFrame, DataFrame]:
@@ -106,10 +109,9 @@ def changed_instances(spark: SparkSession, table_dir: str, key: str) -> tuple[Da
     semi-join with the batch's ids, which leaves the table where it is.
     """
     own = committed_batches(spark, f"{table_dir}/changes")[key][1]
-    batch = spark.read.schema(INSTANCE_SCHEMA).parquet(own)
+    batch = _rows(spark, [own])
     base, changes = _current_folders(spark, table_dir)
-    buckets = [row[0] for row in batch.selectExpr(_BUCKET).distinct().collect()] if base else []
-    known = _rows(spark, base, [folder for folder in changes if folder != own], buckets)
+    known = _rows(spark, [*(base[b] for b in _touched(batch) if b in base), *(folder for folder in changes if folder != own)])
     before = latest_per_key(known.join(batch.select("uuid"), "uuid", "left_semi"), "uuid", "extracted_at")
     return before, latest_per_key(before.unionByName(batch), "uuid", "extracted_at")
 
@@ -120,7 +122,7 @@ def check_compaction(spark: SparkSession, table_dir: str) -> None:
     Each side has a row once, so equal tables hold every row twice between them.
     """
     log = [folder for _, folder in committed_batches(spark, f"{table_dir}/changes").values()]
-    both = latest_per_key(_rows(spark, [], log), "uuid", "extracted_at").unionByName(read_instance_table(spark, table_dir))
+    both = latest_per_key(_rows(spark, log), "uuid", "extracted_at").unionByName(read_instance_table(spark, table_dir))
     wrong = both.groupBy(*both.columns).count().filter("count != 2").limit(5).collect()
     if wrong:
         raise RuntimeError(f"the compacted table differs from its change log, for example in {wrong[0]['uuid']}")
@@ -133,20 +135,23 @@ def compact_if_due(spark: SparkSession, table_dir: str, every: int = COMPACT_EVE
 
 
 def compact_instance_table(spark: SparkSession, table_dir: str) -> str | None:
-    """Write the current table as a new base snapshot and return its folder.
+    """Fold the changes since the last compaction into new base buckets and return their folder.
 
-    The base has the number and key of the newest change batch it covers; reads
-    use the newest base plus the change folders after it.  A table without
-    changes has nothing to compact and stays as it is.
+    Buckets that no change touches stay where they are.  The folder has the number and
+    key of the newest change batch it covers.  A table without changes has nothing to
+    compact and stays as it is.
     """
-    changes = committed_batches(spark, f"{table_dir}/changes")
-    if not changes:
+    log = committed_batches(spark, f"{table_dir}/changes")
+    if not log:
         return None
-    key, (upto, _) = list(changes.items())[-1]
+    key, (upto, _) = list(log.items())[-1]
     stored = committed_batches(spark, f"{table_dir}/base")
     if key in stored:
         return stored[key][1]
     folder = new_batch_dir(f"{table_dir}/base", upto, key)
-    read_instance_table(spark, table_dir).withColumn("bucket", F.expr(_BUCKET)).repartition(BUCKETS, "bucket") \
+    base, changes = _current_folders(spark, table_dir)
+    touched = [base[b] for b in _touched(_rows(spark, changes)) if b in base]
+    latest_per_key(_rows(spark, [*touched, *changes]), "uuid", "extracted_at") \
+        .withColumn("bucket", F.expr(_BUCKET)).repartition(BUCKETS, "bucket") \
         .write.mode("errorifexists").partitionBy("bucket").parquet(folder)
     return folder

@@ -156,8 +156,26 @@ def test_a_wrong_base_is_noticed(spark, data_root, scratch):
     odd, table = os.path.join(data_root, "odd"), os.path.join(scratch, "run", "table")
     got = jobs.compact_instance_table(spark, odd, os.path.join(scratch, "run"))
     assert spark_rows(got) == spark_rows(jobs.current_instances(spark, odd).select(*got.columns))
-    upto, key = 99, "0" * 32 + "-0"
-    got.limit(got.count() - 1).withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(
-        instance_stream.new_batch_dir(f"{table}/base", upto, key))
+    bucket = got.withColumn("bucket", F.expr(instance_stream._BUCKET)).filter("bucket = 5")
+    bucket.limit(bucket.count() - 1).write.partitionBy("bucket").parquet(
+        instance_stream.new_batch_dir(f"{table}/base", 99, "0" * 32 + "-0"))
     with pytest.raises(RuntimeError, match="differs"):
         instance_stream.check_compaction(spark, table)
+
+
+def test_a_small_batch_leaves_most_buckets_alone(spark, data_root, scratch):
+    odd, table = os.path.join(data_root, "odd"), os.path.join(scratch, "table")
+    extracts = spark.read.parquet(os.path.join(odd, "vm_instances.parquet"))
+    few = [r[0] for r in extracts.select("uuid").distinct().orderBy("uuid").limit(3).collect()]
+    later = extracts.filter(F.col("uuid").isin(few)).withColumns(
+        {"extracted_at": F.expr("TIMESTAMP_NTZ'2030-01-01'"), "vcpus": F.lit(77)}).dropDuplicates(["uuid"])
+    written = []
+    for number, rows in enumerate((extracts, later)):
+        instance_stream.append_instances(rows, table, f"{number:032d}-0")
+        folder = instance_stream.compact_instance_table(spark, table)
+        written.append({f.split("bucket=")[1].split("/")[0] for f in spark.read.parquet(folder).inputFiles()})
+    assert 1 <= len(written[1]) <= 3 < len(written[0]) <= instance_stream.BUCKETS
+    instance_stream.check_compaction(spark, table)
+    got = instance_stream.read_instance_table(spark, table)
+    assert got.count() == extracts.select("uuid").distinct().count()
+    assert {r["uuid"] for r in got.filter("vcpus = 77 AND extracted_at = TIMESTAMP_NTZ'2030-01-01'").collect()} == set(few)
