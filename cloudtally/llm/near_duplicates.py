@@ -21,9 +21,10 @@ within one component need no comparison.  The pairs left over, between different
 components, are compared too, so no link is lost; a bound on their symmetric
 difference, from one parity bit per hash residue, drops most of them in the join.
 
-Where many documents are still left in a list, such as those that share a template but
-little else, their full sets are indexed instead, by the rarest shingles only: so many
-that two sets without a common one among them differ too much.
+Only members outside a list's largest component are compared with all others.  Where
+many are left outside, such as documents that share a template but little else, their
+full sets are indexed instead, by the rarest shingles only: so many that two sets
+without a common one among them differ too much.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ LEAST_SHARED = 30  # of 64 values; fewer are shared at similarity 0.75 about onc
 PERCENT = 75
 PIVOTS = 6
 PIVOT_ROUNDS = 2
-MOST_COMPARED = 100  # members of a list that are compared with each other
+MOST_COMPARED = 100  # members outside a list's largest component that are compared with all others
 SIZE_STEP = 1.03  # sets are indexed for partners of each size, in steps of this factor
 PARITY_BITS = 1024
 MEMBER = ("set_id", "n_shingles", "parity")
@@ -211,32 +212,45 @@ def _rarest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .selectExpr("set_id", "component", "n_shingles", "at.value AS value", "own", "other"))
 
 
-def _across(lists: DataFrame) -> DataFrame:
-    """Pairs of sets that meet and are in different components; those within a list's largest one are never made."""
+def _across(lists: DataFrame, tables: StoredTables) -> DataFrame:
+    """Pairs of sets that meet and are in different components."""
     lists = lists.selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
     keys = ["value", "low", "high"]
+    apart = lists.groupBy(*keys).agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    mixed = tables.keep(lists.join(apart.select(*keys), keys))
+    one = _outside(mixed, keys).selectExpr("value", "own", "other", "set_id AS a", "component AS component_a", "largest")
+    partner = mixed.selectExpr("value", "other AS own", "own AS other", "set_id AS b", "component AS component_b")
+    return (one.join(partner, ["value", "own", "other"]).filter(_ONCE)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+
+
+# Of the pairs with a member outside the largest component, each between different components once.
+_ONCE = "component_b = largest OR component_a < component_b"
+
+
+def _outside(lists: DataFrame, keys: list[str]) -> DataFrame:
+    """The members outside the ``largest`` component of their list, with its name and their number."""
     sizes = lists.groupBy(*keys, "component").count()
     largest = sizes.groupBy(*keys).agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                                       F.count("*").alias("components")).filter("components > 1").drop("components")
-    one = lists.join(largest, keys).filter("component != largest").selectExpr(
-        "value", "own", "other", "set_id AS a", "component AS component_a", "largest")
-    partner = lists.selectExpr("value", "other AS own", "own AS other", "set_id AS b", "component AS component_b")
-    return (one.join(partner, ["value", "own", "other"]).filter("component_b = largest OR component_a < component_b")
-            .filter("component_a != component_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+                                       (F.sum("count") - F.max("count")).alias("outside"))
+    return lists.join(largest, keys).filter("component != largest")
 
 
-def _remaining_pairs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(lists: DataFrame, sets: DataFrame, percent: int, tables: StoredTables) -> DataFrame:
     """Every pair between components that may be similar, from the first list in which it meets."""
-    crowded = lists.groupBy("value").count().filter(F.col("count") > MOST_COMPARED).select("value")
+    outside = _outside(lists, ["value"])
+    crowded = outside.filter(F.col("outside") > MOST_COMPARED).select("value").distinct()
     members = lists.join(crowded, "value", "left_semi").select("set_id", "n_shingles", "component").distinct()
-    rare = _across(_rarest(members, sets, percent))
+    rare = _across(_rarest(members, sets, percent), tables)
 
     lists = lists.join(crowded, "value", "left_anti")
-    lists = lists.join(lists.groupBy("set_id").agg(F.collect_list("value").alias("values")), "set_id")
-    one, other = (lists.select("value", *(F.col(c).alias(f"{c}_{end}") for c in (*MEMBER, "component", "values"))) for end in "ab")
-    first = F.array_min(F.array_intersect("values_a", "values_b")) == one["value"]
-    maybe = F.expr(_may_be_similar("n_shingles_a", "n_shingles_b", "parity_a", "parity_b", percent))
-    return (one.join(other, (one["value"] == other["value"]) & (F.col("component_a") < F.col("component_b")) & maybe & first)
+    found = lists.groupBy("set_id").agg(F.collect_list("value").alias("values"))
+    sides = [part.join(found, "set_id").select(
+        "value", *(F.col(c).alias(f"{c}_{end}") for c in (*MEMBER, "component", "values")), *extra)
+        for end, part, extra in (("a", outside.filter(F.col("outside") <= MOST_COMPARED), ["largest"]), ("b", lists, []))]
+    first = F.array_min(F.array_intersect("values_a", "values_b")) == F.col("value")
+    maybe = _may_be_similar("n_shingles_a", "n_shingles_b", "parity_a", "parity_b", percent)
+    return (sides[0].join(sides[1], "value").filter(_ONCE).filter(maybe).filter(first)
             .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))).union(rare)
 
 
@@ -276,7 +290,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, size: int = SKETCH_SIZ
     links, groups = [], None
     for turn in range(PIVOT_ROUNDS + 1):
         lists = tables.keep(_mixed_lists(met, groups))
-        new = check(_pivot_pairs(lists, turn, percent) if turn < PIVOT_ROUNDS else _remaining_pairs(lists, sets, percent))
+        new = check(_pivot_pairs(lists, turn, percent) if turn < PIVOT_ROUNDS else _remaining_pairs(lists, sets, percent, tables))
         if not new.isEmpty():
             links.append(new)
             groups = connected_components(reduce(DataFrame.union, links), tables)

@@ -38,7 +38,8 @@ def test_documents_of_one_template_never_meet(spark):
     rows = [(i, len(s), s.tolist()) for i, s in enumerate(sets)]
     frame = spark.createDataFrame(rows, "set_id long, n_shingles long, shingles array<long>")
     members = frame.selectExpr("set_id", "n_shingles", "set_id AS component")
-    meet = lambda percent: near_duplicates._across(near_duplicates._rarest(members, frame.select("set_id", "shingles"), percent))
+    tables = near_duplicates.StoredTables(spark)
+    meet = lambda percent: near_duplicates._across(near_duplicates._rarest(members, frame.select("set_id", "shingles"), percent), tables)
     assert meet(75).count() == 0
     assert meet(60).distinct().count() == 300 * 299 / 2
 
