@@ -31,8 +31,8 @@ SAMPLE_LENGTH = 20_000
 CERTAIN = 0.9
 ROUNDS = 8
 
-_AT_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A match never starts inside a run of digits, so starts there are not tried.
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
@@ -49,14 +49,16 @@ def passes_luhn(digits: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    at = text.find("@")
+    """Mail addresses from left to right; each character is looked at a fixed number of times."""
+    free, at = 0, text.find("@")
     while at >= 0:
         begin = at
-        while begin and _AT_RUN.match(text, begin - 1, begin):
+        while begin > free and text[begin - 1] in _LOCAL:
             begin -= 1
-        end = _AT_RUN.match(text, at).end()
-        yield from (m.span() for m in _EMAIL.finditer(text, begin, end))
-        at = text.find("@", end)
+        if begin < at and (domain := _DOMAIN.match(text, at + 1)):
+            free = domain.end()
+            yield begin, free
+        at = text.find("@", max(at + 1, free))
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:

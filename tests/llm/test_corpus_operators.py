@@ -44,6 +44,18 @@ def test_documents_of_one_template_never_meet(spark):
     assert meet(60).distinct().count() == 300 * 299 / 2
 
 
+def test_mail_addresses_are_those_of_the_pattern():
+    """Compared with the plain pattern on made-up strings; a long word before a bare @ takes no time."""
+    rng = random.Random(12)
+    pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    for _ in range(5000):
+        text = "".join(rng.choices("ab@@.._- é", k=rng.randint(1, 25)))
+        assert list(personal_data._emails(text)) == [m.span() for m in pattern.finditer(text)], text
+    begin = time.process_time()
+    assert not list(personal_data._emails("x" * 1_000_000 + "@ y"))
+    assert time.process_time() - begin < 2
+
+
 def test_ids_stay_exact_beside_null(spark):
     ids = [9007199254740993, None, 5]
     documents = spark.createDataFrame([(i, "a b c", None) for i in ids], "doc_id long, text string, lang string")
