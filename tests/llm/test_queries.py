@@ -7,6 +7,7 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from cloudtally.llm import queries
 from cloudtally.llm.tokens import WordTokens, vocabulary_file
 
@@ -170,3 +171,24 @@ def test_scores_of_held_out_documents(spark, folder, texts, query):
     "document_quality_scores", "whitened_embeddings", "benchmark_search", "document_fingerprints"])
 def test_empty_tables_give_no_rows(spark, empty, query):
     assert getattr(queries, query)(spark, empty).count() == 0
+
+
+def test_pipeline_packs_one_clean_document_of_each_group(spark, folder, texts, monkeypatch):
+    given = {}
+
+    def noting(name, stage):
+        def run(spark, docs, folder):
+            given[name] = docs
+            return stage(spark, docs, folder)
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting(*stage) for stage in corpus_pipeline.STAGES])
+    pieces = corpus_pipeline.run(spark, folder).toPandas()
+    read = {name: {r["doc_id"]: r["text"] for r in docs.select("doc_id", "text").collect()} for name, docs in given.items()}
+    assert read["language"].keys() == texts.keys()
+    assert read["near duplicates"].keys() < read["language"].keys()  # texts without letters are gone
+    assert read["benchmark"].keys() < read["near duplicates"].keys()  # and copies
+    assert read["benchmark"].keys() == read["personal data"].keys() == read["packing"].keys() == set(pieces["doc_id"])
+    assert not any(re.search(r"[a-z]@[a-z]+\.[a-z]", text or "") for text in read["packing"].values())
+    assert all(docs.columns == given["language"].columns for docs in given.values())
+    assert pieces["length"].sum() == pieces.drop_duplicates("doc_id")["doc_tokens"].sum()
