@@ -212,15 +212,17 @@ def _rarest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .selectExpr("set_id", "component", "n_shingles", "at.value AS value", "own", "other"))
 
 
-def _across(lists: DataFrame, tables: StoredTables) -> DataFrame:
-    """Pairs of sets that meet and are in different components."""
+def _across(lists: DataFrame, members: DataFrame, percent: int, tables: StoredTables) -> DataFrame:
+    """Pairs of sets that meet, may be similar and are in different components."""
     lists = lists.selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
     keys = ["value", "low", "high"]
     apart = lists.groupBy(*keys).agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    mixed = tables.keep(lists.join(apart.select(*keys), keys))
-    one = _outside(mixed, keys).selectExpr("value", "own", "other", "set_id AS a", "component AS component_a", "largest")
-    partner = mixed.selectExpr("value", "other AS own", "own AS other", "set_id AS b", "component AS component_b")
+    mixed = tables.keep(lists.join(apart.select(*keys), keys).join(members.select("set_id", "parity"), "set_id"))
+    side = lambda end: ["set_id AS " + end, *(f"{c} AS {c}_{end}" for c in ("component", "n_shingles", "parity"))]
+    one = _outside(mixed, keys).selectExpr("value", "own", "other", "largest", *side("a"))
+    partner = mixed.selectExpr("value", "other AS own", "own AS other", *side("b"))
     return (one.join(partner, ["value", "own", "other"]).filter(_ONCE)
+            .filter(_may_be_similar("n_shingles_a", "n_shingles_b", "parity_a", "parity_b", percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
@@ -240,8 +242,8 @@ def _remaining_pairs(lists: DataFrame, sets: DataFrame, percent: int, tables: St
     """Every pair between components that may be similar, from the first list in which it meets."""
     outside = _outside(lists, ["value"])
     crowded = outside.filter(F.col("outside") > MOST_COMPARED).select("value").distinct()
-    members = lists.join(crowded, "value", "left_semi").select("set_id", "n_shingles", "component").distinct()
-    rare = _across(_rarest(members, sets, percent), tables)
+    members = tables.keep(lists.join(crowded, "value", "left_semi").select(*MEMBER, "component").dropDuplicates(["set_id"]))
+    rare = _across(_rarest(members, sets, percent), members, percent, tables)
 
     lists = lists.join(crowded, "value", "left_anti")
     found = lists.groupBy("set_id").agg(F.collect_list("value").alias("values"))

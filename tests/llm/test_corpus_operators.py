@@ -35,11 +35,12 @@ def test_documents_of_one_template_never_meet(spark):
     template = _prose(rng, 100)
     texts = [f"{template} {_prose(rng, 22)}" for _ in range(300)]
     sets = [near_duplicates.shingle_set(t) for t in texts]
-    rows = [(i, len(s), s.tolist()) for i, s in enumerate(sets)]
-    frame = spark.createDataFrame(rows, "set_id long, n_shingles long, shingles array<long>")
-    members = frame.selectExpr("set_id", "n_shingles", "set_id AS component")
+    rows = [(i, len(s), s.tolist(), near_duplicates._parity(s).tolist()) for i, s in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "set_id long, n_shingles long, shingles array<long>, parity array<long>")
+    members = frame.selectExpr("set_id", "n_shingles", "set_id AS component", "parity")
     tables = near_duplicates.StoredTables(spark)
-    meet = lambda percent: near_duplicates._across(near_duplicates._rarest(members, frame.select("set_id", "shingles"), percent), tables)
+    meet = lambda percent: near_duplicates._across(
+        near_duplicates._rarest(members, frame.select("set_id", "shingles"), percent), members, percent, tables)
     assert meet(75).count() == 0
     assert meet(60).distinct().count() == 300 * 299 / 2
 
