@@ -10,6 +10,7 @@ instance or one deleted after the run.  The soft-delete flag is ignored.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def daily_usage(instances: DataFrame, as_of: dt.datetime) -> DataFrame:
     return _daily_series(spans, as_of)
 
 
-def usage_events(instances: DataFrame, keep: list[str] = []) -> DataFrame:
+def usage_events(instances: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``day`` and the changes of usage on it, for the begin and end of every instance row.
 
     ``started`` counts creations, counted or not, as the first day of usage is that of

@@ -1,4 +1,4 @@
-"""Daily usage: brute-force expansion on hand-built rows, the reference's asserted case, and laws."""
+"""Daily usage: brute-force expansion on hand-built rows, a case worked out by hand, and laws."""
 
 import datetime as dt
 import os
@@ -61,7 +61,7 @@ def test_daily_usage_matches_brute_force(spark):
 
 
 
-def test_reference_instances(spark):
+def test_three_instances_over_three_days(spark):
     rows = ROWS[:3]
     got = [tuple(r) for r in usage.daily_usage(_instances(spark, rows), D(2015, 11, 25)).orderBy("day").collect()]
     assert got == [
