@@ -42,8 +42,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near duplicates, one with its first ``doc_id``.
 
-    Rows may share a ``doc_id``, so each gets a key of its own, written once so that it stays the same.
+    Where rows share a ``doc_id`` or have none, each gets a key of its own, written once so that it stays the same.
     """
+    if docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        kept = near_duplicates(docs).filter("kept").select("doc_id")
+        return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
     made = new_run_dir(spark, "document-rows")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
     rows.write.parquet(made)
