@@ -22,7 +22,7 @@ from cloudtally.llm.words import encoded, map_documents
 from cloudtally.session import new_run_dir
 
 WINDOW = 10
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 400_000  # a shard and its index take some 50 MB
 BLOCK_WORDS = 2_000_000  # benchmark words sent to the executors at a time
 SAMPLED = 8
 

@@ -67,9 +67,16 @@ def _parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _small(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in parts of a few hundred rows, as sets take more room than their texts."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            yield batch.iloc[at : at + 500].reset_index(drop=True)
+
+
 def _sketches(documents: DataFrame, width: int, size: int) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _small(batches):
             sets = [shingle_set(text, width) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"],
@@ -86,7 +93,7 @@ def _sketches(documents: DataFrame, width: int, size: int) -> DataFrame:
 def _full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """Whole shingle sets of the wanted ``(doc_id, set_id)`` rows."""
     def rebuild(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _small(batches):
             sets = [shingle_set(text, width) for text in batch["text"]]
             made = pd.DataFrame({"set_id": [_set_id(s) for s in sets], "shingles": sets})
             yield made[made["set_id"].to_numpy() == batch["set_id"].to_numpy()]
@@ -291,7 +298,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, size: int = SKETCH_SIZ
     check = lambda pairs: tables.keep(_verified(pairs.distinct(), classes, sets, size, least, percent))
     links, groups = [], None
     for turn in range(PIVOT_ROUNDS + 1):
-        lists = tables.keep(_mixed_lists(met, groups))
+        lists = _mixed_lists(met, groups)
+        if groups is not None:
+            lists = tables.keep(lists)
         new = check(_pivot_pairs(lists, turn, percent) if turn < PIVOT_ROUNDS else _remaining_pairs(lists, sets, percent, tables))
         if not new.isEmpty():
             links.append(new)

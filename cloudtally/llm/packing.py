@@ -29,6 +29,7 @@ from cloudtally.llm.tokens import task_tokens, vocabulary_file
 WINDOW = 4096
 ALMOST_FULL = 32
 MOST_OPEN = 1024
+REMEMBERED = 200_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -140,7 +141,7 @@ def pack(documents: DataFrame, vocabulary: str | None = None, window: int = WIND
             rows, packer.rows = packer.rows, []
             return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)] or [[] for _ in schema], schema=schema)
 
-        with task_tokens(path) as tokens:
+        with task_tokens(path, REMEMBERED) as tokens:  # open windows need room too
             for batch in batches:
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokens.documents(batch["text"])):
                     packer.add(doc_id, ids)

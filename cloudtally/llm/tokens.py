@@ -33,6 +33,7 @@ class WordTokens:
     """
 
     def __init__(self, path: str):
+        self.most_known = CACHED_PIECES
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
         # Lower-case ASCII words need no normalising and end at the next space.
@@ -54,7 +55,7 @@ class WordTokens:
     def _encode(self, texts: pa.Array) -> list[np.ndarray]:
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         pieces = split.flatten().dictionary_encode()
-        if len(self.known) > CACHED_PIECES:
+        if len(self.known) > self.most_known:
             self.known = {}
         distinct = _strings(pieces.dictionary)
         found = list(map(self.known.get, distinct))
@@ -117,13 +118,15 @@ def _worker_tokens(path: str) -> WordTokens:
 
 
 @contextmanager
-def task_tokens(path: str) -> Iterator[WordTokens]:
+def task_tokens(path: str, remember: int = CACHED_PIECES) -> Iterator[WordTokens]:
     """The worker process's encoder, for one task.
 
     Worker processes outlive their tasks.  Only the vocabulary stays with them;
-    what the encoder remembers of the task's texts is dropped with the task.
+    what the encoder remembers of the task's texts, at most ``remember`` pieces, is
+    dropped with the task.
     """
     tokens = _worker_tokens(path)
+    tokens.most_known = remember
     try:
         yield tokens
     finally:
