@@ -86,3 +86,20 @@ def merge_by_key(target: DataFrame, batch: DataFrame, keys: str | Sequence[str])
     columns = [_q(c) for c in target.columns]
     both = target.selectExpr(*columns, "false AS _new").unionAll(batch.selectExpr(*columns, "true AS _new"))
     return latest_per_key(both, keys, "_new").drop("_new")
+
+
+def merge_newest(target: DataFrame, batch: DataFrame, keys: str | Sequence[str],
+                 order: str | Sequence[str]) -> DataFrame:
+    """The newest row per key over a table and a batch, for a table that is unique on the key.
+
+    Only rows whose key is in the batch are compared with it.  A stored batch whose keys
+    are few enough for Spark to broadcast leaves the rest of the table unshuffled; with
+    more keys both joins read one shuffle of the table.
+    """
+    keys = _names(keys)
+    prefix = "_batch_"
+    batch_keys = batch.selectExpr(*[f"{_q(k)} AS {_q(prefix + k)}" for k in keys])
+    match = null_safe_match(target, batch_keys, keys, prefix)
+    again = target.join(batch_keys, match, "left_semi")
+    return target.join(batch_keys, match, "left_anti").unionByName(
+        latest_per_key(again.unionByName(batch), keys, order))

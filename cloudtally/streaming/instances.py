@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cloudtally.operators.keyed import latest_per_key
+from cloudtally.operators.keyed import latest_per_key, merge_newest
 from cloudtally.sources.tables import SOURCE_SCHEMAS
 from cloudtally.streaming.store import append_batch, batch_key, committed_batches, is_folder, new_batch_dir
 
@@ -27,6 +27,8 @@ INSTANCE_SCHEMA = SOURCE_SCHEMAS["vm_instances"]
 COMPACT_EVERY = 50
 BUCKETS = 64
 _BUCKET = f"CAST(pmod(xxhash64(uuid), {BUCKETS}) AS INT)"
+# A hash skips NULLs, so each column's NULL flag is hashed beside it.
+_DIGEST = f"xxhash64({', '.join(f'{c}, isnull({c})' for c in INSTANCE_SCHEMA.names)})"
 
 
 def source_stream(spark: SparkSession, landing_dir: str, table: str,
@@ -99,7 +101,10 @@ def _touched(rows: DataFrame) -> list[int]:
 def read_instance_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed instance table: the newest row per uuid over base and change log."""
     base, changes = _current_folders(spark, table_dir)
-    return latest_per_key(_rows(spark, [*base.values(), *changes]), "uuid", "extracted_at")
+    if not base:
+        return latest_per_key(_rows(spark, changes), "uuid", "extracted_at")
+    stored = _rows(spark, list(base.values()))
+    return merge_newest(stored, _rows(spark, changes), "uuid", "extracted_at") if changes else stored
 
 
 def changed_instances(spark: SparkSession, table_dir: str, key: str) -> tuple[DataFrame, DataFrame]:
@@ -116,14 +121,40 @@ def changed_instances(spark: SparkSession, table_dir: str, key: str) -> tuple[Da
     return before, latest_per_key(before.unionByName(batch), "uuid", "extracted_at")
 
 
+def _doubtful(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hashes of the ids whose current row may differ between the full change log and base plus later changes.
+
+    Rows are compared by time and digest, so whole rows stay where they are.  An id with
+    several versions of one time is doubtful too, as digests don't tell which of them counts.
+    """
+    base, later = _current_folders(spark, table_dir)
+    log = [folder for _, folder in committed_batches(spark, f"{table_dir}/changes").values()]
+    parts = [_rows(spark, folders).selectExpr(
+        "xxhash64(uuid) AS id", "extracted_at", f"{_DIGEST} AS digest", f"{logged} AS logged", f"{stored} AS stored")
+        for folders, logged, stored in (([f for f in log if f not in later], True, False),
+                                        (list(base.values()), False, True), (later, True, True))]
+    newest = "max(struct(extracted_at, digest))"
+    return parts[0].unionAll(parts[1]).unionAll(parts[2]).groupBy("id").agg(
+        F.expr(f"{newest} FILTER (WHERE logged) AS full"),
+        F.expr("max(struct(extracted_at, ~digest AS digest)) FILTER (WHERE logged) AS other"),
+        F.expr(f"{newest} FILTER (WHERE stored) AS compacted"),
+        F.expr("count_if(stored AND NOT logged) AS copies"),
+    ).filter("NOT full <=> compacted OR full.digest != ~other.digest OR copies > 1").select("id")
+
+
 def check_compaction(spark: SparkSession, table_dir: str) -> None:
     """Fail unless the base and the changes after it give the same table as the full change log.
 
-    Each side has a row once, so equal tables hold every row twice between them.
+    Whole rows are compared only for doubtful ids.  Each side has a row once, so equal
+    tables hold every row twice between them.
     """
-    log = [folder for _, folder in committed_batches(spark, f"{table_dir}/changes").values()]
-    both = latest_per_key(_rows(spark, log), "uuid", "extracted_at").unionByName(read_instance_table(spark, table_dir))
-    wrong = both.groupBy(*both.columns).count().filter("count != 2").limit(5).collect()
+    doubtful = _doubtful(spark, table_dir)
+    if doubtful.isEmpty():
+        return
+    log = _rows(spark, [folder for _, folder in committed_batches(spark, f"{table_dir}/changes").values()])
+    both = latest_per_key(log, "uuid", "extracted_at").unionByName(read_instance_table(spark, table_dir))
+    wrong = both.join(doubtful, F.expr("xxhash64(uuid) = id"), "left_semi") \
+        .groupBy(*both.columns).count().filter("count != 2").limit(5).collect()
     if wrong:
         raise RuntimeError(f"the compacted table differs from its change log, for example in {wrong[0]['uuid']}")
 
@@ -134,6 +165,16 @@ def compact_if_due(spark: SparkSession, table_dir: str, every: int = COMPACT_EVE
         compact_instance_table(spark, table_dir)
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """The newest row per uuid with its bucket, each bucket in a partition of its own.
+
+    Rows move once, by bucket.  No batch or base has an id twice, so there is little to
+    combine before.
+    """
+    placed = rows.withColumn("bucket", F.expr(_BUCKET)).repartitionById(BUCKETS, "bucket")
+    return latest_per_key(placed, ["bucket", "uuid"], "extracted_at")
+
+
 def compact_instance_table(spark: SparkSession, table_dir: str) -> str | None:
     """Fold the changes since the last compaction into new base buckets and return their folder.
 
@@ -151,7 +192,6 @@ def compact_instance_table(spark: SparkSession, table_dir: str) -> str | None:
     folder = new_batch_dir(f"{table_dir}/base", upto, key)
     base, changes = _current_folders(spark, table_dir)
     touched = [base[b] for b in _touched(_rows(spark, changes)) if b in base]
-    latest_per_key(_rows(spark, [*touched, *changes]), "uuid", "extracted_at") \
-        .withColumn("bucket", F.expr(_BUCKET)).repartition(BUCKETS, "bucket") \
-        .write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+    _by_bucket(_rows(spark, [*touched, *changes])) \
+        .write.mode("errorifexists").partitionBy("bucket").parquet(folder, compression="zstd")
     return folder

@@ -67,4 +67,4 @@ def append_batch(spark: SparkSession, root: str, key: str, rows: DataFrame) -> N
     stored = committed_batches(spark, root)
     if key not in stored:
         number = 1 + max((n for n, _ in stored.values()), default=-1)
-        rows.write.mode("errorifexists").parquet(new_batch_dir(root, number, key))
+        rows.write.mode("errorifexists").parquet(new_batch_dir(root, number, key), compression="zstd")

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from cloudtally import jobs
-from cloudtally.operators.keyed import latest_per_key, merge_by_key, upsert
+from cloudtally.operators.keyed import latest_per_key, merge_by_key, merge_newest, upsert
 from cloudtally.operators.presence import advance_presence
 from cloudtally.plans import topology
 from cloudtally.sources.tables import SOURCE_SCHEMAS
@@ -39,6 +39,16 @@ def test_latest_per_key_handles_repeats_and_null_keys(spark):
     assert rows(latest_per_key(df, "uuid", "t")) == normalise([(None, 5, "x"), ("u", 2, "new")])
 
 
+def test_merging_the_newest_rows_equals_choosing_among_all(spark):
+    cols = "uuid string, t int, v string"
+    target = spark.createDataFrame([("a", 5, "kept"), ("b", 1, "old"), ("c", 3, "x"), (None, 1, "n"), ("e", None, "u")], cols)
+    batch = spark.createDataFrame([("a", 4, "late"), ("b", 2, "newer"), ("b", 3, "newest"), ("c", 3, "y"), (None, 2, "m"),
+                                   ("d", 1, "first"), ("d", 1, "first"), ("e", None, "v")], cols)
+    for new in (batch, batch.limit(0)):
+        merged = merge_newest(target, new, "uuid", "t")
+        assert rows(merged) == rows(latest_per_key(target.unionByName(new), "uuid", "t"))
+
+
 def test_presence_fold_in_two_runs_equals_rebuild(spark, data_root, scratch):
     log = jobs.membership_log(spark, os.path.join(data_root, "odd")).filter("availability_zone != ''")
     keys = ["id", "availability_zone", "host"]

@@ -179,3 +179,39 @@ def test_a_small_batch_leaves_most_buckets_alone(spark, data_root, scratch):
     got = instance_stream.read_instance_table(spark, table)
     assert got.count() == extracts.select("uuid").distinct().count()
     assert {r["uuid"] for r in got.filter("vcpus = 77 AND extracted_at = TIMESTAMP_NTZ'2030-01-01'").collect()} == set(few)
+
+
+def test_compaction_and_reading_move_the_table_as_little_as_they_can(spark, scratch):
+    table = os.path.join(scratch, "table")
+    extracts = instance_stream._rows(spark, []).unionByName(spark.range(500).selectExpr(
+        "CAST(id AS STRING) AS uuid", "TIMESTAMP_NTZ'2026-01-01' AS extracted_at"), allowMissingColumns=True)
+    plan = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    assert plan(instance_stream._by_bucket(extracts)).count("Exchange") == 1
+    instance_stream.append_instances(extracts, table, "0" * 32 + "-0")
+    instance_stream.compact_instance_table(spark, table)
+    assert "Exchange" not in plan(instance_stream.read_instance_table(spark, table))
+    instance_stream.append_instances(extracts.limit(3), table, "0" * 32 + "-1")
+    read = plan(instance_stream.read_instance_table(spark, table))
+    assert "Exchange hashpartitioning" not in read[read.index("LeftAnti"):read.index("Aggregate")]
+
+
+@pytest.mark.parametrize("change", [
+    {"vcpus": 2},  # the other version of the same time, which doesn't count
+    {"project_id": None, "display_name": "p"},  # the same values, in other columns
+])
+def test_the_check_tells_like_rows_apart(spark, scratch, change):
+    row = dict.fromkeys(instance_stream.INSTANCE_SCHEMA.names) | {
+        "uuid": "a", "project_id": "p", "vcpus": 3, "extracted_at": dt.datetime(2026, 1, 1)}
+    rows = lambda *versions: spark.createDataFrame(
+        [tuple((row | v).values()) for v in versions], instance_stream.INSTANCE_SCHEMA)
+    for number, version in enumerate(({"vcpus": 2}, {})):
+        instance_stream.append_instances(rows(version), scratch, f"{number:032d}-0")
+    instance_stream.compact_instance_table(spark, scratch)
+    instance_stream.check_compaction(spark, scratch)
+    assert [r["vcpus"] for r in instance_stream.read_instance_table(spark, scratch).collect()] == [3]
+    for number, versions in ((98, [change]), (99, [{}, {}])):  # a wrong row, then a row that is there twice
+        instance_stream._rows(spark, []).unionByName(rows(*versions)) \
+            .withColumn("bucket", F.expr(instance_stream._BUCKET)).write.partitionBy("bucket").parquet(
+                instance_stream.new_batch_dir(f"{scratch}/base", number, f"{number:032d}-0"))
+        with pytest.raises(RuntimeError, match="differs"):
+            instance_stream.check_compaction(spark, scratch)
