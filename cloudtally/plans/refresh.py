@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cloudtally.functions.columns import ts_lit
-from cloudtally.operators.keyed import merge_by_key, upsert
+from cloudtally.operators.keyed import merge_by_key, merge_newest, upsert
 from cloudtally.plans import allocations, identity, inventory, projects, topology, usage
 from cloudtally.plans.schemas import conform
 from cloudtally.sources.tables import Sources
@@ -48,6 +48,8 @@ REPORTING_TABLES = list(TABLE_KEYS)
 
 # Source rows kept beside the reporting tables: the newest extract of every instance.
 CURRENT_INSTANCES = "current_instances"
+# Of these, the ones that a poll cycle has read anew.
+NEW_EXTRACTS = "new_extracts"
 
 # Tables read incrementally from a watermark; usage follows the instance watermark.
 INCREMENTAL_TABLES = ["flavour", "instance", "volume", "image", "allocation"]
@@ -182,9 +184,19 @@ def _store_current_instances(extracts: DataFrame, out_dir: str) -> DataFrame:
     return _write(usage.current_instances(extracts), f"{out_dir}/{CURRENT_INSTANCES}")
 
 
+def _advance_current_instances(known: DataFrame, extracts: DataFrame, out_dir: str) -> DataFrame:
+    """Write the stored current rows with newer extracts merged in, and read them back.
+
+    The extracts of a poll cycle are few beside the stored rows.  They are written
+    first, so that Spark knows their size and can leave the stored rows unshuffled.
+    """
+    new = _write(usage.current_instances(extracts), f"{out_dir}/{NEW_EXTRACTS}")
+    return _write(merge_newest(known, new, "uuid", "extracted_at"), f"{out_dir}/{CURRENT_INSTANCES}")
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     """Write a table to a new folder and read it back; an existing folder is an error."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 
@@ -240,9 +252,13 @@ def incremental_refresh(spark: SparkSession, src: Sources, state_dir: str, out_d
     last_read = collect_watermarks(resolve_watermarks(
         metadata, ["instance"], as_of, RefreshOptions(overlap=options.overlap)))["instance"]
     bounds = [marks["instance"], last_read]
-    extracts = newer_extracts(src.vm_instances, None if None in bounds else min(bounds))
     known = spark.read.parquet(f"{state_dir}/{CURRENT_INSTANCES}")
-    instances = _store_current_instances(known.unionByName(extracts), out_dir)
+    since = None if None in bounds else min(bounds)
+    extracts = newer_extracts(src.vm_instances, since)
+    if since is None:
+        instances = _store_current_instances(known.unionByName(extracts), out_dir)
+    else:
+        instances = _advance_current_instances(known, extracts, out_dir)
     listings = src.compute_listings
     built = {
         "aggregate": topology.aggregate_table(listings),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cloudtally import jobs
 from cloudtally.plans import refresh
 from cloudtally.plans.schemas import conform
-from cloudtally.sources.tables import Sources
+from cloudtally.sources.tables import SOURCE_SCHEMAS, Sources
 from tests.compare import spark_rows
 
 
@@ -60,6 +60,29 @@ def test_new_extracts_are_merged_into_the_stored_instances(spark, data_root, scr
     assert "GreaterThanOrEqual(extracted_at" in plan
 
 
+def test_a_poll_cycle_leaves_the_stored_instances_unshuffled(spark, scratch, monkeypatch):
+    src = Sources(spark, scratch)
+    for name, schema in SOURCE_SCHEMAS.items():
+        setattr(src, name, spark.createDataFrame([], schema))
+    versions = [("a", 1, dt.datetime(2026, 1, 1)), ("b", 1, dt.datetime(2026, 1, 1)), ("b", 2, jobs.RUN_CLOCK)]
+    extracts = spark.createDataFrame(versions, "uuid string, vcpus int, extracted_at timestamp_ntz")
+    src.vm_instances = src.vm_instances.unionByName(extracts, allowMissingColumns=True)
+    first, second = os.path.join(scratch, "first"), os.path.join(scratch, "second")
+    refresh.full_refresh(spark, src, first, jobs.RUN_CLOCK - jobs.OVERLAP)
+    plans, write = {}, refresh._write
+
+    def noted(df, path):
+        plans[os.path.relpath(path, scratch)] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path)
+
+    monkeypatch.setattr(refresh, "_write", noted)
+    refresh.incremental_refresh(spark, src, first, second, jobs.RUN_CLOCK)
+    plan = plans[f"second/{refresh.CURRENT_INSTANCES}"]
+    assert "Exchange hashpartitioning" not in plan[plan.index("LeftAnti"):plan.index("Aggregate")]
+    current = spark.read.parquet(f"{second}/{refresh.CURRENT_INSTANCES}").select("uuid", "vcpus")
+    assert spark_rows(current) == [("a", 1), ("b", 2)]
+
+
 def test_stored_tables_keep_their_declared_types(spark):
     narrow = spark.createDataFrame([(1, "2026-06-01", 2, 3)], "vcpus int, day string, memory int, local_storage int")
     assert conform(narrow, "historical_usage").dtypes == [
