active_users: gather each user's months once for all scopes

Symptom: active_users shuffled five times as many bytes as its tables hold, as every user and project range moved twice for its organisation and twice for the whole cloud.
Evidence: over 0.09 GB of tables, 3.2 million range rows went through two shuffles of 132 and 133 MB; the query wrote and read 466 MB in all.
Fix: Ranges are combined and gathered by user or project id alone, and split into organisation and whole cloud only after that. Creation and deletion times are cut to months before the join with organisations.
Effect: at 1 GB of input CPU 808 -> 734 s, shuffle 5.05 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 672 -> 436 MB; at 6 GB of input CPU 2717 -> 2504 s, shuffle 31.16 -> 21.64 GB, spill 0.66 -> 0.41 GB, read 4.09 -> 4.09 GB, longest task 96 -> 62 s, peak JVM execution memory of a task 2081 -> 1578 MB; with hot keys, at 1 GB of input CPU 769 -> 706 s, shuffle 4.74 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 872 -> 604 MB.

@@ -24,17 +24,20 @@ def active_users(instances: DataFrame, organisations: DataFrame, as_of: dt.datet
     of one user are cut so that none overlap; then each adds one to the count where
     it begins and takes it away behind its end.  Ranges that begin in the same month
     are one before they are gathered, so a user with very many instances is small.
+    They are gathered by user alone, once for the organisations and the whole cloud.
     """
     end = F.least("deleted_at", ts_lit(as_of))
-    spans = instances.filter(F.col("created_at") < end).join(organisations, "project_id", "left").select(
-        "organisation", "user_id", "project_id", F.trunc("created_at", "MM").alias("begin"),
-        F.trunc(end - F.expr("INTERVAL 1 MICROSECOND"), "MM").alias("until"))
+    spans = instances.filter(F.col("created_at") < end).select(
+        "user_id", "project_id", F.trunc("created_at", "MM").alias("begin"),
+        F.trunc(end - F.expr("INTERVAL 1 MICROSECOND"), "MM").alias("until")).join(organisations, "project_id", "left")
+    # An instance without a user or a project still gives its month a row, through 'any',
+    # whose ids are the organisations, so that their rows don't all go to one task.
+    kinds = ("inline(array(struct('any' AS kind, coalesce(organisation, '') AS id), "
+             "struct('user' AS kind, user_id AS id), struct('project' AS kind, project_id AS id)))")
     scopes = "inline(array(struct(organisation, false AS whole_cloud), struct(CAST(NULL AS STRING) AS organisation, true AS whole_cloud)))"
-    # An instance without a user or a project still gives its month a row, through 'any'.
-    kinds = "inline(array(struct('any' AS kind, '' AS id), struct('user' AS kind, user_id AS id), struct('project' AS kind, project_id AS id)))"
-    members = spans.selectExpr("user_id", "project_id", "begin", "until", scopes) \
-        .selectExpr("organisation", "whole_cloud", "begin", "until", kinds).filter("id IS NOT NULL") \
-        .groupBy("organisation", "whole_cloud", "kind", "id", "begin").agg(F.max("until").alias("until"))
+    members = spans.selectExpr("organisation", "begin", "until", kinds).filter("id IS NOT NULL") \
+        .groupBy("organisation", "kind", "id", "begin").agg(F.max("until").alias("until")) \
+        .repartition("kind", "id").selectExpr("kind", "id", "begin", "until", scopes)
     reached = ("max(until) OVER (PARTITION BY organisation, whole_cloud, kind, id ORDER BY begin "
                "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     apart = members.selectExpr("*", f"{reached} AS reached").selectExpr(

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,23 @@ def test_active_users_match_brute_force(spark):
     assert sorted(map(tuple, active_users(frame, names, as_of).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_active_users_in_several_organisations(spark):
+    rows = [("u1", "p1", D(2020, 1, 5), D(2020, 3, 2)), ("u1", "p2", D(2020, 1, 9), D(2020, 2, 3)), ("u1", "p2", D(2020, 2, 9), D(2020, 2, 10)),
+            ("u1", None, D(2020, 4, 1), None), (None, "p3", D(2020, 4, 1), None), ("u1", "p3", D(2020, 4, 2), None)]
+    frame = spark.createDataFrame(rows, "user_id string, project_id string, created_at timestamp_ntz, deleted_at timestamp_ntz")
+    names = spark.createDataFrame([("p1", "A"), ("p1", "A"), ("p2", "B"), ("p2", "A"), ("p3", "")], "project_id string, organisation string")
+    months = [dt.date(2020, m, 1) for m in range(1, 5)]
+    got = active_users(frame, names, D(2020, 5, 1))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (months[0], "A", False, 1, 1, 2), (months[1], "A", False, 1, 0, 2), (months[2], "A", False, 1, 0, 1),
+        (months[0], "B", False, 1, 1, 1), (months[1], "B", False, 1, 0, 1), (months[3], "", False, 1, 1, 1),
+        (months[3], None, False, 1, 1, 0), (months[0], None, True, 1, 1, 2), (months[1], None, True, 1, 0, 2),
+        (months[2], None, True, 1, 0, 1), (months[3], None, True, 1, 0, 1)], key=str)
+    # Ids move once for both the organisations and the whole cloud.
+    moved = re.findall(r"Exchange hashpartitioning\((.*)", got._jdf.queryExecution().executedPlan().toString())
+    assert any("kind#" in keys for keys in moved) and not any("kind#" in keys and "whole_cloud#" in keys for keys in moved)
+
+
 def test_new_users_add_up_to_all_users(spark, data_root):
     path = os.path.join(data_root, "odd")
     ever = jobs.current_instances(spark, path).filter("created_at < least(deleted_at, TIMESTAMP_NTZ'2026-07-01')")
