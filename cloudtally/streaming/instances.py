@@ -93,9 +93,15 @@ def _rows(spark: SparkSession, folders: list[str]) -> DataFrame:
     return spark.read.schema(INSTANCE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], INSTANCE_SCHEMA)
 
 
-def _touched(rows: DataFrame) -> list[int]:
-    """The buckets that some rows lie in; a bounded number of small ones comes to the driver."""
-    return [row[0] for row in rows.selectExpr(f"{_BUCKET} AS bucket").distinct().collect()]
+def _touched(base: dict[int, str], rows: DataFrame) -> list[str]:
+    """The base folders of the buckets that some rows lie in; without a base the rows aren't read.
+
+    At most one number for each bucket comes to the driver.
+    """
+    if not base:
+        return []
+    buckets = [row[0] for row in rows.selectExpr(f"{_BUCKET} AS bucket").distinct().collect()]
+    return [base[b] for b in buckets if b in base]
 
 
 def read_instance_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -116,7 +122,7 @@ def changed_instances(spark: SparkSession, table_dir: str, key: str) -> tuple[Da
     own = committed_batches(spark, f"{table_dir}/changes")[key][1]
     batch = _rows(spark, [own])
     base, changes = _current_folders(spark, table_dir)
-    known = _rows(spark, [*(base[b] for b in _touched(batch) if b in base), *(folder for folder in changes if folder != own)])
+    known = _rows(spark, [*_touched(base, batch), *(folder for folder in changes if folder != own)])
     before = latest_per_key(known.join(batch.select("uuid"), "uuid", "left_semi"), "uuid", "extracted_at")
     return before, latest_per_key(before.unionByName(batch), "uuid", "extracted_at")
 
@@ -191,7 +197,6 @@ def compact_instance_table(spark: SparkSession, table_dir: str) -> str | None:
         return stored[key][1]
     folder = new_batch_dir(f"{table_dir}/base", upto, key)
     base, changes = _current_folders(spark, table_dir)
-    touched = [base[b] for b in _touched(_rows(spark, changes)) if b in base]
-    _by_bucket(_rows(spark, [*touched, *changes])) \
+    _by_bucket(_rows(spark, [*_touched(base, _rows(spark, changes)), *changes])) \
         .write.mode("errorifexists").partitionBy("bucket").parquet(folder, compression="zstd")
     return folder

@@ -181,6 +181,15 @@ def test_a_small_batch_leaves_most_buckets_alone(spark, data_root, scratch):
     assert {r["uuid"] for r in got.filter("vcpus = 77 AND extracted_at = TIMESTAMP_NTZ'2030-01-01'").collect()} == set(few)
 
 
+def test_changes_are_read_for_their_buckets_only_beside_a_base(spark):
+    unreadable = spark.range(1).selectExpr("CAST(raise_error('read') AS STRING) AS uuid")
+    assert instance_stream._touched({}, unreadable) == []
+    ids = spark.sql("SELECT uuid FROM VALUES ('a'), ('a'), (NULL) AS t(uuid)")
+    buckets = {row[0] for row in ids.selectExpr(instance_stream._BUCKET).collect()}
+    base = {b: f"base/bucket={b}" for b in range(instance_stream.BUCKETS)}
+    assert sorted(instance_stream._touched(base, ids)) == sorted(base[b] for b in buckets)
+
+
 def test_compaction_and_reading_move_the_table_as_little_as_they_can(spark, scratch):
     table = os.path.join(scratch, "table")
     extracts = instance_stream._rows(spark, []).unionByName(spark.range(500).selectExpr(
