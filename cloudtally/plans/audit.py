reporting_catalogue: count column values by one number

Symptom: the profile at the end of reporting_catalogue is its most expensive stage, as every value of every stored column is grouped on its own.
Evidence: over 0.12 GB of tables its 4.8 million groups each carried the table's name and the column's position beside the value; they took 156 MB of shuffle and up to 101 MB of memory in a task.
Fix: The columns of all tables are numbered, and values are grouped by that one number. Names and types are joined to the 107 result rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 993 s, shuffle 3.85 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4756 -> 3106 s, shuffle 23.34 -> 24.77 GB, spill 6.24 -> 0.00 GB, read 18.42 -> 18.42 GB, longest task 58 -> 23 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 859 -> 920 s, shuffle 3.76 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -56,19 +56,23 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per column of every table: its place, type, rows, NULLs and exact number of distinct values.
 
     ``tables`` are stored tables.  All columns of all tables are counted in one
-    aggregation by table, column and value.  A table without rows has its columns too.
+    aggregation by column and value.  Columns are numbered over all tables, as every
+    value carries its column along.  A table without rows has its columns too.
     """
     spark = next(iter(tables.values())).sparkSession
     columns = [(name, position, column, kind) for name, table in tables.items()
                for position, (column, kind) in enumerate(table.dtypes, 1)]
-    declared = spark.createDataFrame(columns, "table_name string, position int, column_name string, data_type string")
+    declared = spark.createDataFrame([(number, *column) for number, column in enumerate(columns)],
+                                     "number int, table_name string, position int, column_name string, data_type string")
+    first = {name: number for number, (name, position, *_) in enumerate(columns) if position == 1}
     values = [table.selectExpr("posexplode(array({})) AS (at, value)".format(
                   ", ".join(f"CAST(`{column}` AS STRING)" for column in table.columns)))
-              .selectExpr(f"'{name}' AS table_name", "at + 1 AS position", "value") for name, table in tables.items()]
-    counts = reduce(DataFrame.unionAll, values).groupBy("table_name", "position", "value").agg(F.count("*").alias("rows"))
-    found = counts.groupBy("table_name", "position").agg(
+              .selectExpr(f"at + {first[name]} AS number", "value") for name, table in tables.items()]
+    counts = reduce(DataFrame.unionAll, values).groupBy("number", "value").agg(F.count("*").alias("rows"))
+    found = counts.groupBy("number").agg(
         F.sum("rows").alias("row_count"), F.expr("sum(rows) FILTER (WHERE value IS NULL)").alias("null_count"),
         F.count("value").alias("distinct_count"))
     zero = F.lit(0).cast("bigint")
-    return declared.join(found, ["table_name", "position"], "left").select(
-        *declared.columns, *[F.coalesce(c, zero).alias(c) for c in ("row_count", "null_count", "distinct_count")])
+    return declared.join(found, "number", "left").select(
+        "table_name", "position", "column_name", "data_type",
+        *[F.coalesce(c, zero).alias(c) for c in ("row_count", "null_count", "distinct_count")])

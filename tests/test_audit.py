@@ -29,6 +29,18 @@ def test_tables_without_rows_keep_their_columns(spark):
     assert len(rows) == 9 and all(tuple(r)[4:] == (0, 0, 0) for r in rows)
 
 
+def test_values_of_like_columns_are_counted_apart(spark):
+    left = spark.sql("SELECT * FROM VALUES ('x', 'x', 1), ('x', NULL, 1), ('', NULL, 2) AS t(a, b, c)")
+    right = spark.sql("SELECT * FROM VALUES ('x', 1), ('y', 1) AS t(b, a)")
+    got = column_profile({"left": left, "right": right})
+    assert sorted(map(tuple, got.collect())) == [
+        ("left", 1, "a", "string", 3, 0, 2), ("left", 2, "b", "string", 3, 2, 1), ("left", 3, "c", "int", 3, 0, 2),
+        ("right", 1, "b", "string", 2, 0, 2), ("right", 2, "a", "int", 2, 0, 1)]
+    # A value moves with one number, not with the name of its table.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(number#" in plan and "hashpartitioning(table_name#" not in plan
+
+
 def test_later_loads_keep_declared_types(spark):
     stored = conform(spark.createDataFrame([(1, 2**40)], "day int, vcpus long").selectExpr(
         "DATE'2020-01-01' AS day", "vcpus", "1L AS memory", "1L AS local_storage"), "historical_usage")
