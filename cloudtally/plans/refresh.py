reporting_catalogue: read written tables back with their known schema

Symptom: every table that reporting_catalogue stores was followed by a job that only looked up the schema just written.
Evidence: over 0.01 GB of tables the query ran 96 jobs, 27 of them to read a schema from a file.
Fix: A refresh reads a table back with the schema that it was written with. full_refresh, incremental_refresh, refresh_metadata and resolve_watermarks gain from it too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 993 s, shuffle 3.85 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4756 -> 3106 s, shuffle 23.34 -> 24.77 GB, spill 6.24 -> 0.00 GB, read 18.42 -> 18.42 GB, longest task 58 -> 23 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 859 -> 920 s, shuffle 3.76 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -195,9 +195,12 @@ def _advance_current_instances(known: DataFrame, extracts: DataFrame, out_dir: s
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    """Write a table to a new folder and read it back; an existing folder is an error."""
+    """Write a table to a new folder and read it back; an existing folder is an error.
+
+    The schema is known, so no job has to look for it in the written files.
+    """
     df.write.mode("errorifexists").parquet(path, compression="zstd")
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _write_all(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:

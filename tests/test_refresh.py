@@ -25,6 +25,17 @@ def test_concurrent_writes_write_every_table_and_raise_on_failure(spark, scratch
     assert spark.read.parquet(os.path.join(scratch, "t1")).count() == 10
 
 
+def test_a_written_table_is_read_back_without_a_job(spark, scratch):
+    table = spark.sql("SELECT 1 AS `a b`, TIMESTAMP_NTZ'2026-01-01' AS t, array(struct('x' AS y)) AS z, CAST(NULL AS STRING) AS n")
+    spark.sparkContext.setJobGroup("read back", "")
+    back = refresh._write(table, os.path.join(scratch, "table"))
+    jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup("read back")
+    spark.sparkContext.setJobGroup("", "")
+    assert len(jobs_run) == 1  # the write
+    assert back.dtypes == table.dtypes == spark.read.parquet(os.path.join(scratch, "table")).dtypes
+    assert back.collect() == table.collect()
+
+
 def test_watermark_precedence(spark):
     as_of = dt.datetime(2026, 7, 1)
     meta = spark.createDataFrame([("instance", as_of, 3)], refresh.METADATA_SCHEMA)
